@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# A decimal number equal to 0 or 1, surrounded by any number of spaces: 1 with an
+# optional plus sign, leading zeros and zero fraction; or a signed zero in any
+# of its decimal spellings (0, 00, 0., .0, -0.000, ...).
+BINARY_LABEL_TEXT = r" *(\+?0*1(\.0*)?|[+-]?(0+(\.0*)?|\.0+)) *"
+# A whole valid timestamped line: integer key, tab, 0/1 label, then a tab or the end.
+VALID_TIMESTAMPED_LINE = r"\A-?[0-9]+\t" + BINARY_LABEL_TEXT + r"(\t|\z)"
+# A whole valid untimed line: 0/1 label, then a tab or the end.
+VALID_UNTIMED_LINE = r"\A" + BINARY_LABEL_TEXT + r"(\t|\z)"
+
 # Quarantine reasons, in the order they are checked.
 REASON_EMPTY = "empty"
 REASON_TOO_FEW = "too_few_fields"
@@ -70,6 +79,17 @@ def untimed_line(value: Column) -> dict[str, Column]:
     return {"parts": parts, "label": label, "fields": fields, "reason": reason}
 
 
+def is_valid_timestamped(value: Column) -> Column:
+    """Cheap single-pass validity test, equal to ``timestamped_line(value)["reason"].isNull()``."""
+    ts_text = F.substring_index(value, "\t", 1)
+    return value.rlike(VALID_TIMESTAMPED_LINE) & ts_text.try_cast("bigint").isNotNull()
+
+
+def is_valid_untimed(value: Column) -> Column:
+    """Cheap single-pass validity test, equal to ``untimed_line(value)["reason"].isNull()``."""
+    return value.rlike(VALID_UNTIMED_LINE)
+
+
 def first_minute_after(ts_ms: Column, interval_ms: int) -> Column:
     """The first cutoff at which a row at ``ts_ms`` counts: the next multiple strictly after it."""
     return F.floor(ts_ms / F.lit(interval_ms)).cast("bigint") * F.lit(interval_ms) + F.lit(interval_ms)

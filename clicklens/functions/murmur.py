@@ -252,15 +252,48 @@ def namespaced_term_units(field_units, field_offsets, positions):
     return units, t_off
 
 
+def _absorb_sorted(h: np.ndarray, k_flat: np.ndarray, k_off: np.ndarray, n_blocks: np.ndarray) -> None:
+    """In place: absorb ``n_blocks[i]`` blocks from ``k_flat[k_off[i]:]`` into ``h[i]``.
+
+    Lanes must be sorted by descending ``n_blocks``, so the lanes still running
+    at block ``b`` are a prefix; every step works on views with no new arrays.
+    """
+    n = len(h)
+    if n == 0 or int(n_blocks[0]) == 0:
+        return
+    max_nb = int(n_blocks[0])
+    counts = np.bincount(n_blocks, minlength=max_nb + 1)
+    active = n - np.cumsum(counts)[:max_nb]
+    idx = np.empty(n, dtype=np.int64)
+    k = np.empty(n, dtype=np.uint32)
+    tmp = np.empty(n, dtype=np.uint32)
+    for b in range(max_nb):
+        c = int(active[b])
+        hv, iv, kv, tv = h[:c], idx[:c], k[:c], tmp[:c]
+        np.add(k_off[:c], b, out=iv)
+        np.take(k_flat, iv, out=kv)
+        np.bitwise_xor(hv, kv, out=hv)
+        np.right_shift(hv, np.uint32(19), out=tv)
+        np.left_shift(hv, np.uint32(13), out=hv)
+        np.bitwise_or(hv, tv, out=hv)
+        np.multiply(hv, FIVE, out=hv)
+        np.add(hv, STEP, out=hv)
+
+
 def pair_hashes(term_units, term_offsets, row_starts, row_counts, seed):
     """Hash of ``x + ";" + y`` for every ordered pair of terms within each row.
 
     ``row_starts``/``row_counts`` give each row's slice of terms.  Returns
-    ``(row_of_pair, hashes)`` with pairs in row order, outer term slowest.
+    ``(row_of_pair, hashes)`` in no particular pair order (parity counting
+    does not need one): pairs are generated already grouped by how many blocks
+    of ``y`` remain, so no sort over pairs is needed.
     """
     m = np.diff(term_offsets)  # term lengths in units
     n_terms = len(m)
     seed_u = np.uint32(seed & 0xFFFFFFFF)
+    counts = np.asarray(row_counts, dtype=np.int64)
+    starts = np.asarray(row_starts, dtype=np.int64)
+    row_of_term = np.repeat(np.arange(len(counts)), counts)
 
     # State after the full blocks of "x;" for every term x.  When x has odd
     # length the separator closes x's last block; otherwise it stays pending
@@ -271,30 +304,32 @@ def pair_hashes(term_units, term_offsets, row_starts, row_counts, seed):
     if odd.any():
         last_unit = term_units[term_offsets[1:][odd] - 1].astype(np.uint32)
         x_state[odd] = _absorb(x_state[odd], mix_block((last_unit << np.uint32(16)) + np.uint32(SEPARATOR)))
-
-    # Blocks of y when it starts block-aligned (x odd) or after the pending separator (x even).
+    # Blocks of y after the pending separator (x of even length).
     k1_flat, k1_off, nb1, tail1 = _scrambled_blocks(term_units, term_offsets, lead=SEPARATOR)
-    k_flat = np.concatenate([k0_flat, k1_flat])
-    k1_off = k1_off + len(k0_flat)
 
-    counts = np.asarray(row_counts, dtype=np.int64)
-    sq = counts * counts
-    n_pairs = int(sq.sum())
-    row_of_pair = np.repeat(np.arange(len(counts)), sq)
-    q = np.arange(n_pairs, dtype=np.int64) - np.repeat(np.cumsum(sq) - sq, sq)
-    cnt = counts[row_of_pair]
-    base = np.asarray(row_starts, dtype=np.int64)[row_of_pair]
-    xs = base + q // np.maximum(cnt, 1)
-    ys = base + q % np.maximum(cnt, 1)
-
-    x_odd = odd[xs]
-    h = x_state[xs]
-    koff = np.where(x_odd, k0_off[ys], k1_off[ys])
-    nb = np.where(x_odd, nb0[ys], nb1[ys])
-    h = _run_blocks(h, k_flat, koff, nb)
-    h = h ^ np.where(x_odd, tail0[ys], tail1[ys])
-    h = _finalise(h, m[xs] + 1 + m[ys])
-    return row_of_pair, h.view(np.int32)
+    # Per row, the terms of odd and of even length, grouped (row-major).
+    rows_out, hashes_out = [], []
+    for x_is_odd, k_flat, k_off, nb, tail in ((True, k0_flat, k0_off, nb0, tail0), (False, k1_flat, k1_off, nb1, tail1)):
+        members = np.flatnonzero(odd == x_is_odd)
+        if len(members) == 0:
+            continue
+        per_row = np.bincount(row_of_term[members], minlength=len(counts))
+        first = np.zeros(len(counts), dtype=np.int64)
+        first[1:] = np.cumsum(per_row)[:-1]
+        # every y of the row, ordered by descending block count
+        y_order = np.argsort(-nb.astype(np.int64), kind="stable")
+        reps = per_row[row_of_term[y_order]]
+        ys = np.repeat(y_order, reps)
+        xs = members[segment_index(first[row_of_term[y_order]], reps)]
+        h = x_state[xs]
+        _absorb_sorted(h, k_flat, k_off[ys], nb[ys])
+        np.bitwise_xor(h, tail[ys], out=h)
+        h = _finalise(h, m[xs] + 1 + m[ys])
+        rows_out.append(row_of_term[ys])
+        hashes_out.append(h.view(np.int32))
+    if not rows_out:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
+    return np.concatenate(rows_out), np.concatenate(hashes_out)
 
 
 def list_field_units(fields: pa.Array):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import hashing as H
+from clicklens.session import spread
 
 NUM_BITS = 24  # slot count of the click model's feature vector
 SEED = 42  # hash seed of the click model
@@ -47,7 +48,7 @@ def cross_features(df: DataFrame, col: str = "terms", out: str = "pairs") -> Dat
 
 def with_mask(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed: int = SEED, out: str = "mask") -> DataFrame:
     """Add ``out``: the row's slot parities packed as a BIGINT (bit s = slot s)."""
-    return df.withColumn(out, H.fields_mask(F.col(col), num_bits, seed))
+    return spread(df).withColumn(out, H.fields_mask(F.col(col), num_bits, seed))
 
 
 def parity_hash(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed: int = SEED, out: str = "bits") -> DataFrame:
@@ -57,7 +58,7 @@ def parity_hash(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, se
 
 def hashed_slots(df: DataFrame, col: str = "fields", num_bits: int = 1024, seed: int = SEED, out: str = "slots") -> DataFrame:
     """Add ``out``: ascending odd-parity slots for any slot-space width (sparse form)."""
-    return df.withColumn(out, H.slot_list_udf(num_bits, seed)(F.col(col)))
+    return spread(df).withColumn(out, H.slot_list_udf(num_bits, seed)(F.col(col)))
 
 
 def to_feature_vector(df: DataFrame, col: str = "bits", out: str = "features") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions import hashing as H
+from clicklens.session import materialize
 
 RELEASE_SCHEMA = T.StructType(
     [
@@ -172,6 +173,7 @@ def train_classifier(counts: DataFrame, num_bits: int = 24, max_iter: int = 200,
     must be 0/1.  Returns the coefficients, the row and click counts, and the
     epoch-ms time at which the fit ended.
     """
+    counts = materialize(counts)
     totals = counts.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("p")).collect()[0]
     if not totals["n"]:
         raise EmptyTrainingSetError("no training rows")

@@ -19,9 +19,13 @@ def parse_timestamped(lines: DataFrame, value_col: str = "value", keep: tuple[st
     ``value``).  Invalid lines give no row; see ``quarantine_timestamped``.
     """
     keep = tuple(c for c in lines.columns if c != value_col) if keep is None else keep
-    p = L.timestamped_line(F.col(value_col))
-    return lines.where(p["reason"].isNull()).select(
-        *keep, p["ts_ms"].alias("ts_ms"), p["label"].alias("label"), p["fields"].alias("fields")
+    valid = lines.where(L.is_valid_timestamped(F.col(value_col)))
+    parts = valid.select(*keep, L.split_fields(F.col(value_col)).alias("_parts"))
+    return parts.select(
+        *keep,
+        F.get(F.col("_parts"), 0).cast("bigint").alias("ts_ms"),
+        F.btrim(F.get(F.col("_parts"), 1), F.lit(" ")).cast("double").alias("label"),
+        F.slice(F.col("_parts"), 3, F.greatest(F.size("_parts") - 2, F.lit(0))).alias("fields"),
     )
 
 
@@ -34,8 +38,13 @@ def quarantine_timestamped(lines: DataFrame, value_col: str = "value") -> DataFr
 def parse_labeled(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Valid untimed ``label \\t f0 ...`` lines as ``label, fields``."""
     keep = tuple(c for c in lines.columns if c != value_col) if keep is None else keep
-    p = L.untimed_line(F.col(value_col))
-    return lines.where(p["reason"].isNull()).select(*keep, p["label"].alias("label"), p["fields"].alias("fields"))
+    valid = lines.where(L.is_valid_untimed(F.col(value_col)))
+    parts = valid.select(*keep, L.split_fields(F.col(value_col)).alias("_parts"))
+    return parts.select(
+        *keep,
+        F.btrim(F.get(F.col("_parts"), 0), F.lit(" ")).cast("double").alias("label"),
+        F.slice(F.col("_parts"), 2, F.greatest(F.size("_parts") - 1, F.lit(0))).alias("fields"),
+    )
 
 
 def quarantine_labeled(lines: DataFrame, value_col: str = "value") -> DataFrame:

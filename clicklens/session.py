@@ -74,3 +74,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base>/<name>.parquet``."""
     return os.path.join(base, f"{name}.parquet") if "://" not in base else f"{base.rstrip('/')}/{name}.parquet"
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Large inputs already arrive in many splits and pass through untouched; a
+    small or unsplittable file (one Parquet row group) would otherwise run the
+    CPU-heavy hashing on a single core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate aggregates that several actions read (bounds,
+    quantiles, the fit's passes), so the expensive hashing upstream runs once.
+    A reliable checkpoint also cuts the lineage: a lost executor re-reads the
+    written copy instead of recomputing from the raw log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
