@@ -250,7 +250,8 @@ def _expanded_states(
     until: int | None,
 ) -> DataFrame:
     """For every (group, score) the running counts at every cutoff where they hold."""
-    per_score = cells.groupBy(*by, "fc", score_col).agg(
+    extra = ["_hi"] if "_hi" in cells.columns else []
+    per_score = cells.groupBy(*by, *extra, "fc", score_col).agg(
         F.sum("pos").alias("pos"), (F.sum("n") - F.sum("pos")).alias("neg")
     )
     # rows at or after the last cutoff never count
@@ -259,6 +260,7 @@ def _expanded_states(
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     states = per_score.select(
         *by,
+        *extra,
         score_col,
         "fc",
         F.sum("pos").over(running).alias("cum_pos"),
@@ -292,6 +294,7 @@ def cumulative_auprc_cells(
     until: int | None = None,
     num_bins: int | None = None,
     bounds: DataFrame | None = None,
+    per_group_grid: bool = False,
 ) -> DataFrame:
     """Cumulative auPRC at every cutoff from scored cells (see ``time_cells``).
 
@@ -301,11 +304,17 @@ def cumulative_auprc_cells(
     ``since``/``until`` keep cutoffs in ``[since, until)`` and clip the work to
     them; every value still covers all earlier history.  ``num_bins`` switches
     each cutoff's curve to the down-sampled one of ``auprc_binned``.
+    ``per_group_grid`` gives every group its own grid from its own time bounds.
     """
     _check_anchor(anchor)
     by = list(by)
-    bounds = cell_bounds(cells) if bounds is None else bounds
-    hi = ceil_to_interval(bounds.select(F.col("max_ms")).scalar(), interval_ms)
+    if per_group_grid:
+        bounds = cells.groupBy(*by).agg(F.min("min_ts").alias("min_ms"), F.max("max_ts").alias("max_ms"))
+        cells = cells.join(bounds.select(*by, ceil_to_interval(F.col("max_ms"), interval_ms).alias("_hi")), by)
+        hi = F.col("_hi")
+    else:
+        bounds = cell_bounds(cells) if bounds is None else bounds
+        hi = ceil_to_interval(bounds.select(F.col("max_ms")).scalar(), interval_ms)
     states = _expanded_states(cells, interval_ms, by, score_col, hi, since, until)
     keys = [*by, "timestamp"]
     if num_bins is None:
@@ -336,7 +345,14 @@ def cumulative_auprc_cells(
         area = _binned_area(rc, keys, score_col, num_bins, anchor)
     if not fill_grid:
         return area.select(*keys, "auPRC")
-    if by:
+    if per_group_grid:
+        grid = bounds.select(
+            *by,
+            F.explode(
+                F.sequence(ceil_to_interval(F.col("min_ms"), interval_ms), ceil_to_interval(F.col("max_ms"), interval_ms), F.lit(interval_ms).cast("bigint"))
+            ).alias("timestamp"),
+        )
+    elif by:
         if groups is None:
             raise ValueError("fill_grid with groups needs the groups table")
         # every group gets the whole shared grid (a generator per group row, not a join)
