@@ -51,14 +51,23 @@ def fields_mask(fields: Column, num_bits: int = 24, seed: int = 42) -> Column:
     return parity_mask_udf(num_bits, seed)(fields)
 
 
-def mask_to_bits(mask: Column, num_bits: int = 24) -> Column:
+def _unpack_sql(mask_col: str, num_bits: int, as_double: bool) -> str:
+    one = "CAST((shiftright(`{m}`, {s}) & 1) AS DOUBLE)" if as_double else "((shiftright(`{m}`, {s}) & 1) = 1)"
+    return "array(" + ", ".join(one.format(m=mask_col, s=s) for s in range(num_bits)) + ")"
+
+
+def mask_to_bits(mask: Column | str, num_bits: int = 24) -> Column:
     """Mask -> ``array<boolean>`` of ``num_bits`` slots, slot order."""
-    return F.array(*[F.shiftright(mask, s).bitwiseAND(1) == 1 for s in range(num_bits)])
+    if isinstance(mask, str):
+        return F.expr(_unpack_sql(mask, num_bits, False))
+    return F.transform(F.sequence(F.lit(0), F.lit(num_bits - 1)), lambda s: F.shiftright(mask, s).bitwiseAND(1) == 1)
 
 
-def mask_to_features(mask: Column, num_bits: int = 24) -> Column:
+def mask_to_features(mask: Column | str, num_bits: int = 24) -> Column:
     """Mask -> ``array<double>`` of 1.0/0.0 per slot, slot order."""
-    return F.array(*[F.shiftright(mask, s).bitwiseAND(1).cast("double") for s in range(num_bits)])
+    if isinstance(mask, str):
+        return F.expr(_unpack_sql(mask, num_bits, True))
+    return F.transform(F.sequence(F.lit(0), F.lit(num_bits - 1)), lambda s: F.shiftright(mask, s).bitwiseAND(1).cast("double"))
 
 
 def bits_to_mask(bits: Column, num_bits: int = 24) -> Column:

@@ -53,7 +53,7 @@ def with_mask(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed
 
 def parity_hash(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed: int = SEED, out: str = "bits") -> DataFrame:
     """Add ``out``: ``array<boolean>`` of slot parities of the row's interaction pairs."""
-    return with_mask(df, col, num_bits, seed, "_mask").withColumn(out, H.mask_to_bits(F.col("_mask"), num_bits)).drop("_mask")
+    return with_mask(df, col, num_bits, seed, "_mask").withColumn(out, H.mask_to_bits("_mask", num_bits)).drop("_mask")
 
 
 def hashed_slots(df: DataFrame, col: str = "fields", num_bits: int = 1024, seed: int = SEED, out: str = "slots") -> DataFrame:
@@ -69,7 +69,7 @@ def to_feature_vector(df: DataFrame, col: str = "bits", out: str = "features") -
 def featurize(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed: int = SEED, as_vector: bool = False) -> DataFrame:
     """Training table: input columns minus ``col``, plus ``features`` (array of doubles or ML vector)."""
     out = with_mask(df, col, num_bits, seed, "_mask")
-    feats = H.mask_to_features(F.col("_mask"), num_bits)
+    feats = H.mask_to_features("_mask", num_bits)
     if as_vector:
         feats = array_to_vector(feats)
     return out.withColumn("features", feats).drop("_mask", col)

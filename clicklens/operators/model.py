@@ -99,12 +99,26 @@ def newest_release(releases: DataFrame) -> Release:
     return _to_release(rows[0])
 
 
-def margin_from_mask(mask: Column, release: Release) -> Column:
-    """``intercept + sum of weights[s]`` over the set slots of ``mask``, summed in slot order."""
-    total = F.lit(float(release.intercept))
+def _double_literal(x: float) -> str:
+    """A SQL double literal that parses back to exactly ``x``."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def margin_sql(mask_sql: str, release: Release) -> str:
+    """SQL text of ``intercept + sum of weights[s]`` over the set slots of the mask, in slot order."""
+    terms = [_double_literal(release.intercept)]
     for s, w in enumerate(release.weights):
-        total = total + F.when(F.shiftright(mask, s).bitwiseAND(1) == 1, F.lit(float(w))).otherwise(F.lit(0.0))
-    return total
+        terms.append(f"(CASE WHEN (shiftright({mask_sql}, {s}) & 1) = 1 THEN {_double_literal(w)} ELSE CAST(0 AS DOUBLE) END)")
+    return "(" + " + ".join(terms) + ")"
+
+
+def margin_from_mask(mask_col: str, release: Release) -> Column:
+    """``intercept + sum of weights[s]`` over the set slots of column ``mask_col``, summed in slot order.
+
+    Built as one SQL expression (one parse instead of a call per term); the
+    weights are literals, so the whole sum stays in generated code.
+    """
+    return F.expr(margin_sql(f"`{mask_col}`", release))
 
 
 def margin_from_features(features: Column, release: Release) -> Column:
@@ -122,7 +136,7 @@ def sigmoid(margin: Column) -> Column:
 
 def score(df: DataFrame, release: Release, mask_col: str = "mask", keep_margin: bool = True) -> DataFrame:
     """Add ``margin`` and ``score`` (click probability) from the packed slot mask."""
-    out = df.withColumn("margin", margin_from_mask(F.col(mask_col), release)).withColumn("score", sigmoid(F.col("margin")))
+    out = df.withColumn("margin", margin_from_mask(mask_col, release)).withColumn("score", sigmoid(F.col("margin")))
     return out if keep_margin else out.drop("margin")
 
 
@@ -135,7 +149,7 @@ def scores_for_all(df: DataFrame, releases: list[Release], mask_col: str = "mask
     """One row per input row and release: ``model_version``, ``margin``, ``score`` (a generator, not a join)."""
     per_model = F.array(
         *[
-            F.struct(F.lit(r.model_version).cast("bigint").alias("model_version"), margin_from_mask(F.col(mask_col), r).alias("margin"))
+            F.struct(F.lit(r.model_version).cast("bigint").alias("model_version"), margin_from_mask(mask_col, r).alias("margin"))
             for r in releases
         ]
     )
@@ -180,7 +194,7 @@ def train_classifier(counts: DataFrame, num_bits: int = 24, max_iter: int = 200,
     bad = counts.where(~F.col("label").isin(0.0, 1.0)).limit(1).count()
     if bad:
         raise ValueError("labels must be 0.0 or 1.0")
-    train = counts.select(array_to_vector(H.mask_to_features(F.col("mask"), num_bits)).alias("features"), "label", "weight")
+    train = counts.select(array_to_vector(H.mask_to_features("mask", num_bits)).alias("features"), "label", "weight")
     lr = LogisticRegression(
         family="binomial",
         regParam=0.0,

@@ -176,7 +176,7 @@ def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:
         moments.withColumn("model_version", version)
         .withColumn("classifierLastRetrained", trained)
         .where(F.col("model_version").isNotNull())
-        .withColumn("score", LV.score_by_version(releases, F.col("model_version"), F.col("mask")))
+        .withColumn("score", LV.score_by_version(releases, F.col("model_version"), "mask"))
     )
     series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("as_of", "model_version", "classifierLastRetrained"), per_group_grid=True)
     return series.select("as_of", "model_version", "timestamp", "auPRC", "classifierLastRetrained")

@@ -82,11 +82,11 @@ def as_of_release(releases: list[M.Release], at_ms: Column) -> tuple[Column, Col
     return version, trained
 
 
-def score_by_version(releases: list[M.Release], version: Column, mask: Column) -> Column:
+def score_by_version(releases: list[M.Release], version: Column, mask_col: str = "mask") -> Column:
     """Click probability under the release named by ``version`` (null when ``version`` is null)."""
     margin = F.lit(None).cast("double")
     for r in releases:
-        margin = F.when(version == F.lit(r.model_version), M.margin_from_mask(mask, r)).otherwise(margin)
+        margin = F.when(version == F.lit(r.model_version), M.margin_from_mask(mask_col, r)).otherwise(margin)
     return M.sigmoid(margin)
 
 
@@ -110,7 +110,7 @@ class ScoreWithReload:
         scored = (
             X.with_mask(new_rows)
             .withColumn("model_version", version)
-            .withColumn("score", score_by_version(releases, F.col("model_version"), F.col("mask")))
+            .withColumn("score", score_by_version(releases, F.col("model_version"), "mask"))
             .select("partition", "offset", "ts_ms", "label", "model_version", "score", "batch")
         )
         scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.scores_path)
