@@ -303,3 +303,47 @@ def cumulative_auprc_by_model(spark: SparkSession, base: str) -> DataFrame:
     series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("model_version",), groups=groups, bounds=E.cell_bounds(cells))
     stamps = rel_df.select("model_version", F.col("trained_at_ms").alias("classifierLastRetrained"))
     return series.join(F.broadcast(stamps), "model_version").select("model_version", "timestamp", "auPRC", "classifierLastRetrained")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+# Archived lines split into parts, with the first failing rule (null when valid).
+LINE_CHECKS_SQL = r"""
+WITH s AS (
+    SELECT file_name, line_no, value, regexp_replace(value, '\t+$', '') AS stripped FROM ad_log_lines
+), p AS (
+    SELECT *, string_split(stripped, chr(9)) AS parts FROM s
+)
+SELECT *,
+    CASE
+        WHEN stripped = '' THEN 'empty'
+        WHEN len(parts) < 2 THEN 'too_few_fields'
+        WHEN NOT (regexp_full_match(parts[1], '-?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL) THEN 'bad_timestamp'
+        WHEN NOT (regexp_full_match(trim(parts[2], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                  AND TRY_CAST(trim(parts[2], ' ') AS DOUBLE) IN (0, 1)) THEN 'bad_label'
+    END AS reason
+FROM p
+"""
+
+VALID_OBSERVATIONS_SQL = f"""
+SELECT file_name, line_no, CAST(parts[1] AS BIGINT) AS ts_ms, CAST(trim(parts[2], ' ') AS DOUBLE) AS label, parts[3:] AS fields
+FROM ({LINE_CHECKS_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINED_LINES_SQL = f"SELECT file_name, line_no, value, reason FROM ({LINE_CHECKS_SQL}) WHERE reason IS NOT NULL"
+
+NAMESPACED_TERMS_SQL = f"""
+SELECT file_name, line_no, list_transform(fields, lambda v, i: 'f' || CAST(i - 1 AS VARCHAR) || '_' || v) AS terms
+FROM ({VALID_OBSERVATIONS_SQL})
+"""
+
+TIME_BOUNDS_SQL = f"SELECT min(ts_ms) AS min_ms, max(ts_ms) AS max_ms FROM ({VALID_OBSERVATIONS_SQL})"
+
+MINUTE_CUTOFFS_SQL = f"""
+SELECT unnest(generate_series(lo + ((-lo % 60000) + 60000) % 60000, hi + ((-hi % 60000) + 60000) % 60000, 60000)) AS cutoff
+FROM (SELECT min(ts_ms) AS lo, max(ts_ms) AS hi FROM ({VALID_OBSERVATIONS_SQL})) WHERE lo IS NOT NULL
+"""
+
+ROWS_BEFORE_CUTOFF_SQL = f"SELECT file_name, line_no, ts_ms, label FROM ({VALID_OBSERVATIONS_SQL}) WHERE ts_ms < 1772444400000"

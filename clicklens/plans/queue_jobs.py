@@ -180,3 +180,31 @@ def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:
     )
     series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("as_of", "model_version", "classifierLastRetrained"), per_group_grid=True)
     return series.select("as_of", "model_version", "timestamp", "auPRC", "classifierLastRetrained")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+# Distinct valid queue records: UTF-8 text that is a valid timestamped line.
+QUEUE_OBSERVATIONS_SQL = r"""
+WITH d AS (
+    SELECT DISTINCT topic, "partition", "offset", CAST(floor(epoch_us("timestamp") / 1000) AS BIGINT) AS broker_ms, try(decode(value)) AS text FROM ad_queue
+), p AS (
+    SELECT *, string_split(regexp_replace(text, '\t+$', ''), chr(9)) AS parts FROM d WHERE text IS NOT NULL
+)
+SELECT "partition", "offset", broker_ms, CAST(parts[1] AS BIGINT) AS ts_ms, CAST(trim(parts[2], ' ') AS DOUBLE) AS label, parts[3:] AS fields
+FROM p
+WHERE len(parts) >= 2 AND regexp_full_match(parts[1], '-?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(trim(parts[2], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(trim(parts[2], ' ') AS DOUBLE) IN (0, 1)
+"""
+
+LATE_ROWS_SQL = f"""
+WITH o AS (SELECT ts_ms, broker_ms, (floor(ts_ms / 60000) * 60000 + 60000)::BIGINT AS c0 FROM ({QUEUE_OBSERVATIONS_SQL})),
+g AS (
+    SELECT unnest(generate_series(lo + ((-lo % 60000) + 60000) % 60000, hi + ((-hi % 60000) + 60000) % 60000, 60000)) AS cutoff
+    FROM (SELECT min(ts_ms) AS lo, max(ts_ms) AS hi FROM o) WHERE lo IS NOT NULL
+)
+SELECT g.cutoff, count(o.c0) AS n_rows, count(o.c0) FILTER (WHERE o.broker_ms >= g.cutoff) AS n_late
+FROM g LEFT JOIN o ON o.c0 = g.cutoff GROUP BY g.cutoff
+"""

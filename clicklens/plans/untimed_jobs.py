@@ -57,3 +57,25 @@ def untimed_cumulative_auprc(spark: SparkSession, base: str, model_version: int
     timed = P.assign_event_time(raw_lines(spark, base), START_S, STEP_S)
     obs = P.parse_labeled(timed)
     return A.model_series(obs, release, A.MINUTE_MS, "one")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+# Valid untimed lines: label first, 0 or 1 as a plain decimal number.
+VALID_UNTIMED_SQL = r"""
+WITH p AS (
+    SELECT file_name, line_no, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS parts FROM raw_ad_lines
+)
+SELECT file_name, line_no, CAST(trim(parts[1], ' ') AS DOUBLE) AS label, parts[2:] AS fields
+FROM p
+WHERE regexp_full_match(trim(parts[1], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(trim(parts[1], ' ') AS DOUBLE) IN (0, 1)
+"""
+
+# Every sample line prefixed with start_ms + n * step_ms in (file_name, line_no) order.
+BACKFILLED_LINES_SQL = r"""
+SELECT file_name, line_no,
+       CAST(1772441921337 + (row_number() OVER (ORDER BY file_name, line_no) - 1) * 1 AS VARCHAR) || chr(9) || value AS value
+FROM raw_ad_lines
+"""
