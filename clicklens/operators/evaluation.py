@@ -18,10 +18,11 @@ Cells are a map-side-combined aggregate of the rows, so the row count only
 matters once.  For the cumulative series each score cell is expanded over the
 cutoffs at which its running count holds (a generator over a bounded
 ``sequence``, not a join), then each cutoff's curve is one window pass ordered
-by score.  Work is (cutoffs x distinct scores); ``score_decimals`` bounds the
+by score (banded, see below).  Work is (cutoffs x distinct scores); ``score_decimals`` bounds the
 second factor when an approximate answer is acceptable.  Single curves over a
-whole table are split into score bands whose running offsets are a tiny
-broadcast table, so no task ever holds the whole curve.
+cutoff and every whole-table curve is split into fixed score bands: running
+sums inside a band plus the band's offset from a small table of band totals,
+so no task ever sorts a whole curve.
 """
 
 from __future__ import annotations
@@ -98,48 +99,62 @@ def score_points(scored: DataFrame, by: Sequence[str] = (), score_col: str = "sc
     )
 
 
-def _score_bands(points: DataFrame, score_col: str, n_bands: int) -> Column:
-    """Band id of each point: how many of ``n_bands - 1`` score quantiles lie strictly above it.
+# Score bands: fixed, order-preserving slices of the score axis, so the running
+# sums of one curve are computed by many tasks.  Band 0 holds the highest scores.
+N_BANDS = 64
+BAND_LOGIT_TOP = 8.0  # logits above this share band 0
+BANDS_PER_LOGIT = 4.0
 
-    Band 0 holds the highest scores.  Quantiles come from ``approxQuantile``
-    over the distinct points (a list of ``n_bands - 1`` numbers on the driver).
+
+def score_band(score: Column, is_probability: bool = True) -> Column:
+    """Band of a score: a non-increasing step function of it, so equal scores share a band.
+
+    Probabilities are banded on their logit (click rates crowd near 0, where the
+    logit spreads them out); other scores (margins) are banded directly.
     """
-    probs = [i / n_bands for i in range(1, n_bands)]
-    cuts = sorted(set(points.approxQuantile(score_col, probs, 0.001))) if n_bands > 1 else []
-    band = F.lit(0)
-    for c in cuts:
-        band = band + F.when(F.col(score_col) < F.lit(float(c)), 1).otherwise(0)
+    logit = F.log(score / (F.lit(1.0) - score)) if is_probability else score
+    band = F.least(F.greatest(F.floor((F.lit(BAND_LOGIT_TOP) - logit) * F.lit(BANDS_PER_LOGIT)), F.lit(0)), F.lit(N_BANDS - 1)).cast("int")
+    if is_probability:
+        band = F.when(score >= 1.0, F.lit(0)).when(score <= 0.0, F.lit(N_BANDS - 1)).otherwise(band)
     return band
 
 
-def running_counts(points: DataFrame, by: Sequence[str] = (), score_col: str = "score", n_bands: int = 32) -> DataFrame:
-    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group.
+def banded_running_counts(
+    points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str, is_probability: bool = True
+) -> DataFrame:
+    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (all positives) within each ``keys`` group.
 
-    Exact, and parallel across score bands: within a band the running sums are a
-    window; each band's offset is the total of the higher bands of its group,
-    read from a per-(group, band) table that is broadcast back.
+    Points must have distinct scores within a group.  Running sums run inside
+    (group, band) windows; each band's offset is the total of the higher bands
+    of its group, from a small per-(group, band) table joined back on the same
+    keys the windows use, so the join and the windows share one shuffle.
     """
-    banded = points.withColumn("_band", _score_bands(points, score_col, n_bands))
-    totals = banded.groupBy(*by, "_band").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    w_band = Window.partitionBy(*by).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*by)
+    keys = list(keys)
+    banded = points.withColumn("_band", score_band(F.col(score_col), is_probability))
+    totals = banded.groupBy(*keys, "_band").agg(F.sum(pos_col).alias("_bpos"), F.sum(neg_col).alias("_bneg"))
+    higher = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by,
+        *keys,
         "_band",
-        F.coalesce(F.sum("_bpos").over(w_band), F.lit(0)).alias("_opos"),
-        F.coalesce(F.sum("_bneg").over(w_band), F.lit(0)).alias("_oneg"),
-        F.sum("_bpos").over(w_all).alias("P"),
+        F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_opos"),
+        F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_oneg"),
+        F.sum("_bpos").over(Window.partitionBy(*keys)).alias("P"),
     )
-    w = Window.partitionBy(*by, "_band").orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = banded.join(F.broadcast(offsets), [*by, "_band"])
+    w = Window.partitionBy(*keys, "_band").orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = banded.join(offsets, [*keys, "_band"])
     return joined.select(
-        *[c for c in points.columns],
-        (F.col("_opos") + F.sum("pos").over(w)).cast("bigint").alias("tp"),
-        (F.col("_oneg") + F.sum("neg").over(w)).cast("bigint").alias("fp"),
+        *points.columns,
+        (F.col("_opos") + F.sum(pos_col).over(w)).cast("bigint").alias("tp"),
+        (F.col("_oneg") + F.sum(neg_col).over(w)).cast("bigint").alias("fp"),
         F.col("P").cast("bigint").alias("P"),
     )
 
 
+def running_counts(points: DataFrame, by: Sequence[str] = (), score_col: str = "score", is_probability: bool = True) -> DataFrame:
+    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group; exact and banded."""
+    return banded_running_counts(points, by, score_col, "pos", "neg", is_probability)
+
+
 def pr_curve(scored: DataFrame, by: Sequence[str] = (), score_col: str = "score", label_col: str = "label", point_col: str | None = None) -> DataFrame:
     """Running confusion counts per distinct point, highest first.
 
@@ -151,7 +166,7 @@ def pr_curve(scored: DataFrame, by: Sequence[str] = (), score_col: str = "score"
     point_col = point_col or score_col
     extra = [score_col] if point_col != score_col else []
     points = score_points(scored, by, point_col, label_col, extra_keys=extra)
-    rc = running_counts(points, by, point_col)
+    rc = running_counts(points, by, point_col, is_probability=point_col == score_col)
     return rc.select(
         *by,
         point_col,
@@ -295,6 +310,7 @@ def cumulative_auprc_cells(
     num_bins: int | None = None,
     bounds: DataFrame | None = None,
     per_group_grid: bool = False,
+    is_probability: bool = True,
 ) -> DataFrame:
     """Cumulative auPRC at every cutoff from scored cells (see ``time_cells``).
 
@@ -318,31 +334,14 @@ def cumulative_auprc_cells(
     states = _expanded_states(cells, interval_ms, by, score_col, hi, since, until)
     keys = [*by, "timestamp"]
     if num_bins is None:
-        w = Window.partitionBy(*keys).orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        w_all = Window.partitionBy(*keys)
-        curve = states.select(
-            *keys,
-            "cum_pos",
-            "cum_neg",
-            F.sum("cum_pos").over(w).alias("tp"),
-            F.sum("cum_neg").over(w).alias("fp"),
-            F.sum("cum_pos").over(w_all).alias("P"),
-        )
+        curve = banded_running_counts(states, keys, score_col, "cum_pos", "cum_neg", is_probability)
         term = _area_terms(
             F.col("cum_pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("cum_pos"), F.col("fp") - F.col("cum_neg"), anchor
         )
         area = curve.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
     else:
-        w = Window.partitionBy(*keys).orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        w_all = Window.partitionBy(*keys)
-        rc = states.select(
-            *keys,
-            score_col,
-            F.sum("cum_pos").over(w).alias("tp"),
-            F.sum("cum_neg").over(w).alias("fp"),
-            F.sum("cum_pos").over(w_all).alias("P"),
-        )
-        area = _binned_area(rc, keys, score_col, num_bins, anchor)
+        rc = banded_running_counts(states, keys, score_col, "cum_pos", "cum_neg", is_probability)
+        area = _binned_area(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, num_bins, anchor)
     if not fill_grid:
         return area.select(*keys, "auPRC")
     if per_group_grid:

@@ -175,7 +175,7 @@ def pr_curve(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL)
     release = M.get_release(releases(spark, base), model_version)
     counts = M.score(mask_counts(spark, base), release)
     points = _curve_points(counts, (), "margin", ("score",))
-    rc = E.running_counts(points, (), "margin")
+    rc = E.running_counts(points, (), "margin", is_probability=False)
     return rc.select(
         "margin",
         "score",

@@ -157,3 +157,16 @@ def test_row_order_does_not_matter(spark):
     x = {r.timestamp: r.auPRC for r in a.collect()}
     y = {r.timestamp: r.auPRC for r in b.collect()}
     assert x.keys() == y.keys() and all(abs(x[k] - y[k]) < 1e-12 for k in x)
+
+
+def test_band_edges_and_extreme_scores(spark):
+    rng = random.Random(21)
+    extremes = [0.0, 1.0, 1e-12, 1 - 1e-12, 0.5, 0.5]
+    rows = [(rng.randint(0, 300000), rng.choice(extremes + [rng.random()]), float(rng.random() < 0.4)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double")
+    for anchor in ("one", "first"):
+        got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor).collect()}
+        for c, v in got.items():
+            assert v == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
+        whole = E.auprc(df.select("score", "label"), anchor=anchor).collect()[0].auPRC
+        assert whole == pytest.approx(brute_auprc([(s, lab) for _, s, lab in rows], anchor), abs=1e-9)
