@@ -188,11 +188,14 @@ def train_classifier(counts: DataFrame, num_bits: int = 24, max_iter: int = 200,
     epoch-ms time at which the fit ended.
     """
     counts = materialize(counts)
-    totals = counts.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("p")).collect()[0]
+    totals = counts.agg(
+        F.sum("weight").alias("n"),
+        F.sum(F.col("weight") * F.col("label")).alias("p"),
+        F.count(F.when(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull(), 1)).alias("bad"),
+    ).collect()[0]
     if not totals["n"]:
         raise EmptyTrainingSetError("no training rows")
-    bad = counts.where(~F.col("label").isin(0.0, 1.0)).limit(1).count()
-    if bad:
+    if totals["bad"]:
         raise ValueError("labels must be 0.0 or 1.0")
     train = counts.select(array_to_vector(H.mask_to_features("mask", num_bits)).alias("features"), "label", "weight")
     lr = LogisticRegression(
