@@ -68,11 +68,3 @@ def mask_to_features(mask: Column | str, num_bits: int = 24) -> Column:
     if isinstance(mask, str):
         return F.expr(_unpack_sql(mask, num_bits, True))
     return F.transform(F.sequence(F.lit(0), F.lit(num_bits - 1)), lambda s: F.shiftright(mask, s).bitwiseAND(1).cast("double"))
-
-
-def bits_to_mask(bits: Column, num_bits: int = 24) -> Column:
-    """``array<boolean>`` -> mask (inverse of ``mask_to_bits``)."""
-    total = F.lit(0).cast("bigint")
-    for s in range(num_bits):
-        total = total + F.when(F.get(bits, s), F.lit(1 << s).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    return total

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import evaluation as E
-from clicklens.operators import features as X
 from clicklens.operators import model as M
 from clicklens.plans import archive_jobs as A
 from clicklens.plans.batch import run_batch, train_on

@@ -4,11 +4,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from clicklens.operators import evaluation as E
 from clicklens.operators import model as M
-from clicklens.operators import parse as P
 from clicklens.plans import archive_jobs as A
 from clicklens.streaming import live as LV
 from clicklens.streaming import queue as Q
