@@ -1,8 +1,9 @@
 """The batch layer: train on the archive, evaluate per minute, publish, refresh the metrics table.
 
-``run_batch`` is the whole job.  It reads the log once: lines are parsed and
-hashed in one pass into counts per (first cutoff, mask, label), which are
-written to the shared checkpoint folder.  Both the fit (counts per mask and
+``run_batch`` is the whole job.  It reads the log once: lines are validated and
+hashed in one pass into counts per (first cutoff, mask, label), with every
+invalid line kept aside in the same aggregate, and the result is written to
+the shared checkpoint folder.  Both the fit (counts per mask and
 label as instance weights) and the evaluation (scored cells) read that small
 table, so neither re-reads nor re-hashes the log, and a lost executor only
 recomputes from the written table.
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions import lines as L
+from clicklens.functions.lines import first_minute_after
 from clicklens.operators import evaluation as E
 from clicklens.operators import features as X
 from clicklens.operators import metrics_table as T
@@ -32,10 +35,38 @@ class BatchResult:
     fit: M.Fit | None
 
 
-def _counts_table(spark: SparkSession, obs: DataFrame, work: str, interval_ms: int) -> DataFrame:
-    cells = E.time_cells(X.with_mask(obs), interval_ms, (), ("mask", "label"))
-    path = f"{work}/cells"
-    cells.write.mode("overwrite").parquet(path)
+def _scan_once(spark: SparkSession, lines: DataFrame, work: str, interval_ms: int, value_col: str = "value") -> DataFrame:
+    """One pass over the log: valid lines become counts per (first cutoff, mask, label),
+    each invalid line keeps its own group (its key columns, text and reason).
+
+    Both kinds come out of one aggregate written to ``work``, so the log is
+    scanned and hashed once whatever ``on_error`` asks for.
+    """
+    keys = [c for c in lines.columns if c != value_col]
+    text = F.col(value_col)
+    valid = L.is_valid_timestamped(text)
+    parts = F.when(valid, L.split_fields(text))
+    typed = lines.select(
+        *keys,
+        text.alias("_text"),
+        valid.alias("valid"),
+        F.get(parts, 0).cast("bigint").alias("ts_ms"),
+        F.btrim(F.get(parts, 1), F.lit(" ")).cast("double").alias("label"),
+        F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0))).alias("fields"),
+    )
+    masked = X.with_mask(typed)
+    bad = ~F.col("valid")
+    grouped = masked.groupBy(
+        "valid",
+        first_minute_after(F.col("ts_ms"), interval_ms).alias("fc"),
+        F.when(F.col("valid"), F.col("mask")).alias("mask"),
+        "label",
+        *[F.when(bad, F.col(k)).alias(k) for k in keys],
+        F.when(bad, F.col("_text")).alias(value_col),
+        F.when(bad, L.timestamped_line(F.col("_text"))["reason"]).alias("reason"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min("ts_ms").alias("min_ts"), F.max("ts_ms").alias("max_ts"))
+    path = f"{work}/scan"
+    grouped.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -68,12 +99,20 @@ def run_batch(
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     ship_code(spark)
+    work = work_dir or scratch_path(spark, "batch")
+    scan = _scan_once(spark, lines, work, interval_ms)
+    invalid = scan.where(~F.col("valid"))
     if on_error == "fail":
-        P.check_no_invalid(lines)
+        if invalid.limit(1).count():
+            raise P.InvalidLinesError("input holds lines that are not valid timestamped observations")
     elif quarantine_path is not None:
-        P.quarantine_timestamped(lines).write.mode("overwrite").parquet(quarantine_path)
-    work = work_dir or scratch_path(spark, "batch")
-    cells = _counts_table(spark, P.parse_timestamped(lines), work, interval_ms)
+        # one row per bad input line, exact repeats included
+        copies = F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))
+        keys = [c for c in lines.columns if c != "value"]
+        invalid.select(*keys, "value", "reason", copies.alias("_copy")).drop("_copy").write.mode("overwrite").parquet(quarantine_path)
+    cells = scan.where(F.col("valid")).select(
+        "fc", "mask", "label", F.when(F.col("label") == 1.0, F.col("n")).otherwise(F.lit(0)).alias("pos"), "n", "min_ts", "max_ts"
+    )
     fit = None
     if release is None:
         counts = cells.groupBy("mask", "label").agg(F.sum("n").cast("double").alias("weight"))

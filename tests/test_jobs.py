@@ -144,6 +144,12 @@ def test_batch_refresh(spark, base, tmp_dir):
     lines = A.log_lines(spark, base)
     with pytest.raises(P.InvalidLinesError):
         run_batch(spark, lines, f"{tmp_dir}/m", on_error="fail")
+    doubled = lines.unionByName(P.quarantine_timestamped(lines).drop("reason"))  # repeated bad lines keep their multiplicity
+    result = run_batch(spark, doubled, f"{tmp_dir}/m2", quarantine_path=f"{tmp_dir}/q", on_error="drop", release=None)
+    quarantined = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/q").select("file_name", "line_no", "value", "reason").collect())
+    expected = sorted(tuple(r) for r in P.quarantine_timestamped(doubled).select("file_name", "line_no", "value", "reason").collect())
+    assert quarantined == expected
+    assert result.fit.n_rows == A.parse_timestamped_lines(spark, base).count()
     out = TJ.batch_metrics_refresh(spark, base).collect()
     assert len({r.classifierLastRetrained for r in out}) == 1
     assert all(0.0 <= r.auPRC <= 1.0 for r in out)
