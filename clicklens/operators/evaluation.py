@@ -391,3 +391,8 @@ def cumulative_auprc(
         rows = rows.withColumn(score_col, F.round(F.col(score_col), score_decimals))
     cells = time_cells(rows, interval_ms, by, (score_col,), ts_col, label_col)
     return cumulative_auprc_cells(cells, interval_ms, anchor, by, score_col, fill_grid, groups, since, until, num_bins)
+
+
+def stamp_metrics(series: DataFrame, trained_at_ms: int) -> DataFrame:
+    """Tag every point of a ``timestamp, auPRC`` series with the training time of the model behind it."""
+    return series.withColumn("classifierLastRetrained", F.lit(int(trained_at_ms)).cast("bigint"))

@@ -15,7 +15,12 @@ key the scoring and training aggregates group on.
 
 from __future__ import annotations
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +78,26 @@ def featurize(df: DataFrame, col: str = "fields", num_bits: int = NUM_BITS, seed
     if as_vector:
         feats = array_to_vector(feats)
     return out.withColumn("features", feats).drop("_mask", col)
+
+
+class InteractionHasher(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: ``array<string>`` fields -> dense 0/1 ML vector of slot parities.
+
+    The same featurisation as ``featurize(as_vector=True)``, as a persistable
+    ``pyspark.ml`` stage so a fitted ``Pipeline`` (hasher + classifier) can be
+    saved and reloaded by scorers.
+    """
+
+    numBits = Param(Params._dummy(), "numBits", "number of hash slots", typeConverter=TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "hash seed", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "fields", outputCol: str = "features", numBits: int = NUM_BITS, seed: int = SEED):
+        super().__init__()
+        self._setDefault(inputCol="fields", outputCol="features", numBits=NUM_BITS, seed=SEED)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        bits = self.getOrDefault(self.numBits)
+        out = with_mask(dataset, self.getInputCol(), bits, self.getOrDefault(self.seed), "_mask")
+        return out.withColumn(self.getOutputCol(), array_to_vector(H.mask_to_features("_mask", bits))).drop("_mask")

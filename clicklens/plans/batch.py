@@ -128,9 +128,7 @@ def run_batch(
         release = M.fit_to_release(fit, version, trained_at)
         if registry_path is not None:
             M.publish_release(spark, registry_path, release)
-    series = _series_from_counts(cells, release, interval_ms, anchor).withColumn(
-        "classifierLastRetrained", F.lit(release.trained_at_ms).cast("bigint")
-    )
+    series = E.stamp_metrics(_series_from_counts(cells, release, interval_ms, anchor), release.trained_at_ms)
     T.replace_metrics(series, metrics_path)
     return BatchResult(T.read_metrics(spark, metrics_path), release, fit)
 

@@ -142,7 +142,7 @@ def archive_wide_cumulative_auprc(spark: SparkSession, base: str) -> DataFrame:
     archived = A.observations(spark, base).select("ts_ms", "label", "fields")
     queued = queue_records(spark, base).select("ts_ms", "label", "fields")
     series = A.model_series(archived.unionByName(queued), release)
-    return series.withColumn("classifierLastRetrained", F.lit(release.trained_at_ms).cast("bigint"))
+    return E.stamp_metrics(series, release.trained_at_ms)
 
 
 def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:

@@ -67,7 +67,7 @@ class LiveAuprc:
         )
         scored = M.score(totals, release, keep_margin=False)
         series = E.cumulative_auprc_cells(scored, self.interval_ms, "one", since=since)
-        series = series.withColumn("classifierLastRetrained", F.lit(release.trained_at_ms).cast("bigint"))
+        series = E.stamp_metrics(series, release.trained_at_ms)
         T.upsert_metrics(spark, series, self.live_path, self.staging_root)
 
 

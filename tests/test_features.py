@@ -32,3 +32,20 @@ def test_custom_width_matches_24_slots(spark):
     df = fields_df(spark, [r for r, _ in ROW_SLOTS])
     out = X.hashed_slots(df, num_bits=24, seed=42).orderBy("id").collect()
     assert [r.slots for r in out] == [s for _, s in ROW_SLOTS]
+
+
+def test_pipeline_stage_round_trip(spark, tmp_dir):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    rows = [(["a", "b"], 1.0), (["b", "a"], 0.0), (["a", "", "b"], 1.0), (["1", "x"], 0.0), (["1.0", "x"], 1.0), (["a"], 0.0)]
+    df = spark.createDataFrame(rows, "fields array<string>, label double")
+    model = Pipeline(stages=[X.InteractionHasher(), LogisticRegression(maxIter=5)]).fit(df)
+    model.write().overwrite().save(f"{tmp_dir}/pipe")
+    again = PipelineModel.load(f"{tmp_dir}/pipe")
+    a = [r.probability.toArray().tolist() for r in model.transform(df).collect()]
+    b = [r.probability.toArray().tolist() for r in again.transform(df).collect()]
+    assert a == b
+    feats = X.InteractionHasher().transform(df).select(vector_to_array("features").alias("f")).collect()
+    assert [[i for i, v in enumerate(r.f) if v == 1.0] for r in feats][:2] == [[11, 13, 15, 16], [0, 4, 6, 18]]
