@@ -150,12 +150,51 @@ def banded_running_counts(
     )
 
 
-def running_counts(points: DataFrame, by: Sequence[str] = (), score_col: str = "score", is_probability: bool = True) -> DataFrame:
-    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group; exact and banded."""
-    return banded_running_counts(points, by, score_col, "pos", "neg", is_probability)
+# A curve with more distinct scores than this is split into bands; below it one
+# window task per curve sorts comfortably in memory.
+BAND_ABOVE_DISTINCT_SCORES = 2_000_000
 
 
-def pr_curve(scored: DataFrame, by: Sequence[str] = (), score_col: str = "score", label_col: str = "label", point_col: str | None = None) -> DataFrame:
+def needs_bands(points: DataFrame, score_col: str, banded: bool | None) -> bool:
+    """Whether to band: as asked, or when the distinct scores (estimated in one small pass) are many."""
+    if banded is not None:
+        return banded
+    distinct = points.agg(F.approx_count_distinct(score_col, 0.05).alias("d")).collect()[0]["d"] or 0
+    return distinct > BAND_ABOVE_DISTINCT_SCORES
+
+
+def plain_running_counts(points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str) -> DataFrame:
+    """``tp``/``fp``/``P`` with one window per ``keys`` group (for curves of modest size)."""
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return points.select(
+        *points.columns,
+        F.sum(pos_col).over(w).cast("bigint").alias("tp"),
+        F.sum(neg_col).over(w).cast("bigint").alias("fp"),
+        F.sum(pos_col).over(Window.partitionBy(*keys)).cast("bigint").alias("P"),
+    )
+
+
+def running_sums(points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str, banded: bool | None, is_probability: bool = True) -> DataFrame:
+    if needs_bands(points, score_col, banded):
+        return banded_running_counts(points, keys, score_col, pos_col, neg_col, is_probability)
+    return plain_running_counts(points, keys, score_col, pos_col, neg_col)
+
+
+def running_counts(
+    points: DataFrame, by: Sequence[str] = (), score_col: str = "score", is_probability: bool = True, banded: bool | None = None
+) -> DataFrame:
+    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group.
+
+    Exact either way; ``banded`` forces or forbids score bands, ``None`` decides
+    from the number of distinct scores.
+    """
+    return running_sums(points, by, score_col, "pos", "neg", banded, is_probability)
+
+
+def pr_curve(
+    scored: DataFrame, by: Sequence[str] = (), score_col: str = "score", label_col: str = "label", point_col: str | None = None, banded: bool | None = None
+) -> DataFrame:
     """Running confusion counts per distinct point, highest first.
 
     ``point_col`` (default ``score_col``) defines the points; extra columns that
@@ -166,7 +205,7 @@ def pr_curve(scored: DataFrame, by: Sequence[str] = (), score_col: str = "score"
     point_col = point_col or score_col
     extra = [score_col] if point_col != score_col else []
     points = score_points(scored, by, point_col, label_col, extra_keys=extra)
-    rc = running_counts(points, by, point_col, is_probability=point_col == score_col)
+    rc = running_counts(points, by, point_col, is_probability=point_col == score_col, banded=banded)
     return rc.select(
         *by,
         point_col,
@@ -178,10 +217,12 @@ def pr_curve(scored: DataFrame, by: Sequence[str] = (), score_col: str = "score"
     )
 
 
-def auprc(scored: DataFrame, by: Sequence[str] = (), anchor: str = "one", score_col: str = "score", label_col: str = "label") -> DataFrame:
+def auprc(
+    scored: DataFrame, by: Sequence[str] = (), anchor: str = "one", score_col: str = "score", label_col: str = "label", banded: bool | None = None
+) -> DataFrame:
     """Exact area under the precision-recall curve, one row per ``by`` group: ``by..., auPRC``."""
     _check_anchor(anchor)
-    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col)
+    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col, banded=banded)
     term = _area_terms(F.col("pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg"), anchor)
     # Without groups this is a global aggregate: exactly one row, 0.0 on empty input.
     return rc.groupBy(*by).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
@@ -210,7 +251,15 @@ def _binned_area(rc: DataFrame, keys: Sequence[str], score_col: str, num_bins: i
     return with_prev.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
 
 
-def auprc_binned(scored: DataFrame, num_bins: int = 1000, by: Sequence[str] = (), anchor: str = "one", score_col: str = "score", label_col: str = "label") -> DataFrame:
+def auprc_binned(
+    scored: DataFrame,
+    num_bins: int = 1000,
+    by: Sequence[str] = (),
+    anchor: str = "one",
+    score_col: str = "score",
+    label_col: str = "label",
+    banded: bool | None = None,
+) -> DataFrame:
     """Area under the curve down-sampled to runs of consecutive distinct scores.
 
     With D distinct scores and ``g = D div num_bins``: ``g < 2`` is the exact
@@ -219,7 +268,7 @@ def auprc_binned(scored: DataFrame, num_bins: int = 1000, by: Sequence[str] = ()
     after its last score.  Runs are formed over the whole input.
     """
     _check_anchor(anchor)
-    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col)
+    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col, banded=banded)
     return _binned_area(rc, by, score_col, num_bins, anchor)
 
 
@@ -311,6 +360,7 @@ def cumulative_auprc_cells(
     bounds: DataFrame | None = None,
     per_group_grid: bool = False,
     is_probability: bool = True,
+    banded: bool | None = None,
 ) -> DataFrame:
     """Cumulative auPRC at every cutoff from scored cells (see ``time_cells``).
 
@@ -321,6 +371,8 @@ def cumulative_auprc_cells(
     them; every value still covers all earlier history.  ``num_bins`` switches
     each cutoff's curve to the down-sampled one of ``auprc_binned``.
     ``per_group_grid`` gives every group its own grid from its own time bounds.
+    ``banded`` forces or forbids score bands for each cutoff's curve; by default
+    they are used when the cells hold many distinct scores.
     """
     _check_anchor(anchor)
     by = list(by)
@@ -333,14 +385,15 @@ def cumulative_auprc_cells(
         hi = ceil_to_interval(bounds.select(F.col("max_ms")).scalar(), interval_ms)
     states = _expanded_states(cells, interval_ms, by, score_col, hi, since, until)
     keys = [*by, "timestamp"]
+    use_bands = needs_bands(cells, score_col, banded)
     if num_bins is None:
-        curve = banded_running_counts(states, keys, score_col, "cum_pos", "cum_neg", is_probability)
+        curve = running_sums(states, keys, score_col, "cum_pos", "cum_neg", use_bands, is_probability)
         term = _area_terms(
             F.col("cum_pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("cum_pos"), F.col("fp") - F.col("cum_neg"), anchor
         )
         area = curve.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
     else:
-        rc = banded_running_counts(states, keys, score_col, "cum_pos", "cum_neg", is_probability)
+        rc = running_sums(states, keys, score_col, "cum_pos", "cum_neg", use_bands, is_probability)
         area = _binned_area(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, num_bins, anchor)
     if not fill_grid:
         return area.select(*keys, "auPRC")
@@ -380,6 +433,7 @@ def cumulative_auprc(
     until: int | None = None,
     score_decimals: int | None = None,
     num_bins: int | None = None,
+    banded: bool | None = None,
 ) -> DataFrame:
     """For each cutoff, the auPRC of all rows strictly before it: ``by..., timestamp, auPRC``.
 
@@ -390,7 +444,7 @@ def cumulative_auprc(
     if score_decimals is not None:
         rows = rows.withColumn(score_col, F.round(F.col(score_col), score_decimals))
     cells = time_cells(rows, interval_ms, by, (score_col,), ts_col, label_col)
-    return cumulative_auprc_cells(cells, interval_ms, anchor, by, score_col, fill_grid, groups, since, until, num_bins)
+    return cumulative_auprc_cells(cells, interval_ms, anchor, by, score_col, fill_grid, groups, since, until, num_bins, banded=banded)
 
 
 def stamp_metrics(series: DataFrame, trained_at_ms: int) -> DataFrame:

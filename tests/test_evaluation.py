@@ -48,11 +48,12 @@ def brute_auprc(rows, anchor="one", num_bins=None):
     return area
 
 
+@pytest.mark.parametrize("banded", [True, False])
 @pytest.mark.parametrize("rows,one,first", AREA_CASES)
-def test_documented_areas(spark, rows, one, first):
+def test_documented_areas(spark, rows, one, first, banded):
     df = scored(spark, rows)
-    assert E.auprc(df, anchor="one").collect()[0].auPRC == pytest.approx(one, abs=1e-6)
-    assert E.auprc(df, anchor="first").collect()[0].auPRC == pytest.approx(first, abs=1e-6)
+    assert E.auprc(df, anchor="one", banded=banded).collect()[0].auPRC == pytest.approx(one, abs=1e-6)
+    assert E.auprc(df, anchor="first", banded=banded).collect()[0].auPRC == pytest.approx(first, abs=1e-6)
 
 
 def test_binned_area(spark):
@@ -105,12 +106,13 @@ def random_rows(seed, n=120):
     ]
 
 
+@pytest.mark.parametrize("banded", [True, False])
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("anchor", ["one", "first"])
-def test_series_matches_brute_force(spark, seed, anchor):
+def test_series_matches_brute_force(spark, seed, anchor, banded):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double").repartition(5)
-    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor).collect()}
+    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, banded=banded).collect()}
     lo = min(t for t, _, _ in rows)
     hi = max(t for t, _, _ in rows)
     ceil = lambda t: t + (-t) % 60000
@@ -120,11 +122,12 @@ def test_series_matches_brute_force(spark, seed, anchor):
         assert got[c] == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
 
 
+@pytest.mark.parametrize("banded", [True, False])
 @pytest.mark.parametrize("seed", [4, 5])
-def test_binned_series_matches_brute_force(spark, seed):
+def test_binned_series_matches_brute_force(spark, seed, banded):
     rows = random_rows(seed, 200)
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double")
-    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, num_bins=7).collect()}
+    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, num_bins=7, banded=banded).collect()}
     for c, value in got.items():
         assert value == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], "one", 7), abs=1e-9)
 
@@ -140,10 +143,11 @@ def test_window_keeps_whole_history(spark):
     assert E.cumulative_auprc(df, since=5, until=5).count() == 0
 
 
-def test_grouped_series(spark):
+@pytest.mark.parametrize("banded", [True, False])
+def test_grouped_series(spark, banded):
     rows = [("a",) + r for r in random_rows(8, 60)] + [("b",) + r for r in random_rows(9, 60)]
     df = spark.createDataFrame(rows, "site string, ts_ms bigint, score double, label double")
-    got = E.cumulative_auprc(df, by=("site",), fill_grid=False).collect()
+    got = E.cumulative_auprc(df, by=("site",), fill_grid=False, banded=banded).collect()
     for r in got:
         expected = brute_auprc([(s, lab) for g, t, s, lab in rows if g == r.site and t < r.timestamp])
         assert r.auPRC == pytest.approx(expected, abs=1e-9)
@@ -159,14 +163,15 @@ def test_row_order_does_not_matter(spark):
     assert x.keys() == y.keys() and all(abs(x[k] - y[k]) < 1e-12 for k in x)
 
 
-def test_band_edges_and_extreme_scores(spark):
+@pytest.mark.parametrize("banded", [True, False])
+def test_band_edges_and_extreme_scores(spark, banded):
     rng = random.Random(21)
     extremes = [0.0, 1.0, 1e-12, 1 - 1e-12, 0.5, 0.5]
     rows = [(rng.randint(0, 300000), rng.choice(extremes + [rng.random()]), float(rng.random() < 0.4)) for _ in range(300)]
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double")
     for anchor in ("one", "first"):
-        got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor).collect()}
+        got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, banded=banded).collect()}
         for c, v in got.items():
             assert v == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
-        whole = E.auprc(df.select("score", "label"), anchor=anchor).collect()[0].auPRC
+        whole = E.auprc(df.select("score", "label"), anchor=anchor, banded=banded).collect()[0].auPRC
         assert whole == pytest.approx(brute_auprc([(s, lab) for _, s, lab in rows], anchor), abs=1e-9)
