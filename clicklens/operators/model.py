@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions import hashing as H
-from clicklens.session import materialize
+from clicklens.session import materialize, spread
 
 RELEASE_SCHEMA = T.StructType(
     [
@@ -104,20 +104,43 @@ def _double_literal(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
+
+MASK_CHUNK_BITS = 8  # slots per lookup table: one table of 256 partial sums per byte of the mask
+
+
+def margin_tables(release: Release) -> list[list[float]]:
+    """Per byte of the mask, the 256 partial margins: entry v is the sum of the weights of the set bits of v."""
+    tables = []
+    for start in range(0, len(release.weights), MASK_CHUNK_BITS):
+        chunk = release.weights[start:start + MASK_CHUNK_BITS]
+        table = []
+        for v in range(1 << len(chunk)):
+            total = 0.0
+            for j, w in enumerate(chunk):
+                if (v >> j) & 1:
+                    total += w
+            table.append(total)
+        tables.append(table)
+    return tables
+
+
 def margin_sql(mask_sql: str, release: Release) -> str:
-    """SQL text of ``intercept + sum of weights[s]`` over the set slots of the mask, in slot order."""
+    """SQL text of ``intercept + sum of weights[s]`` over the set slots of the mask.
+
+    The mask is read a byte at a time; each byte indexes a literal table of the
+    256 partial sums of its slots, so a margin is a few array lookups and adds
+    (exact for weights in sixteenths, as published releases are).
+    """
     terms = [_double_literal(release.intercept)]
-    for s, w in enumerate(release.weights):
-        terms.append(f"(CASE WHEN (shiftright({mask_sql}, {s}) & 1) = 1 THEN {_double_literal(w)} ELSE CAST(0 AS DOUBLE) END)")
+    for k, table in enumerate(margin_tables(release)):
+        values = ", ".join(_double_literal(x) for x in table)
+        index = f"(shiftright({mask_sql}, {k * MASK_CHUNK_BITS}) & {len(table) - 1})"
+        terms.append(f"element_at(array({values}), CAST({index} AS INT) + 1)")
     return "(" + " + ".join(terms) + ")"
 
 
 def margin_from_mask(mask_col: str, release: Release) -> Column:
-    """``intercept + sum of weights[s]`` over the set slots of column ``mask_col``, summed in slot order.
-
-    Built as one SQL expression (one parse instead of a call per term); the
-    weights are literals, so the whole sum stays in generated code.
-    """
+    """``intercept + sum of weights[s]`` over the set slots of column ``mask_col`` (see ``margin_sql``)."""
     return F.expr(margin_sql(f"`{mask_col}`", release))
 
 
@@ -147,6 +170,7 @@ def classify(scored: DataFrame, threshold: float, score_col: str = "score", out:
 
 def scores_for_all(df: DataFrame, releases: list[Release], mask_col: str = "mask") -> DataFrame:
     """One row per input row and release: ``model_version``, ``margin``, ``score`` (a generator, not a join)."""
+    df = spread(df)
     per_model = F.array(
         *[
             F.struct(F.lit(r.model_version).cast("bigint").alias("model_version"), margin_from_mask(mask_col, r).alias("margin"))
