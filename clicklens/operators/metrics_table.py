@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.lines import int64_or_null
+from clicklens.session import spread
 
 DAY_MS = 86_400_000
 METRIC_COLUMNS = ("timestamp", "auPRC", "classifierLastRetrained")
@@ -209,7 +210,8 @@ def answer_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     request_days = valid.where(first_day <= last_day).select(
         "request_id", "since_key", "until_key", F.explode(F.sequence(first_day, last_day)).alias("day")
     )
-    hits = request_days.join(table.select("day", *METRIC_COLUMNS), "day").where(
+    # the join multiplies rows (one per returned bundle): spread the small request side first
+    hits = spread(request_days).join(table.select("day", *METRIC_COLUMNS), "day").where(
         (F.col("timestamp") >= F.col("since_key")) & (F.col("timestamp") < F.col("until_key"))
     )
     bodies = hits.groupBy("request_id").agg(_document(F.sort_array(F.collect_list(_bundle()))).alias("body"))
