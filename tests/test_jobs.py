@@ -167,3 +167,30 @@ def test_text_lines_round_trip(spark, base, tmp_dir):
     got = read_text_lines(spark, f"{tmp_dir}/text").orderBy("line_no").collect()
     assert [r.value for r in got] == want
     assert [r.line_no for r in got] == list(range(len(want)))
+
+
+def test_in_flight_series_replays_arrivals(spark, base):
+    from clicklens.operators import features as Xf
+    from clicklens.operators import model as Mm
+    from clicklens.plans import queue_jobs as QJ
+
+    releases = Mm.list_releases(A.releases(spark, base))
+    recs = [(r.ts_ms, r.broker_ms, r.label, r.mask) for r in Xf.with_mask(QJ.queue_records(spark, base)).collect()]
+    got = QJ.stream_live_series_in_flight(spark, base).collect()
+    assert got
+    by_moment = defaultdict(dict)
+    for r in got:
+        by_moment[r.as_of][r.timestamp] = r
+    for as_of, rows in by_moment.items():
+        rel = max((x for x in releases if x.trained_at_ms <= as_of), key=lambda x: x.trained_at_ms)
+        arrived = [x for x in recs if x[1] < as_of]
+        cutoffs = list(range(ceil60(min(x[0] for x in arrived)), ceil60(max(x[0] for x in arrived)) + 1, 60000))
+        assert sorted(rows) == cutoffs
+        for c, r in rows.items():
+            assert r.model_version == rel.model_version and r.classifierLastRetrained == rel.trained_at_ms
+            pairs = []
+            for ts, _, label, mask in arrived:
+                if ts < c:
+                    m = rel.intercept + sum(w for s, w in enumerate(rel.weights) if (mask >> s) & 1)
+                    pairs.append((1 / (1 + math.exp(-m)), label))
+            assert r.auPRC == pytest.approx(brute_auprc(pairs), abs=1e-9)
