@@ -2,7 +2,9 @@
 
 State for the live series is *counts*, not areas (areas do not add): every
 micro-batch writes the counts of its new records per (first cutoff, slot mask)
-to ``state/batch=<id>`` (overwritten on replay).  The series is then recomputed
+to ``state/batch=<id>`` (overwritten on replay), and every few batches the summed
+state is written as a snapshot, so a batch reads one snapshot plus the batches
+after it rather than every batch folder ever written.  The series is then recomputed
 from all state for the cutoffs the batch can have changed: from the earlier of
 its first affected minute and the first cutoff not yet published.  A new model
 in the registry changes every value, so the whole series is recomputed with it;
@@ -21,6 +23,7 @@ from clicklens.operators import evaluation as E
 from clicklens.operators import features as X
 from clicklens.operators import metrics_table as T
 from clicklens.operators import model as M
+from clicklens.session import materialize
 from clicklens.streaming.queue import QueueIngest, _read_or_none
 
 MINUTE_MS = 60_000
@@ -38,13 +41,45 @@ def registry_reader(path: str):
 class LiveAuprc:
     """``foreachBatch`` handler keeping the live metrics table current under the newest model."""
 
-    def __init__(self, archive_path, quarantine_path, state_path, live_path, staging_root, load_registry, interval_ms=MINUTE_MS):
+    def __init__(
+        self, archive_path, quarantine_path, state_path, live_path, staging_root, load_registry, interval_ms=MINUTE_MS, compact_every=20
+    ):
         self.ingest = QueueIngest(archive_path, quarantine_path)
         self.state_path = state_path
+        self.snapshot_path = state_path.rstrip("/") + "-snapshots"
         self.live_path = live_path
         self.staging_root = staging_root
         self.load_registry = load_registry
         self.interval_ms = interval_ms
+        self.compact_every = compact_every
+
+    def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """All counts up to ``batch_id``: the newest snapshot at or before it plus the batches after it."""
+        snaps = _read_or_none(spark, self.snapshot_path)
+        upto = -1
+        parts = []
+        if snaps is not None:
+            top = snaps.where(F.col("upto") <= F.lit(batch_id)).agg(F.max("upto")).collect()[0][0]
+            if top is not None:
+                upto = int(top)
+                parts.append(snaps.where(F.col("upto") == F.lit(upto)).drop("upto"))
+        stored = _read_or_none(spark, self.state_path)
+        if stored is not None:
+            parts.append(stored.where((F.col("batch") > F.lit(upto)) & (F.col("batch") <= F.lit(batch_id))).drop("batch"))
+        if not parts:
+            return spark.createDataFrame([], "fc bigint, mask bigint, pos bigint, n bigint, min_ts bigint, max_ts bigint")
+        state = parts[0]
+        for extra in parts[1:]:
+            state = state.unionByName(extra)
+        return state.groupBy("fc", "mask").agg(
+            F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
+        )
+
+    def _maybe_compact(self, state: DataFrame, batch_id: int) -> None:
+        """Every ``compact_every`` batches, write the summed state as ``upto=<batch_id>`` (overwritten on replay)."""
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            snapshot = state.withColumn("upto", F.lit(batch_id).cast("bigint"))
+            snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshot_path)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -59,12 +94,11 @@ class LiveAuprc:
             stamp = live.agg(F.max("classifierLastRetrained").alias("m"), F.max("timestamp").alias("t")).collect()[0]
             if stamp["m"] == release.trained_at_ms:
                 if first_new is None:
+                    self._maybe_compact(materialize(self._state(spark, batch_id)), batch_id)
                     return  # nothing new and the same model: the table is current
                 since = min(int(first_new), int(stamp["t"]) + self.interval_ms)
-        state = spark.read.parquet(self.state_path)
-        totals = state.groupBy("fc", "mask").agg(
-            F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
-        )
+        totals = materialize(self._state(spark, batch_id))
+        self._maybe_compact(totals, batch_id)
         scored = M.score(totals, release, keep_margin=False)
         series = E.cumulative_auprc_cells(scored, self.interval_ms, "one", since=since)
         series = E.stamp_metrics(series, release.trained_at_ms)

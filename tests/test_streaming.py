@@ -88,7 +88,7 @@ def test_live_series_equals_batch_and_follows_new_models(spark, tmp_dir):
     src, work, reg = f"{tmp_dir}/src", f"{tmp_dir}/work", f"{tmp_dir}/registry"
     old = M.Release(1, BASE_MS - 10, -1.5, weights(7))
     releases(spark, reg, [old])
-    handler = LV.LiveAuprc(f"{work}/a", f"{work}/q", f"{work}/state", f"{work}/live", f"{work}/stage", LV.registry_reader(reg))
+    handler = LV.LiveAuprc(f"{work}/a", f"{work}/q", f"{work}/state", f"{work}/live", f"{work}/stage", LV.registry_reader(reg), compact_every=2)
     recs = make_records(80, 4)
     deliver(spark, src, "a", recs[10:50])
     Q.run_to_end(stream(spark, src), handler, f"{work}/ckpt")
@@ -108,6 +108,7 @@ def test_live_series_equals_batch_and_follows_new_models(spark, tmp_dir):
     Q.run_to_end(stream(spark, src), handler, f"{work}/ckpt")
     live2 = {r.timestamp: (r.auPRC, r.classifierLastRetrained) for r in spark.read.parquet(f"{work}/live").collect()}
     expected2 = batch_series(spark, spark.read.parquet(f"{work}/a"), new)
+    assert spark.read.parquet(f"{work}/state-snapshots").select("upto").distinct().count() >= 1
     assert set(live2) == set(expected2)
     assert all(abs(live2[k][0] - expected2[k]) < 1e-12 and live2[k][1] == new.trained_at_ms for k in expected2)
 
