@@ -228,22 +228,40 @@ def auprc(
     return rc.groupBy(*by).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
 
 
-def _binned_area(rc: DataFrame, keys: Sequence[str], score_col: str, num_bins: int, anchor: str) -> DataFrame:
-    """Area over runs of ``g = D div num_bins`` consecutive distinct scores per ``keys`` group."""
-    w_order = Window.partitionBy(*keys).orderBy(F.col(score_col).desc())
-    w_all = Window.partitionBy(*keys)
-    ranked = rc.select(
+def _point_ranks(rc: DataFrame, keys: Sequence[str], score_col: str, banded: bool, is_probability: bool = True) -> DataFrame:
+    """Add ``_rank`` (1 = highest score) and ``_d`` (points in the curve) to distinct curve points.
+
+    Banded: the rank is the rank inside the score band plus the number of
+    points in the higher bands of the same curve (a small per-band table), so
+    no task ranks a whole curve.
+    """
+    keys = list(keys)
+    if not banded:
+        return rc.select(
+            *rc.columns,
+            F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(score_col).desc())).alias("_rank"),
+            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_d"),
+        )
+    banded_rc = rc.withColumn("_band", score_band(F.col(score_col), is_probability))
+    sizes = banded_rc.groupBy(*keys, "_band").agg(F.count(F.lit(1)).alias("_bn"))
+    offsets = sizes.select(
         *keys,
-        score_col,
-        "tp",
-        "fp",
-        "P",
-        F.row_number().over(w_order).alias("_rank"),
-        F.count(F.lit(1)).over(w_all).alias("_d"),
-    ).withColumn("_g", F.floor(F.col("_d") / F.lit(num_bins)))
-    # keep the last score of every run (every score when g < 2)
+        "_band",
+        F.coalesce(F.sum("_bn").over(Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_bn").over(Window.partitionBy(*keys)).alias("_d"),
+    )
+    local = F.row_number().over(Window.partitionBy(*keys, "_band").orderBy(F.col(score_col).desc()))
+    return banded_rc.join(offsets, [*keys, "_band"]).select(*rc.columns, (F.col("_before") + local).alias("_rank"), "_d")
+
+
+def _binned_area(rc: DataFrame, keys: Sequence[str], score_col: str, num_bins: int, anchor: str, banded: bool = False) -> DataFrame:
+    """Area over runs of ``g = D div num_bins`` consecutive distinct scores per ``keys`` group."""
+    ranked = _point_ranks(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, banded).withColumn(
+        "_g", F.floor(F.col("_d") / F.lit(num_bins))
+    )
+    # keep the last score of every run (every score when g < 2): at most num_bins + 1 points per curve
     kept = ranked.where((F.col("_g") < 2) | (F.col("_rank") % F.col("_g") == 0) | (F.col("_rank") == F.col("_d")))
-    w_kept = Window.partitionBy(*keys).orderBy(F.col(score_col).desc())
+    w_kept = Window.partitionBy(*keys).orderBy(F.col("_rank"))
     prev_tp = F.coalesce(F.lag("tp").over(w_kept), F.lit(0))
     prev_fp = F.coalesce(F.lag("fp").over(w_kept), F.lit(0))
     with_prev = kept.select(*keys, "tp", "fp", "P", prev_tp.alias("_ptp"), prev_fp.alias("_pfp"))
@@ -268,8 +286,10 @@ def auprc_binned(
     after its last score.  Runs are formed over the whole input.
     """
     _check_anchor(anchor)
-    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col, banded=banded)
-    return _binned_area(rc, by, score_col, num_bins, anchor)
+    points = score_points(scored, by, score_col, label_col)
+    use_bands = needs_bands(points, score_col, banded)
+    rc = running_counts(points, by, score_col, banded=use_bands)
+    return _binned_area(rc, by, score_col, num_bins, anchor, use_bands)
 
 
 # --------------------------------------------------------------------------
@@ -394,7 +414,7 @@ def cumulative_auprc_cells(
         area = curve.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
     else:
         rc = running_sums(states, keys, score_col, "cum_pos", "cum_neg", use_bands, is_probability)
-        area = _binned_area(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, num_bins, anchor)
+        area = _binned_area(rc, keys, score_col, num_bins, anchor, use_bands)
     if not fill_grid:
         return area.select(*keys, "auPRC")
     if per_group_grid:

@@ -175,3 +175,13 @@ def test_band_edges_and_extreme_scores(spark, banded):
             assert v == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
         whole = E.auprc(df.select("score", "label"), anchor=anchor, banded=banded).collect()[0].auPRC
         assert whole == pytest.approx(brute_auprc([(s, lab) for _, s, lab in rows], anchor), abs=1e-9)
+
+
+@pytest.mark.parametrize("banded", [True, False])
+@pytest.mark.parametrize("num_bins", [2, 3, 7, 50])
+def test_binned_whole_curve_both_modes(spark, banded, num_bins):
+    rng = random.Random(num_bins)
+    rows = [(rng.choice([round(rng.random(), 3), 1e-9, 0.999999, 0.5]), float(rng.random() < 0.3)) for _ in range(400)]
+    df = scored(spark, rows)
+    got = E.auprc_binned(df, num_bins, banded=banded).collect()[0].auPRC
+    assert got == pytest.approx(brute_auprc(rows, "one", num_bins), abs=1e-9)
