@@ -14,6 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicklens.functions import murmur
+from clicklens.session import ship_code_by_value
+
+# UDF closures pickle this package by value, so executors need no install of it.
+ship_code_by_value()
 
 
 @lru_cache(maxsize=None)

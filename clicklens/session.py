@@ -32,12 +32,8 @@ def build_session(master: str | None = None, app_name: str = "clicklens", conf:
     return spark
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let executors run this package's Python without installing it.
-
-    UDF closures defined here are pickled by value, so Python workers need no
-    import path to the package, whatever the driver's working directory.
-    """
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need no import path to it."""
     import pyspark.cloudpickle as cloudpickle
 
     import clicklens
@@ -48,6 +44,11 @@ def ship_code(spark: SparkSession) -> None:
         pass
 
 
+def ship_code(spark: SparkSession) -> None:
+    """Let executors run this package's Python without installing it, whatever the driver's working directory."""
+    ship_code_by_value()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
