@@ -348,3 +348,37 @@ FROM (SELECT min(ts_ms) AS lo, max(ts_ms) AS hi FROM ({VALID_OBSERVATIONS_SQL}))
 """
 
 ROWS_BEFORE_CUTOFF_SQL = f"SELECT file_name, line_no, ts_ms, label FROM ({VALID_OBSERVATIONS_SQL}) WHERE ts_ms < 1772444400000"
+
+
+# --------------------------------------------------------------------------
+# Calibration
+# --------------------------------------------------------------------------
+
+
+def calibration_by_site_hour(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL) -> DataFrame:
+    """Per site and UTC hour: rows, clicks, mean predicted click probability, observed click rate and their gap.
+
+    A well-ranked model can still be badly calibrated (auPRC only sees the
+    order of scores); this shows where predicted and observed click rates part.
+    Counts are taken per (site, hour, mask, label) first, so a site holding a
+    large share of the log is reduced map-side before any shuffle.
+    """
+    release = M.get_release(releases(spark, base), model_version)
+    obs = observations(spark, base).withColumn("site", F.get(F.col("fields"), 13))
+    hour = (F.floor(F.col("ts_ms") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("bigint")
+    counts = X.with_mask(obs).groupBy("site", hour.alias("hour"), "mask", "label").agg(F.count(F.lit(1)).alias("n"))
+    scored = M.score(counts, release, keep_margin=False)
+    agg = scored.groupBy("site", "hour").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(F.col("label") == 1.0, F.col("n")).otherwise(0)).cast("bigint").alias("n_clicks"),
+        F.sum(F.col("score") * F.col("n")).alias("_score_sum"),
+    )
+    return agg.select(
+        "site",
+        "hour",
+        "n_rows",
+        "n_clicks",
+        (F.col("_score_sum") / F.col("n_rows")).alias("mean_score"),
+        (F.col("n_clicks") / F.col("n_rows")).alias("click_rate"),
+        (F.col("_score_sum") / F.col("n_rows") - F.col("n_clicks") / F.col("n_rows")).alias("gap"),
+    )

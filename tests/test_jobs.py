@@ -194,3 +194,17 @@ def test_in_flight_series_replays_arrivals(spark, base):
                     m = rel.intercept + sum(w for s, w in enumerate(rel.weights) if (mask >> s) & 1)
                     pairs.append((1 / (1 + math.exp(-m)), label))
             assert r.auPRC == pytest.approx(brute_auprc(pairs), abs=1e-9)
+
+
+def test_calibration_by_site_hour(spark, base, scored_rows):
+    got = {(r.site, r.hour): r for r in A.calibration_by_site_hour(spark, base).collect()}
+    groups = defaultdict(list)
+    for row in scored_rows:
+        site = row[6][13] if len(row[6]) > 13 else None
+        groups[(site, row[2] // 3600000 * 3600000)].append(row)
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        r = got[key]
+        assert r.n_rows == len(rows) and r.n_clicks == sum(1 for x in rows if x[3] == 1.0)
+        assert r.mean_score == pytest.approx(sum(x[5] for x in rows) / len(rows), rel=1e-12)
+        assert r.gap == pytest.approx(r.mean_score - r.click_rate, abs=1e-12)
