@@ -70,11 +70,18 @@ def replace_metrics(metrics: DataFrame, path: str) -> None:
     with_day(public(metrics)).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
-def upsert_metrics(spark: SparkSession, updates: DataFrame, path: str, staging_root: str, order_col: str | None = None) -> None:
+class DuplicateKeyError(ValueError):
+    """An update without an ordering column holds two writes for one timestamp."""
+
+
+def upsert_metrics(
+    spark: SparkSession, updates: DataFrame, path: str, staging_root: str, order_col: str | None = None, check_unique: bool = True
+) -> None:
     """Insert or replace rows by timestamp, rewriting only the day partitions that hold touched keys.
 
     ``updates`` may hold several writes per key; with ``order_col`` the greatest
-    wins, otherwise keys must be unique.  Merged rows of the touched days are
+    wins, otherwise keys must be unique (``DuplicateKeyError`` unless
+    ``check_unique`` is off for updates unique by construction).  Merged rows of the touched days are
     staged under ``staging_root`` first, then those day folders of the table are
     overwritten from the staged copy (dynamic partition overwrite), so the job
     never overwrites files it is still reading.  Re-applying the same updates
@@ -82,6 +89,8 @@ def upsert_metrics(spark: SparkSession, updates: DataFrame, path: str, staging_r
     """
     if order_col is not None:
         updates = latest_writes(updates, order_col)
+    elif check_unique and updates.groupBy("timestamp").count().where(F.col("count") > 1).limit(1).count():
+        raise DuplicateKeyError("an update without an ordering column has two writes for one timestamp")
     updates = with_day(public(updates))
     try:
         current = spark.read.parquet(path)

@@ -102,7 +102,7 @@ class LiveAuprc:
         scored = M.score(totals, release, keep_margin=False)
         series = E.cumulative_auprc_cells(scored, self.interval_ms, "one", since=since)
         series = E.stamp_metrics(series, release.trained_at_ms)
-        T.upsert_metrics(spark, series, self.live_path, self.staging_root)
+        T.upsert_metrics(spark, series, self.live_path, self.staging_root, check_unique=False)
 
 
 def as_of_release(releases: list[M.Release], at_ms: Column) -> tuple[Column, Column]:

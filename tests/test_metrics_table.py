@@ -127,3 +127,10 @@ def test_merge_layers(spark):
 def test_series(spark, table):
     out = T.metric_series(T.read_metrics(spark, table), "auPRC", 1451793410, 1451793431).collect()
     assert [(r.timestamp, r.value) for r in out] == [(t, a) for t, a, _ in ROWS]
+
+
+def test_duplicate_keys_without_order_are_rejected(spark, table, tmp_dir):
+    dup = spark.createDataFrame([(1451793420, 0.9, 1), (1451793420, 0.8, 1)], SCHEMA)
+    with pytest.raises(T.DuplicateKeyError):
+        T.upsert_metrics(spark, dup, table, f"{tmp_dir}/stage")
+    assert {r.timestamp: r.auPRC for r in T.read_metrics(spark, table).collect()}[1451793420] == 0.3
