@@ -6,7 +6,7 @@ import pytest
 
 from clicklens.operators import metrics_table as T
 
-# Keys in seconds, as the original service's own integration test stored them.
+# Keys in seconds: a manual load stored some keys that way, and they must not be converted.
 ROWS = [(1451793410, 0.3, 1451793400), (1451793420, 0.3, 1451793400), (1451793430, 0.4, 1451793400)]
 SCHEMA = "timestamp bigint, auPRC double, classifierLastRetrained bigint"
 
