@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import lines as L
 from clicklens.operators import parse as P
 
+# Log lines made up for these tests; BAD holds deliberately malformed ones.
 GOOD = [
     ("1000\t1\ta\tb", 1000, 1.0, ["a", "b"]),
     ("1001\t0\ta\t\tb", 1001, 0.0, ["a", "", "b"]),
