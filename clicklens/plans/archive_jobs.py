@@ -340,6 +340,11 @@ SELECT file_name, line_no, list_transform(fields, lambda v, i: 'f' || CAST(i - 1
 FROM ({VALID_OBSERVATIONS_SQL})
 """
 
+INTERACTION_PAIRS_SQL = f"""
+SELECT file_name, line_no, flatten(list_transform(terms, lambda x: list_transform(terms, lambda y: x || ';' || y))) AS pairs
+FROM ({NAMESPACED_TERMS_SQL})
+"""
+
 TIME_BOUNDS_SQL = f"SELECT min(ts_ms) AS min_ms, max(ts_ms) AS max_ms FROM ({VALID_OBSERVATIONS_SQL})"
 
 MINUTE_CUTOFFS_SQL = f"""
