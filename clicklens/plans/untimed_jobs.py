@@ -40,9 +40,15 @@ def backfill_event_times(spark: SparkSession, base: str, start_s: float = START_
 
 
 def write_timed_text(timed: DataFrame, path: str) -> None:
-    """Write ``value`` lines as text, one folder per source ``file_name``, in ``line_no`` order."""
+    """Write ``value`` lines as text, one folder per source ``file_name``, in ``line_no`` order.
+
+    Range partitioning on (file_name, line_no) splits a large source file over
+    several tasks; its folder then holds several part files whose name order is
+    the line order.
+    """
+    n = max(timed.sparkSession.sparkContext.defaultParallelism, 1)
     (
-        timed.repartition("file_name")
+        timed.repartitionByRange(n, "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .select(F.col("file_name").alias("source"), "value")
         .write.mode("overwrite")

@@ -10,8 +10,8 @@ Ingestion runs in ``foreachBatch``:
    with a reason;
 2. keep one copy of each ``(topic, partition, offset)`` in the batch;
 3. drop records that earlier batches already stored: an anti join against the
-   stored keys, pruned to the event days the batch touches (valid rows) or to
-   the queue partitions and offset range it covers (quarantine);
+   stored keys, pruned to the event days the batch touches (valid rows) and to
+   the offset range it covers in each queue partition;
 4. write valid rows to the archive partitioned by event ``day`` and ``batch``
    and quarantined ones by ``batch``, with dynamic partition overwrite: a batch
    replayed after a failure rewrites exactly its own folders.
@@ -118,10 +118,11 @@ def _unseen(spark: SparkSession, batch: DataFrame, stored_path: str, batch_id: i
         return batch
     earlier = stored.where(F.col("batch") < F.lit(batch_id))
     if prune_on_day:
+        # a redelivered record has the same event time, hence the same day folder
         earlier = earlier.join(batch.select("day").distinct(), "day", "left_semi")
-    else:
-        spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-        earlier = earlier.join(spans, ["topic", "partition"]).where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+    # and the same offset: only stored offsets inside the batch's range per queue partition can match
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    earlier = earlier.join(spans, ["topic", "partition"]).where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
     return batch.join(earlier.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
 
 
