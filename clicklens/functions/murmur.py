@@ -216,8 +216,10 @@ def hash_strings(strings: list[str] | pa.Array, seed: int) -> np.ndarray:
 
 
 def signed_slot(h: np.ndarray, num_bits: int) -> np.ndarray:
-    """``|h rem num_bits|`` with the remainder taking the sign of ``h``."""
-    return np.abs(np.fmod(h.astype(np.int64), np.int64(num_bits)))
+    """``|h rem num_bits|`` with the remainder taking the sign of ``h`` (equal to ``|h| mod num_bits``)."""
+    hu = h.view(np.uint32)
+    magnitude = np.where(hu >> np.uint32(31), ~hu + np.uint32(1), hu)  # |h| as unsigned, exact for -2**31
+    return (magnitude % np.uint32(num_bits)).astype(np.int64)
 
 
 # --------------------------------------------------------------------------
@@ -316,16 +318,17 @@ def pair_hashes(term_units, term_offsets, row_starts, row_counts, seed):
         per_row = np.bincount(row_of_term[members], minlength=len(counts))
         first = np.zeros(len(counts), dtype=np.int64)
         first[1:] = np.cumsum(per_row)[:-1]
-        # every y of the row, ordered by descending block count
+        # every y of the row, ordered by descending block count; per-y values are
+        # gathered once per term and repeated (a sequential copy), not per pair
         y_order = np.argsort(-nb.astype(np.int64), kind="stable")
-        reps = per_row[row_of_term[y_order]]
-        ys = np.repeat(y_order, reps)
-        xs = members[segment_index(first[row_of_term[y_order]], reps)]
+        y_rows = row_of_term[y_order]
+        reps = per_row[y_rows]
+        xs = members[segment_index(first[y_rows], reps)]
         h = x_state[xs]
-        _absorb_sorted(h, k_flat, k_off[ys], nb[ys])
-        np.bitwise_xor(h, tail[ys], out=h)
-        h = _finalise(h, m[xs] + 1 + m[ys])
-        rows_out.append(row_of_term[ys])
+        _absorb_sorted(h, k_flat, np.repeat(k_off[y_order], reps), np.repeat(nb[y_order], reps))
+        np.bitwise_xor(h, np.repeat(tail[y_order], reps), out=h)
+        h = _finalise(h, m[xs] + 1 + np.repeat(m[y_order], reps))
+        rows_out.append(np.repeat(y_rows, reps))
         hashes_out.append(h.view(np.int32))
     if not rows_out:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
