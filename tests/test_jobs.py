@@ -208,3 +208,31 @@ def test_calibration_by_site_hour(spark, base, scored_rows):
         assert r.n_rows == len(rows) and r.n_clicks == sum(1 for x in rows if x[3] == 1.0)
         assert r.mean_score == pytest.approx(sum(x[5] for x in rows) / len(rows), rel=1e-12)
         assert r.gap == pytest.approx(r.mean_score - r.click_rate, abs=1e-12)
+
+
+def test_out_of_time_split(spark, base):
+    split = 1772445000000
+    rows = A.feature_vectors(spark, base).collect()
+    out = TJ.out_of_time_auprc(spark, base, split_ms=split).collect()[0]
+    train = [r for r in rows if r.ts_ms < split]
+    test = [r for r in rows if r.ts_ms >= split]
+    assert (out.n_train, out.n_test) == (len(train), len(test))
+    assert out.n_test_pos == sum(1 for r in test if r.label == 1.0)
+    X = np.array([r.features for r in train])
+    y = np.array([r.label for r in train])
+    if np.linalg.matrix_rank(np.hstack([np.ones((len(X), 1)), X])) == 25:
+        b = newton_fit(X, y)
+        score = lambda r: 1 / (1 + math.exp(-(b[0] + float(np.dot(b[1:], r.features)))))
+        assert out.auPRC_train == pytest.approx(brute_auprc([(score(r), r.label) for r in train]), abs=0.01)
+        assert out.auPRC_test == pytest.approx(brute_auprc([(score(r), r.label) for r in test]), abs=0.01)
+    assert 0.0 <= out.auPRC_train <= 1.0 and 0.0 <= out.auPRC_test <= 1.0
+
+
+def test_train_and_publish(spark, base):
+    existing = A.releases(spark, base).collect()
+    row = TJ.train_and_publish_model(spark, base).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert r.model_version == max(x.model_version for x in existing) + 1
+    assert r.trained_at_ms > max(x.trained_at_ms for x in existing)
+    assert (r.num_bits, r.seed, r.threshold, len(r.weights)) == (24, 42, 0.5, 24)
