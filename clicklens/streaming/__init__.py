@@ -1,0 +1 @@
+"""Streaming: queue decoding, exactly-once archiving, the live auPRC series and model-reloading scoring."""
