@@ -4,11 +4,13 @@ Each job takes the Spark session and the folder holding the tables and returns a
 DataFrame; parameters have the defaults the monitoring dashboard uses.  The
 heavy path is shared:
 
-    lines -> parse (JVM) -> slot mask (one Arrow UDF pass) -> counts per
-    (first cutoff, mask, label)  [map-side combined]
+    lines -> parse (JVM) -> slot mask (one Arrow UDF pass) -> score (JVM)
+          -> counts per (first cutoff, score)  [map-side combined]
 
-Everything model-specific (margins, scores, curves) runs on those counts,
-whose size is bounded by minutes x 2**24 masks however large the log grows.
+With a fixed model each minute collapses to that model's distinct scores, so
+the shuffle is tiny whatever the log size.  Where the model is not fixed yet
+(training, comparisons of every release) the counts are kept per slot mask,
+at most 2**24 per minute and label.
 """
 
 from __future__ import annotations
@@ -52,24 +54,27 @@ def releases(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_releases")
 
 
-def mask_cells(obs: DataFrame, interval_ms: int = MINUTE_MS, by: tuple[str, ...] = ()) -> DataFrame:
-    """Counts per (group, first cutoff, mask): the input of every model's series (materialised once)."""
-    return materialize(E.time_cells(X.with_mask(obs), interval_ms, by, ("mask",)))
-
-
 def mask_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per (mask, label) over the whole archive (materialised once)."""
     return materialize(M.mask_label_counts(masked_observations(spark, base)))
 
 
-def scored_cells(cells: DataFrame, release: M.Release) -> DataFrame:
-    return M.score(cells, release, keep_margin=False)
+def score_cells(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS, by: tuple[str, ...] = (), score_decimals: int | None = None) -> DataFrame:
+    """Counts per (group, first cutoff, score) of one model, materialised once.
+
+    Rows are scored before the aggregate (a few array lookups in generated
+    code), so the map-side combine collapses each minute to the model's
+    distinct scores instead of shuffling one cell per distinct slot mask.
+    """
+    scored = M.score(X.with_mask(obs), release, keep_margin=False)
+    if score_decimals is not None:
+        scored = scored.withColumn("score", F.round("score", score_decimals))
+    return materialize(E.time_cells(scored, interval_ms, by, ("score",)))
 
 
 def model_series(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS, anchor: str = "one", **kw) -> DataFrame:
     """Cumulative auPRC of one model over ``obs`` (``timestamp, auPRC``)."""
-    cells = scored_cells(mask_cells(obs, interval_ms), release)
-    return E.cumulative_auprc_cells(cells, interval_ms, anchor, **kw)
+    return E.cumulative_auprc_cells(score_cells(obs, release, interval_ms), interval_ms, anchor, **kw)
 
 
 # --------------------------------------------------------------------------
@@ -275,8 +280,7 @@ def cumulative_auprc_window(
 def cumulative_auprc_approx(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL, score_decimals: int = 4) -> DataFrame:
     """Per-minute series on scores rounded to ``score_decimals`` places (at most 10**d + 1 points per cutoff)."""
     release = M.get_release(releases(spark, base), model_version)
-    cells = scored_cells(mask_cells(observations(spark, base)), release)
-    cells = cells.withColumn("score", F.round("score", score_decimals))
+    cells = score_cells(observations(spark, base), release, MINUTE_MS, score_decimals=score_decimals)
     return E.cumulative_auprc_cells(cells, MINUTE_MS, "one")
 
 
@@ -289,7 +293,7 @@ def cumulative_auprc_by_site(spark: SparkSession, base: str, model_version: int
     """Per-site series; the site is the 14th feature, compared as exact text (null when absent)."""
     release = M.get_release(releases(spark, base), model_version)
     obs = observations(spark, base).withColumn("site", F.get(F.col("fields"), 13))
-    cells = scored_cells(mask_cells(obs, MINUTE_MS, ("site",)), release)
+    cells = score_cells(obs, release, MINUTE_MS, ("site",))
     series = E.cumulative_auprc_cells(cells, MINUTE_MS, "one", by=("site",), fill_grid=False)
     return series.select("site", "timestamp", "auPRC")
 
@@ -298,10 +302,11 @@ def cumulative_auprc_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Every release's series on one shared grid, stamped with its training time."""
     rel_df = releases(spark, base)
     rels = M.list_releases(rel_df)
-    cells = mask_cells(observations(spark, base))
-    scored = M.scores_for_all(cells, rels)
+    # one (model, score) per row and release, combined map-side per (model, minute, score)
+    scored = M.scores_for_all(X.with_mask(observations(spark, base)), rels)
+    cells = materialize(E.time_cells(scored, MINUTE_MS, ("model_version",), ("score",)))
     groups = rel_df.select(F.col("model_version"))
-    series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("model_version",), groups=groups, bounds=E.cell_bounds(cells))
+    series = E.cumulative_auprc_cells(cells, MINUTE_MS, "one", by=("model_version",), groups=groups, bounds=E.cell_bounds(cells))
     stamps = rel_df.select("model_version", F.col("trained_at_ms").alias("classifierLastRetrained"))
     return series.join(F.broadcast(stamps), "model_version").select("model_version", "timestamp", "auPRC", "classifierLastRetrained")
 
