@@ -236,3 +236,13 @@ def test_train_and_publish(spark, base):
     assert r.model_version == max(x.model_version for x in existing) + 1
     assert r.trained_at_ms > max(x.trained_at_ms for x in existing)
     assert (r.num_bits, r.seed, r.threshold, len(r.weights)) == (24, 42, 0.5, 24)
+
+
+def test_by_model_matches_single_model_series(spark, base):
+    both = A.cumulative_auprc_by_model(spark, base).collect()
+    stamps = {r.model_version: r.trained_at_ms for r in A.releases(spark, base).collect()}
+    for version in (1, 6):
+        single = {r.timestamp: r.auPRC for r in A.cumulative_auprc(spark, base, model_version=version).collect()}
+        rows = {r.timestamp: r for r in both if r.model_version == version}
+        assert rows.keys() == single.keys()
+        assert all(abs(rows[t].auPRC - single[t]) < 1e-12 and rows[t].classifierLastRetrained == stamps[version] for t in single)
