@@ -13,6 +13,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything that is neither an ASCII letter or digit nor part of a longer UTF-8 sequence.
+NO_LETTER = np.array([not (b > 127 or chr(b).isalnum()) for b in range(256)])
 #: An odd multiplier and its inverse modulo 2**64: range hashes are taken from one running sum.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -80,9 +82,12 @@ class RangeHashes:
         return mix((self.sums[width:] - self.sums[:n]) * self.inverse[:n]) if n > 0 else np.empty(0, np.uint64)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each row the index of its first word (one more at the end)."""
-    space = SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each row the index of its first word (one more at the end).
+
+    ``gap`` tells which bytes stand between words.
+    """
+    space = gap[data]
     after = np.ones(len(data) + 1, bool)
     after[1:] = space
     after[offsets] = True
