@@ -23,7 +23,7 @@ from clicklens.llm.textbytes import RangeHashes, flat, mix, shingles, slices, wo
 from clicklens.sources.tables import read_table
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
-TREES, DEPTH, RECALL = 20, 8, 0.99
+TREES, DEPTH, RECALL = 32, 8, 0.999
 #: Most texts, and most shingles in them, of one block in the exact comparison.
 BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 4_000_000
 

@@ -112,3 +112,23 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
         inside = at < end
         out = out * np.uint64(BASE) + np.where(inside, hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
     return mix(out), index
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every window of ``width`` hashes, the index of its smallest one, the first of equals.
+
+    The choice depends on the window's content alone, so equal content is always marked at the same place.
+    """
+    step, low = 1 << 23, np.uint64((1 << 24) - 1)
+    found = [np.empty(0, np.int64)]
+    for start in range(0, len(hashes) - width + 1, step):
+        part = hashes[start : start + step + width - 1]
+        part = (part & ~low) | np.arange(len(part), dtype=np.uint64)
+        span = 1
+        while 2 * span <= width:
+            part = np.minimum(part[:-span], part[span:])
+            span *= 2
+        if span < width:
+            part = np.minimum(part[: -(width - span)], part[width - span :])
+        found.append((part & low).astype(np.int64) + start)
+    return np.concatenate(found)
