@@ -227,7 +227,8 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but the first; ``n_chars`` follows the text."""
     spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
-    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
+    names = docs.columns
+    joined = docs.join(spans, "doc_id", "left").select(*names, "_spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +236,7 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
                 without_words(t.as_py(), [(s["start_word"], s["end_word"]) for s in spans.as_py()]) if spans.is_valid else t.as_py()
                 for t, spans in zip(batch["text"], batch["_spans"])
             ]
-            columns = {n: batch[n] for n in docs.columns} | {"text": pa.array(cut, pa.string())}
+            columns = {n: batch[n] for n in names} | {"text": pa.array(cut, pa.string())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return joined.mapInArrow(run, docs.schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
