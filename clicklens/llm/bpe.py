@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklens.llm.frames import with_values
@@ -174,3 +175,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return digests(docs, load_vocabulary(spark)).drop("text")
+
+
+def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` with the token ids of their texts and the number of tokens."""
+    out = encode(docs, load_vocabulary(spark))
+    return out.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
