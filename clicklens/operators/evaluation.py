@@ -99,38 +99,49 @@ def score_points(scored: DataFrame, by: Sequence[str] = (), score_col: str = "sc
     )
 
 
-# Score bands: fixed, order-preserving slices of the score axis, so the running
-# sums of one curve are computed by many tasks.  Band 0 holds the highest scores.
-N_BANDS = 64
-BAND_LOGIT_TOP = 8.0  # logits above this share band 0
-BANDS_PER_LOGIT = 4.0
+# Large curves are cut into bands of consecutive scores, so that many tasks compute the running sums of one
+# curve. Each band holds about this many distinct scores.
+SCORES_PER_BAND = 250_000
 
 
-def score_band(score: Column, is_probability: bool = True) -> Column:
-    """Band of a score: a non-increasing step function of it, so equal scores share a band.
+def band_edges(points: DataFrame, score_col: str, per_band: int = SCORES_PER_BAND) -> list[float]:
+    """Scores that cut the curve into bands of about ``per_band`` distinct scores, by the scores' own distribution."""
+    distinct = points.agg(F.approx_count_distinct(score_col, 0.05)).first()[0] or 0
+    bands = -(-distinct // per_band)
+    if bands < 2:
+        return []
+    shares = [k / bands for k in range(1, bands)]
+    return sorted(set(points.select(score_col).distinct().approxQuantile(score_col, shares, 0.1 / bands)))
 
-    Probabilities are banded on their logit (click rates crowd near 0, where the
-    logit spreads them out); other scores (margins) are banded directly.
-    """
-    logit = F.log(score / (F.lit(1.0) - score)) if is_probability else score
-    band = F.least(F.greatest(F.floor((F.lit(BAND_LOGIT_TOP) - logit) * F.lit(BANDS_PER_LOGIT)), F.lit(0)), F.lit(N_BANDS - 1)).cast("int")
-    if is_probability:
-        band = F.when(score >= 1.0, F.lit(0)).when(score <= 0.0, F.lit(N_BANDS - 1)).otherwise(band)
-    return band
 
+def score_band(score: Column, edges: Sequence[float]) -> Column:
+    """Band of a score, 0 for the highest; equal scores share a band."""
+    above = F.array_size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e > score)) if edges else F.lit(0)
+    return above.cast("int")
 
-def banded_running_counts(
-    points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str, is_probability: bool = True
-) -> DataFrame:
+
+def _with_offsets(points: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each band's offsets to its points; null keys are groups like any other."""
+    renamed = offsets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return points.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+
+
+def running_sums(points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str, edges: Sequence[float] = ()) -> DataFrame:
     """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (all positives) within each ``keys`` group.
 
     Points must have distinct scores within a group.  Running sums run inside
     (group, band) windows; each band's offset is the total of the higher bands
-    of its group, from a small per-(group, band) table joined back on the same
-    keys the windows use, so the join and the windows share one shuffle.
+    of its group, from a small table with a row per group and band.  Without
+    ``edges`` there is one band, and nothing to add to it.
     """
     keys = list(keys)
-    banded = points.withColumn("_band", score_band(F.col(score_col), is_probability))
+    ordered = F.col(score_col).desc()
+    if not edges:
+        w = Window.partitionBy(*keys).orderBy(ordered).rowsBetween(Window.unboundedPreceding, 0)
+        sums = [F.sum(pos_col).over(w), F.sum(neg_col).over(w), F.sum(pos_col).over(Window.partitionBy(*keys))]
+        return points.select(*points.columns, *[x.cast("bigint").alias(n) for x, n in zip(sums, ("tp", "fp", "P"))])
+    banded = points.withColumn("_band", score_band(F.col(score_col), edges))
     totals = banded.groupBy(*keys, "_band").agg(F.sum(pos_col).alias("_bpos"), F.sum(neg_col).alias("_bneg"))
     higher = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -140,9 +151,8 @@ def banded_running_counts(
         F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_oneg"),
         F.sum("_bpos").over(Window.partitionBy(*keys)).alias("P"),
     )
-    w = Window.partitionBy(*keys, "_band").orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = banded.join(offsets, [*keys, "_band"])
-    return joined.select(
+    w = Window.partitionBy(*keys, "_band").orderBy(ordered).rowsBetween(Window.unboundedPreceding, 0)
+    return _with_offsets(banded, offsets, [*keys, "_band"]).select(
         *points.columns,
         (F.col("_opos") + F.sum(pos_col).over(w)).cast("bigint").alias("tp"),
         (F.col("_oneg") + F.sum(neg_col).over(w)).cast("bigint").alias("fp"),
@@ -150,50 +160,13 @@ def banded_running_counts(
     )
 
 
-# A curve with more distinct scores than this is split into bands; below it one
-# window task per curve sorts comfortably in memory.
-BAND_ABOVE_DISTINCT_SCORES = 2_000_000
-
-
-def needs_bands(points: DataFrame, score_col: str, banded: bool | None) -> bool:
-    """Whether to band: as asked, or when the distinct scores (estimated in one small pass) are many."""
-    if banded is not None:
-        return banded
-    distinct = points.agg(F.approx_count_distinct(score_col, 0.05).alias("d")).collect()[0]["d"] or 0
-    return distinct > BAND_ABOVE_DISTINCT_SCORES
-
-
-def plain_running_counts(points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str) -> DataFrame:
-    """``tp``/``fp``/``P`` with one window per ``keys`` group (for curves of modest size)."""
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(score_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return points.select(
-        *points.columns,
-        F.sum(pos_col).over(w).cast("bigint").alias("tp"),
-        F.sum(neg_col).over(w).cast("bigint").alias("fp"),
-        F.sum(pos_col).over(Window.partitionBy(*keys)).cast("bigint").alias("P"),
-    )
-
-
-def running_sums(points: DataFrame, keys: Sequence[str], score_col: str, pos_col: str, neg_col: str, banded: bool | None, is_probability: bool = True) -> DataFrame:
-    if needs_bands(points, score_col, banded):
-        return banded_running_counts(points, keys, score_col, pos_col, neg_col, is_probability)
-    return plain_running_counts(points, keys, score_col, pos_col, neg_col)
-
-
-def running_counts(
-    points: DataFrame, by: Sequence[str] = (), score_col: str = "score", is_probability: bool = True, banded: bool | None = None
-) -> DataFrame:
-    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group.
-
-    Exact either way; ``banded`` forces or forbids score bands, ``None`` decides
-    from the number of distinct scores.
-    """
-    return running_sums(points, by, score_col, "pos", "neg", banded, is_probability)
+def running_counts(points: DataFrame, by: Sequence[str] = (), score_col: str = "score", per_band: int = SCORES_PER_BAND) -> DataFrame:
+    """Add ``tp``/``fp`` (counts at scores >= this one) and ``P`` (positives) per ``by`` group."""
+    return running_sums(points, by, score_col, "pos", "neg", band_edges(points, score_col, per_band))
 
 
 def pr_curve(
-    scored: DataFrame, by: Sequence[str] = (), score_col: str = "score", label_col: str = "label", point_col: str | None = None, banded: bool | None = None
+    scored: DataFrame, by: Sequence[str] = (), score_col: str = "score", label_col: str = "label", point_col: str | None = None, per_band: int = SCORES_PER_BAND
 ) -> DataFrame:
     """Running confusion counts per distinct point, highest first.
 
@@ -205,7 +178,7 @@ def pr_curve(
     point_col = point_col or score_col
     extra = [score_col] if point_col != score_col else []
     points = score_points(scored, by, point_col, label_col, extra_keys=extra)
-    rc = running_counts(points, by, point_col, is_probability=point_col == score_col, banded=banded)
+    rc = running_counts(points, by, point_col, per_band)
     return rc.select(
         *by,
         point_col,
@@ -218,31 +191,31 @@ def pr_curve(
 
 
 def auprc(
-    scored: DataFrame, by: Sequence[str] = (), anchor: str = "one", score_col: str = "score", label_col: str = "label", banded: bool | None = None
+    scored: DataFrame, by: Sequence[str] = (), anchor: str = "one", score_col: str = "score", label_col: str = "label", per_band: int = SCORES_PER_BAND
 ) -> DataFrame:
     """Exact area under the precision-recall curve, one row per ``by`` group: ``by..., auPRC``."""
     _check_anchor(anchor)
-    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col, banded=banded)
+    rc = running_counts(score_points(scored, by, score_col, label_col), by, score_col, per_band)
     term = _area_terms(F.col("pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg"), anchor)
     # Without groups this is a global aggregate: exactly one row, 0.0 on empty input.
     return rc.groupBy(*by).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
 
 
-def _point_ranks(rc: DataFrame, keys: Sequence[str], score_col: str, banded: bool, is_probability: bool = True) -> DataFrame:
+def _point_ranks(rc: DataFrame, keys: Sequence[str], score_col: str, edges: Sequence[float]) -> DataFrame:
     """Add ``_rank`` (1 = highest score) and ``_d`` (points in the curve) to distinct curve points.
 
-    Banded: the rank is the rank inside the score band plus the number of
+    With bands the rank is the rank inside the score band plus the number of
     points in the higher bands of the same curve (a small per-band table), so
     no task ranks a whole curve.
     """
     keys = list(keys)
-    if not banded:
+    if not edges:
         return rc.select(
             *rc.columns,
             F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(score_col).desc())).alias("_rank"),
             F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_d"),
         )
-    banded_rc = rc.withColumn("_band", score_band(F.col(score_col), is_probability))
+    banded_rc = rc.withColumn("_band", score_band(F.col(score_col), edges))
     sizes = banded_rc.groupBy(*keys, "_band").agg(F.count(F.lit(1)).alias("_bn"))
     offsets = sizes.select(
         *keys,
@@ -251,12 +224,12 @@ def _point_ranks(rc: DataFrame, keys: Sequence[str], score_col: str, banded: boo
         F.sum("_bn").over(Window.partitionBy(*keys)).alias("_d"),
     )
     local = F.row_number().over(Window.partitionBy(*keys, "_band").orderBy(F.col(score_col).desc()))
-    return banded_rc.join(offsets, [*keys, "_band"]).select(*rc.columns, (F.col("_before") + local).alias("_rank"), "_d")
+    return _with_offsets(banded_rc, offsets, [*keys, "_band"]).select(*rc.columns, (F.col("_before") + local).alias("_rank"), "_d")
 
 
-def _binned_area(rc: DataFrame, keys: Sequence[str], score_col: str, num_bins: int, anchor: str, banded: bool = False) -> DataFrame:
+def _binned_area(rc: DataFrame, keys: Sequence[str], score_col: str, num_bins: int, anchor: str, edges: Sequence[float] = ()) -> DataFrame:
     """Area over runs of ``g = D div num_bins`` consecutive distinct scores per ``keys`` group."""
-    ranked = _point_ranks(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, banded).withColumn(
+    ranked = _point_ranks(rc.select(*keys, score_col, "tp", "fp", "P"), keys, score_col, edges).withColumn(
         "_g", F.floor(F.col("_d") / F.lit(num_bins))
     )
     # keep the last score of every run (every score when g < 2): at most num_bins + 1 points per curve
@@ -276,7 +249,7 @@ def auprc_binned(
     anchor: str = "one",
     score_col: str = "score",
     label_col: str = "label",
-    banded: bool | None = None,
+    per_band: int = SCORES_PER_BAND,
 ) -> DataFrame:
     """Area under the curve down-sampled to runs of consecutive distinct scores.
 
@@ -287,9 +260,9 @@ def auprc_binned(
     """
     _check_anchor(anchor)
     points = score_points(scored, by, score_col, label_col)
-    use_bands = needs_bands(points, score_col, banded)
-    rc = running_counts(points, by, score_col, banded=use_bands)
-    return _binned_area(rc, by, score_col, num_bins, anchor, use_bands)
+    edges = band_edges(points, score_col, per_band)
+    rc = running_sums(points, by, score_col, "pos", "neg", edges)
+    return _binned_area(rc, by, score_col, num_bins, anchor, edges)
 
 
 # --------------------------------------------------------------------------
@@ -379,8 +352,7 @@ def cumulative_auprc_cells(
     num_bins: int | None = None,
     bounds: DataFrame | None = None,
     per_group_grid: bool = False,
-    is_probability: bool = True,
-    banded: bool | None = None,
+    per_band: int = SCORES_PER_BAND,
 ) -> DataFrame:
     """Cumulative auPRC at every cutoff from scored cells (see ``time_cells``).
 
@@ -391,8 +363,7 @@ def cumulative_auprc_cells(
     them; every value still covers all earlier history.  ``num_bins`` switches
     each cutoff's curve to the down-sampled one of ``auprc_binned``.
     ``per_group_grid`` gives every group its own grid from its own time bounds.
-    ``banded`` forces or forbids score bands for each cutoff's curve; by default
-    they are used when the cells hold many distinct scores.
+    ``per_band`` is the number of distinct scores that one task sorts of a cutoff's curve.
     """
     _check_anchor(anchor)
     by = list(by)
@@ -405,16 +376,16 @@ def cumulative_auprc_cells(
         hi = ceil_to_interval(bounds.select(F.col("max_ms")).scalar(), interval_ms)
     states = _expanded_states(cells, interval_ms, by, score_col, hi, since, until)
     keys = [*by, "timestamp"]
-    use_bands = needs_bands(cells, score_col, banded)
+    edges = band_edges(cells, score_col, per_band)
     if num_bins is None:
-        curve = running_sums(states, keys, score_col, "cum_pos", "cum_neg", use_bands, is_probability)
+        curve = running_sums(states, keys, score_col, "cum_pos", "cum_neg", edges)
         term = _area_terms(
             F.col("cum_pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("cum_pos"), F.col("fp") - F.col("cum_neg"), anchor
         )
         area = curve.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
     else:
-        rc = running_sums(states, keys, score_col, "cum_pos", "cum_neg", use_bands, is_probability)
-        area = _binned_area(rc, keys, score_col, num_bins, anchor, use_bands)
+        rc = running_sums(states, keys, score_col, "cum_pos", "cum_neg", edges)
+        area = _binned_area(rc, keys, score_col, num_bins, anchor, edges)
     if not fill_grid:
         return area.select(*keys, "auPRC")
     if per_group_grid:
@@ -453,7 +424,7 @@ def cumulative_auprc(
     until: int | None = None,
     score_decimals: int | None = None,
     num_bins: int | None = None,
-    banded: bool | None = None,
+    per_band: int = SCORES_PER_BAND,
 ) -> DataFrame:
     """For each cutoff, the auPRC of all rows strictly before it: ``by..., timestamp, auPRC``.
 
@@ -464,7 +435,7 @@ def cumulative_auprc(
     if score_decimals is not None:
         rows = rows.withColumn(score_col, F.round(F.col(score_col), score_decimals))
     cells = time_cells(rows, interval_ms, by, (score_col,), ts_col, label_col)
-    return cumulative_auprc_cells(cells, interval_ms, anchor, by, score_col, fill_grid, groups, since, until, num_bins, banded=banded)
+    return cumulative_auprc_cells(cells, interval_ms, anchor, by, score_col, fill_grid, groups, since, until, num_bins, per_band=per_band)
 
 
 def stamp_metrics(series: DataFrame, trained_at_ms: int) -> DataFrame:

@@ -180,7 +180,7 @@ def pr_curve(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL)
     release = M.get_release(releases(spark, base), model_version)
     counts = M.score(mask_counts(spark, base), release)
     points = _curve_points(counts, (), "margin", ("score",))
-    rc = E.running_counts(points, (), "margin", is_probability=False)
+    rc = E.running_counts(points, (), "margin")
     return rc.select(
         "margin",
         "score",
@@ -193,10 +193,10 @@ def pr_curve(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL)
 
 def _area_from_counts(scored_counts: DataFrame, by: tuple[str, ...], anchor: str, num_bins: int | None = None) -> DataFrame:
     points = _curve_points(scored_counts, by, "score")
-    use_bands = E.needs_bands(points, "score", None)
-    rc = E.running_counts(points, by, "score", banded=use_bands)
+    edges = E.band_edges(points, "score")
+    rc = E.running_sums(points, by, "score", "pos", "neg", edges)
     if num_bins is not None:
-        return E._binned_area(rc, list(by), "score", num_bins, anchor, use_bands)
+        return E._binned_area(rc, list(by), "score", num_bins, anchor, edges)
     prev_tp = F.col("tp") - F.col("pos")
     prev_fp = F.col("fp") - F.col("neg")
     term = E._area_terms(F.col("pos"), F.col("tp"), F.col("fp"), prev_tp, prev_fp, anchor)

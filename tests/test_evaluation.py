@@ -48,12 +48,12 @@ def brute_auprc(rows, anchor="one", num_bins=None):
     return area
 
 
-@pytest.mark.parametrize("banded", [True, False])
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
 @pytest.mark.parametrize("rows,one,first", AREA_CASES)
-def test_documented_areas(spark, rows, one, first, banded):
+def test_documented_areas(spark, rows, one, first, per_band):
     df = scored(spark, rows)
-    assert E.auprc(df, anchor="one", banded=banded).collect()[0].auPRC == pytest.approx(one, abs=1e-6)
-    assert E.auprc(df, anchor="first", banded=banded).collect()[0].auPRC == pytest.approx(first, abs=1e-6)
+    assert E.auprc(df, anchor="one", per_band=per_band).collect()[0].auPRC == pytest.approx(one, abs=1e-6)
+    assert E.auprc(df, anchor="first", per_band=per_band).collect()[0].auPRC == pytest.approx(first, abs=1e-6)
 
 
 def test_binned_area(spark):
@@ -106,13 +106,13 @@ def random_rows(seed, n=120):
     ]
 
 
-@pytest.mark.parametrize("banded", [True, False])
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("anchor", ["one", "first"])
-def test_series_matches_brute_force(spark, seed, anchor, banded):
+def test_series_matches_brute_force(spark, seed, anchor, per_band):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double").repartition(5)
-    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, banded=banded).collect()}
+    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, per_band=per_band).collect()}
     lo = min(t for t, _, _ in rows)
     hi = max(t for t, _, _ in rows)
     ceil = lambda t: t + (-t) % 60000
@@ -122,12 +122,12 @@ def test_series_matches_brute_force(spark, seed, anchor, banded):
         assert got[c] == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
 
 
-@pytest.mark.parametrize("banded", [True, False])
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
 @pytest.mark.parametrize("seed", [4, 5])
-def test_binned_series_matches_brute_force(spark, seed, banded):
+def test_binned_series_matches_brute_force(spark, seed, per_band):
     rows = random_rows(seed, 200)
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double")
-    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, num_bins=7, banded=banded).collect()}
+    got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, num_bins=7, per_band=per_band).collect()}
     for c, value in got.items():
         assert value == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], "one", 7), abs=1e-9)
 
@@ -143,11 +143,11 @@ def test_window_keeps_whole_history(spark):
     assert E.cumulative_auprc(df, since=5, until=5).count() == 0
 
 
-@pytest.mark.parametrize("banded", [True, False])
-def test_grouped_series(spark, banded):
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
+def test_grouped_series(spark, per_band):
     rows = [("a",) + r for r in random_rows(8, 60)] + [("b",) + r for r in random_rows(9, 60)]
     df = spark.createDataFrame(rows, "site string, ts_ms bigint, score double, label double")
-    got = E.cumulative_auprc(df, by=("site",), fill_grid=False, banded=banded).collect()
+    got = E.cumulative_auprc(df, by=("site",), fill_grid=False, per_band=per_band).collect()
     for r in got:
         expected = brute_auprc([(s, lab) for g, t, s, lab in rows if g == r.site and t < r.timestamp])
         assert r.auPRC == pytest.approx(expected, abs=1e-9)
@@ -163,25 +163,37 @@ def test_row_order_does_not_matter(spark):
     assert x.keys() == y.keys() and all(abs(x[k] - y[k]) < 1e-12 for k in x)
 
 
-@pytest.mark.parametrize("banded", [True, False])
-def test_band_edges_and_extreme_scores(spark, banded):
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
+def test_band_edges_and_extreme_scores(spark, per_band):
     rng = random.Random(21)
     extremes = [0.0, 1.0, 1e-12, 1 - 1e-12, 0.5, 0.5]
     rows = [(rng.randint(0, 300000), rng.choice(extremes + [rng.random()]), float(rng.random() < 0.4)) for _ in range(300)]
     df = spark.createDataFrame(rows, "ts_ms bigint, score double, label double")
     for anchor in ("one", "first"):
-        got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, banded=banded).collect()}
+        got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, per_band=per_band).collect()}
         for c, v in got.items():
             assert v == pytest.approx(brute_auprc([(s, lab) for t, s, lab in rows if t < c], anchor), abs=1e-9)
-        whole = E.auprc(df.select("score", "label"), anchor=anchor, banded=banded).collect()[0].auPRC
+        whole = E.auprc(df.select("score", "label"), anchor=anchor, per_band=per_band).collect()[0].auPRC
         assert whole == pytest.approx(brute_auprc([(s, lab) for _, s, lab in rows], anchor), abs=1e-9)
 
 
-@pytest.mark.parametrize("banded", [True, False])
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
 @pytest.mark.parametrize("num_bins", [2, 3, 7, 50])
-def test_binned_whole_curve_both_modes(spark, banded, num_bins):
+def test_binned_whole_curve_both_modes(spark, per_band, num_bins):
     rng = random.Random(num_bins)
     rows = [(rng.choice([round(rng.random(), 3), 1e-9, 0.999999, 0.5]), float(rng.random() < 0.3)) for _ in range(400)]
     df = scored(spark, rows)
-    got = E.auprc_binned(df, num_bins, banded=banded).collect()[0].auPRC
+    got = E.auprc_binned(df, num_bins, per_band=per_band).collect()[0].auPRC
     assert got == pytest.approx(brute_auprc(rows, "one", num_bins), abs=1e-9)
+
+
+@pytest.mark.parametrize("per_band", [2, E.SCORES_PER_BAND])
+def test_null_group_is_kept(spark, per_band):
+    rows = [(site, float(i % 3 == 0), i / 20, 60_000 * i) for site in ("a", None) for i in range(12)]
+    df = spark.createDataFrame(rows, "site string, label double, score double, ts_ms long")
+    for out in (E.auprc(df, by=["site"], per_band=per_band), E.auprc_binned(df, 3, by=["site"], per_band=per_band)):
+        areas = {r.site: r.auPRC for r in out.collect()}
+        assert set(areas) == {"a", None} and areas["a"] == pytest.approx(areas[None])
+    series = E.cumulative_auprc_cells(E.time_cells(df, by=["site"]), 60_000, by=["site"], fill_grid=False, per_band=per_band)
+    by_site = {s: sorted((r.timestamp, round(r.auPRC, 9)) for r in series.collect() if r.site == s) for s in ("a", None)}
+    assert by_site["a"] == by_site[None] != []
