@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import lines as L
+from clicklens.session import scratch_path
 
 
 class InvalidLinesError(ValueError):
@@ -83,7 +84,7 @@ def assign_event_time(
     step_ms = seconds_to_ms(step_s)
     keys = [F.col(c) for c in order_by]
     n_parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = (
+    ranged = _written(
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
@@ -92,6 +93,13 @@ def assign_event_time(
     return _number_within_partitions(ranged, start_ms, step_ms, out_col)
 
 
+def _written(ranged: DataFrame) -> DataFrame:
+    """Write the ranges once: sorting them again would sample other boundaries, and so other partition sizes."""
+    path = scratch_path(ranged.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return ranged.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def _number_within_partitions(ranged: DataFrame, start_ms: int, step_ms: int, out_col: str) -> DataFrame:
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     offsets = sizes.select(

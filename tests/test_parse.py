@@ -99,3 +99,13 @@ def test_backfill_lines_keeps_every_line(spark):
     df = lines_df(spark, ["1\ta", "", "junk"])
     out = P.backfill_lines(df, 5, 0.001).orderBy("file_name", "line_no").collect()
     assert [r.value for r in out] == ["5000\t1\ta", "5001\tjunk", "5002\t"]
+
+
+def test_every_line_gets_its_own_time(spark, data_dir):
+    """Enough rows for range boundaries to be sampled, with the text kept beside them."""
+    from clicklens.operators import parse as P
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.1/raw_ad_lines.parquet")
+    timed = P.assign_event_time(raw.repartition(7), 10.0, 0.002).select("file_name", "line_no", "ts_ms").collect()
+    ordered = [r.ts_ms for r in sorted(timed)]
+    assert ordered == [10_000 + 2 * n for n in range(raw.count())]
