@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.lines import int64_or_null
 from clicklens.session import spread
+from clicklens.sources.tables import read_if_written
 
 DAY_MS = 86_400_000
 METRIC_COLUMNS = ("timestamp", "auPRC", "classifierLastRetrained")
@@ -67,7 +68,7 @@ def latest_writes(updates: DataFrame, order_col: str = "written_at", by: tuple[s
 
 def replace_metrics(metrics: DataFrame, path: str) -> None:
     """Full refresh: the table afterwards holds exactly ``metrics`` (one row per timestamp)."""
-    with_day(public(metrics)).write.mode("overwrite").partitionBy("day").parquet(path)
+    with_day(public(metrics)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
 
 
 class DuplicateKeyError(ValueError):
@@ -92,10 +93,7 @@ def upsert_metrics(
     elif check_unique and updates.groupBy("timestamp").count().where(F.col("count") > 1).limit(1).count():
         raise DuplicateKeyError("an update without an ordering column has two writes for one timestamp")
     updates = with_day(public(updates))
-    try:
-        current = spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        current = None
+    current = read_if_written(spark, path)
     if current is None:
         updates.write.mode("overwrite").partitionBy("day").parquet(path)
         return

@@ -24,6 +24,7 @@ from clicklens.operators import metrics_table as T
 from clicklens.operators import model as M
 from clicklens.operators import parse as P
 from clicklens.session import scratch_path, ship_code
+from clicklens.sources.tables import read_if_written
 
 MINUTE_MS = 60_000
 
@@ -120,7 +121,7 @@ def run_batch(
         version = 1
         trained_at = fit.trained_at_ms
         if registry_path is not None:
-            existing = _read_registry(spark, registry_path)
+            existing = read_if_written(spark, registry_path)
             if existing is not None:
                 top = existing.agg(F.max("model_version").alias("v"), F.max("trained_at_ms").alias("t")).collect()[0]
                 version = int(top["v"] or 0) + 1
@@ -133,13 +134,6 @@ def run_batch(
     return BatchResult(T.read_metrics(spark, metrics_path), release, fit)
 
 
-def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(M.RELEASE_SCHEMA).parquet(path)
-    except Exception:  # no registry yet
-        return None
-
-
 def train_on(spark: SparkSession, obs: DataFrame) -> M.Fit:
     """Fit the click model on observations (``fields``, ``label``) via mask/label counts."""
     ship_code(spark)

@@ -11,7 +11,7 @@ from clicklens.operators import features as X
 from clicklens.operators import model as M
 from clicklens.plans import archive_jobs as A
 from clicklens.session import materialize, scratch_path, ship_code, spread, table_path
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_if_written, read_table
 from clicklens.streaming import live as LV
 from clicklens.streaming import queue as Q
 
@@ -31,10 +31,8 @@ def _ingest(spark: SparkSession, base: str) -> tuple[str, str]:
 
 
 def _read(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:  # nothing was stored
-        return spark.createDataFrame([], schema)
+    stored = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*columns)
 
 
 def parse_queue_records(spark: SparkSession, base: str) -> DataFrame:

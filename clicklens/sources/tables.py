@@ -13,6 +13,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path is absent or holds no data; a table that can't be read raises."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where) or all(f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(where)):
+        return None
+    return spark.read.parquet(path)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan line-delimited text files into ``file_name, line_no, value``.
 

@@ -24,7 +24,8 @@ from clicklens.operators import features as X
 from clicklens.operators import metrics_table as T
 from clicklens.operators import model as M
 from clicklens.session import materialize
-from clicklens.streaming.queue import QueueIngest, _read_or_none
+from clicklens.sources.tables import read_if_written
+from clicklens.streaming.queue import QueueIngest
 
 MINUTE_MS = 60_000
 
@@ -55,7 +56,7 @@ class LiveAuprc:
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """All counts up to ``batch_id``: the newest snapshot at or before it plus the batches after it."""
-        snaps = _read_or_none(spark, self.snapshot_path)
+        snaps = read_if_written(spark, self.snapshot_path)
         upto = -1
         parts = []
         if snaps is not None:
@@ -63,7 +64,7 @@ class LiveAuprc:
             if top is not None:
                 upto = int(top)
                 parts.append(snaps.where(F.col("upto") == F.lit(upto)).drop("upto"))
-        stored = _read_or_none(spark, self.state_path)
+        stored = read_if_written(spark, self.state_path)
         if stored is not None:
             parts.append(stored.where((F.col("batch") > F.lit(upto)) & (F.col("batch") <= F.lit(batch_id))).drop("batch"))
         if not parts:
@@ -86,9 +87,10 @@ class LiveAuprc:
         new_rows = self.ingest.ingest(batch_df, batch_id)
         cells = E.time_cells(X.with_mask(new_rows), self.interval_ms, (), ("mask",)).withColumn("batch", F.lit(batch_id).cast("bigint"))
         cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.state_path)
-        first_new = cells.agg(F.min("fc")).collect()[0][0]
+        # The grid starts at the earliest time's own minute, where a record exactly on it does not count yet.
+        first_new = cells.agg(F.min(E.ceil_to_interval(F.col("min_ts"), self.interval_ms))).collect()[0][0]
         release = M.newest_release(self.load_registry(spark))
-        live = _read_or_none(spark, self.live_path)
+        live = read_if_written(spark, self.live_path)
         since = None
         if live is not None:
             stamp = live.agg(F.max("classifierLastRetrained").alias("m"), F.max("timestamp").alias("t")).collect()[0]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions import lines as L
+from clicklens.sources.tables import read_if_written
 
 QUEUE_SCHEMA = T.StructType(
     [
@@ -105,15 +106,8 @@ def distinct_records(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(list(RECORD_KEY))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
 def _unseen(spark: SparkSession, batch: DataFrame, stored_path: str, batch_id: int, prune_on_day: bool) -> DataFrame:
-    stored = _read_or_none(spark, stored_path)
+    stored = read_if_written(spark, stored_path)
     if stored is None:
         return batch
     earlier = stored.where(F.col("batch") < F.lit(batch_id))
@@ -149,7 +143,7 @@ class QueueIngest:
             _write_batch(_unseen(spark, bad, self.quarantine_path, batch_id, False), self.quarantine_path, ["batch"])
         finally:
             decoded.unpersist()
-        stored = _read_or_none(spark, self.archive_path)
+        stored = read_if_written(spark, self.archive_path)
         if stored is None:
             return valid.limit(0)
         return stored.where(F.col("batch") == F.lit(batch_id))
@@ -171,7 +165,3 @@ def archive_stream(stream: DataFrame, archive_path: str, quarantine_path: str, c
         return stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).start()
     run_to_end(stream, handler, checkpoint)
     return None
-
-
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    return spark.read.parquet(archive_path)

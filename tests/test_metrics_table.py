@@ -1,6 +1,9 @@
 """The metrics table: refresh, upsert, lookups, range scans, JSON export, range requests, layers."""
 
 import json
+import os
+import pathlib
+import shutil
 
 import pytest
 
@@ -134,3 +137,16 @@ def test_duplicate_keys_without_order_are_rejected(spark, table, tmp_dir):
     with pytest.raises(T.DuplicateKeyError):
         T.upsert_metrics(spark, dup, table, f"{tmp_dir}/stage")
     assert {r.timestamp: r.auPRC for r in T.read_metrics(spark, table).collect()}[1451793420] == 0.3
+
+
+def test_unreadable_table_keeps_its_rows(spark, tmp_dir):
+    from clicklens.operators import metrics_table as T
+
+    rows = spark.createDataFrame([(60_000, 0.5, 1), (120_000, 0.6, 1)], "timestamp long, auPRC double, classifierLastRetrained long")
+    path = f"{tmp_dir}/metrics"
+    T.upsert_metrics(spark, rows, path, f"{tmp_dir}/stage")
+    os.makedirs(f"{path}/stray=1/day=0")
+    shutil.copy(next(pathlib.Path(path).glob("day=0/*.parquet")), f"{path}/stray=1/day=0/x.parquet")
+    with pytest.raises(Exception):
+        T.upsert_metrics(spark, rows.limit(1), path, f"{tmp_dir}/stage")
+    assert spark.read.parquet(f"{path}/day=0").count() == 2
