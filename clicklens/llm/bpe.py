@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
@@ -25,6 +26,7 @@ from clicklens.llm.frames import with_values
 from clicklens.sources.tables import read_table
 
 NO_RANK = 1 << 60
+LONG_WORD = 2000
 
 
 def byte_letters() -> list[str]:
@@ -69,27 +71,37 @@ class WordBPE:
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = byte_letters()
         self.newer = re.compile(unassigned())
-        self.library = Tokenizer.from_str(content)
+        self.content = content
         self.cache_size = cache_size
         self.cache: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library's reading of the file, for the rare words and characters that need it."""
+        return Tokenizer.from_str(self.content)
+
     def merge(self, symbols: str) -> list[str]:
-        """The parts of one word after all merges, by a contiguous array of boundaries and ranks."""
-        marked = [*symbols[:-1], symbols[-1] + self.end]
-        bounds = list(range(len(marked) + 1))
-        part = lambda i: "".join(marked[bounds[i] : bounds[i + 1]])
-        rank = lambda i: self.ranks.get((part(i), part(i + 1)), NO_RANK) if i + 2 < len(bounds) else NO_RANK
-        ranks = [rank(i) for i in range(len(marked))]
-        while len(ranks) > 1:
+        """The parts of one word after all merges, by contiguous arrays of parts and of ranks between them.
+
+        Scanning takes time with the square of the length, so words of thousands of letters go to the library.
+        """
+        if len(symbols) > LONG_WORD:
+            return [token.value for token in self.library.model.tokenize(symbols)]
+        parts = [*symbols[:-1], symbols[-1] + self.end]
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
+        while ranks:
             least = min(ranks)
             if least == NO_RANK:
                 break
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i + 1]
-            ranks[i] = rank(i)
+            parts[i] += parts[i + 1]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank(i - 1)
-        return [part(i) for i in range(len(ranks))]
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_RANK)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), NO_RANK)
+        return parts
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one word, given as the letters of its bytes, as little-endian 32-bit integers."""

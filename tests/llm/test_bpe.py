@@ -29,7 +29,7 @@ def own():
 
 ODD_TEXTS = [
     "", " \n\t ", "Hello world's I'LL don't 'sword", "ΟΔΥΣΣΕΥΣ ΣΑΣ Σ", "İstanbul ǅ ß ﬁ", "é Å", "àͅ",
-    "x<|endoftext|>Y <|startoftext|>", "<|endoftext|", "12345 ½ ٣", "\x00\x1c\x85\xa0​﻿", "👩‍👩‍👧 漢字かな", "a" * 3000,
+    "x<|endoftext|>Y <|startoftext|>", "<|endoftext|", "12345 ½ ٣", "\x00\x1c\x85\xa0​﻿", "👩‍👩‍👧 漢字かな", "a" * 1500, "ab" * 50_000,
 ]
 
 
