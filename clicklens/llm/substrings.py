@@ -277,7 +277,8 @@ def sampled_splitters(packed: DataFrame, ranges: int) -> np.ndarray:
                 some = np.linspace(0, len(s.anchor) - 1, min(SAMPLE_ANCHORS, len(s.anchor))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([s.leading(s.anchor[some]).tobytes()], pa.binary())], names=["leading"])
 
-    sample = packed.where("size >= 50").orderBy(F.xxhash64("block")).limit(SAMPLE_BLOCKS).mapInArrow(run, "leading binary")
+    chosen = packed.where("size >= 50").select("block").orderBy(F.xxhash64("block")).limit(SAMPLE_BLOCKS).collect()
+    sample = packed.where(F.col("block").isin([r.block for r in chosen])).mapInArrow(run, "leading binary")
     leading = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r.leading, np.uint64) for r in sample.collect())]))
     return np.unique(leading[np.linspace(0, len(leading), ranges, endpoint=False).astype(np.int64)[1:]]) if len(leading) else leading
 
