@@ -40,16 +40,6 @@ def slot_list_udf(num_bits: int, seed: int):
     return F.arrow_udf(slot_list, "array<int>")
 
 
-@lru_cache(maxsize=None)
-def string_hash_udf(seed: int = 42):
-    """UDF: STRING -> INT, the string hash of each value (nulls hash as empty text)."""
-
-    def string_hash(values: pa.Array) -> pa.Array:
-        return pa.array(murmur.hash_strings(values, seed), type=pa.int32())
-
-    return F.arrow_udf(string_hash, "int")
-
-
 def fields_mask(fields: Column, num_bits: int = 24, seed: int = 42) -> Column:
     """Parity mask of a row's interaction terms (see ``murmur.parity_masks``)."""
     return parity_mask_udf(num_bits, seed)(fields)

@@ -359,12 +359,12 @@ def list_field_units(fields: pa.Array):
     return units, u_off, positions, row_starts, counts
 
 
-def row_slot_parity(fields: pa.Array, num_bits: int, seed: int, max_pairs: int = 2_000_000):
+def row_slot_parity(fields: pa.Array, num_bits: int, seed: int, max_pairs: int = 2_000_000, max_slots: int = 50_000_000):
     """Per row, the slots hit an odd number of times by its interaction pairs.
 
     Yields ``(row_offset, rows, odd_slot_keys)`` chunks where ``odd_slot_keys``
     are ``local_row * num_bits + slot`` for every odd slot, ascending.  Rows are
-    processed in chunks of at most ``max_pairs`` pairs so memory stays bounded
+    processed in chunks of at most ``max_pairs`` pairs and ``max_slots`` slots so memory stays bounded
     whatever the batch size.
     """
     units, u_off, positions, row_starts, counts = list_field_units(fields)
@@ -374,7 +374,7 @@ def row_slot_parity(fields: pa.Array, num_bits: int, seed: int, max_pairs: int =
     while start < n_rows:
         stop = start + 1
         acc = int(sq[start])
-        while stop < n_rows and acc + int(sq[stop]) <= max_pairs:
+        while stop < n_rows and acc + int(sq[stop]) <= max_pairs and num_bits * (stop + 1 - start) <= max_slots:
             acc += int(sq[stop])
             stop += 1
         t_lo = int(row_starts[start])
@@ -385,12 +385,7 @@ def row_slot_parity(fields: pa.Array, num_bits: int, seed: int, max_pairs: int =
         rows, h = pair_hashes(t_units, t_off, row_starts[start:stop] - t_lo, counts[start:stop], seed)
         slots = signed_slot(h, num_bits)
         keys = rows.astype(np.int64) * num_bits + slots
-        if num_bits * (stop - start) <= 50_000_000:
-            hits = np.bincount(keys, minlength=num_bits * (stop - start))
-            odd_keys = np.flatnonzero(hits & 1)
-        else:
-            uniq, cnt = np.unique(keys, return_counts=True)
-            odd_keys = uniq[(cnt & 1) == 1]
+        odd_keys = np.flatnonzero(np.bincount(keys, minlength=num_bits * (stop - start)) & 1)
         yield start, stop - start, odd_keys
         start = stop
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.lines import int64_or_null
-from clicklens.session import spread
 from clicklens.sources.tables import read_if_written
 
 DAY_MS = 86_400_000
@@ -42,7 +41,7 @@ def with_day(metrics: DataFrame) -> DataFrame:
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The stored table as ``timestamp, auPRC, classifierLastRetrained`` (plus ``day``)."""
-    return spark.read.parquet(path)
+    return spark.read.schema("timestamp bigint, auPRC double, classifierLastRetrained bigint, day bigint").parquet(path)
 
 
 def public(metrics: DataFrame) -> DataFrame:
@@ -92,15 +91,19 @@ def upsert_metrics(
         updates = latest_writes(updates, order_col)
     elif check_unique and updates.groupBy("timestamp").count().where(F.col("count") > 1).limit(1).count():
         raise DuplicateKeyError("an update without an ordering column has two writes for one timestamp")
-    updates = with_day(public(updates))
+    upsert_days(spark, with_day(public(updates)), path, staging_root)
+
+
+def upsert_days(spark: SparkSession, updates: DataFrame, path: str, staging_root: str, key: str = "timestamp") -> None:
+    """Insert or replace rows by ``key`` in a table partitioned by ``day``; ``updates`` has all its columns, keys once."""
     current = read_if_written(spark, path)
     if current is None:
         updates.write.mode("overwrite").partitionBy("day").parquet(path)
         return
     touched = updates.select("day").distinct()
     # Only the touched days are read (semi join on the partition column prunes the rest).
-    kept = current.join(touched, "day", "left_semi").join(updates.select("timestamp"), "timestamp", "left_anti")
-    merged = kept.select(*METRIC_COLUMNS, "day").unionByName(updates.select(*METRIC_COLUMNS, "day"))
+    kept = current.join(touched, "day", "left_semi").join(updates.select(key), key, "left_anti")
+    merged = kept.select(*updates.columns).unionByName(updates)
     stage = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy("day").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -203,10 +206,10 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def answer_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """``request_id, status, body`` for every request: 400 and null body, or 200 and the JSON document.
 
-    The range join is an equi-join on day: each valid request is expanded to the
+    Every day of the table is rendered once.  Each valid request is expanded to the
     days its range covers (clipped to the table's own day span, so absurd bounds
-    cost nothing), joined with those days' rows, then filtered to the exact
-    half-open range.  Work is proportional to the rows returned.
+    cost nothing) and joined with them by day: whole days give their prepared text,
+    only the days at the two ends are filtered row by row.
     """
     checked = request_checks(requests)
     valid = checked.where(F.col("reason").isNull() & (F.col("since_key") < F.col("until_key")))
@@ -217,12 +220,18 @@ def answer_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     request_days = valid.where(first_day <= last_day).select(
         "request_id", "since_key", "until_key", F.explode(F.sequence(first_day, last_day)).alias("day")
     )
-    # the join multiplies rows (one per returned bundle): spread the small request side first
-    hits = spread(request_days).join(table.select("day", *METRIC_COLUMNS), "day").where(
-        (F.col("timestamp") >= F.col("since_key")) & (F.col("timestamp") < F.col("until_key"))
+    text = lambda rows: F.array_join(F.transform(rows, lambda r: r["json"]), ",")
+    bundles = table.select("day", F.struct(*METRIC_COLUMNS, F.to_json(_bundle()).alias("json")).alias("row"))
+    days = bundles.groupBy("day").agg(F.sort_array(F.collect_list("row")).alias("rows")).withColumn("whole", text("rows"))
+    inside = F.filter("rows", lambda r: (r["timestamp"] >= F.col("since_key")) & (r["timestamp"] < F.col("until_key")))
+    covered = (F.col("since_key") <= F.col("day") * DAY_MS) & (F.col("until_key") >= (F.col("day") + 1) * DAY_MS)
+    hits = request_days.join(days, "day").select(
+        "request_id", F.struct("day", F.when(covered, F.col("whole")).otherwise(text(inside)).alias("text")).alias("part")
     )
-    bodies = hits.groupBy("request_id").agg(_document(F.sort_array(F.collect_list(_bundle()))).alias("body"))
-    empty = _document(F.array().cast("array<struct<timestamp:bigint,auPRC:double,classifierLastRetrained:bigint>>"))
+    parts = hits.where("part.text != ''").groupBy("request_id").agg(F.sort_array(F.collect_list("part"))["text"].alias("parts"))
+    document = lambda body: F.concat(F.lit(f'{{"{JSON_KEY}":['), body, F.lit("]}"))
+    bodies = parts.select("request_id", document(F.array_join("parts", ",")).alias("body"))
+    empty = document(F.lit(""))
     return checked.join(bodies, "request_id", "left").select(
         "request_id",
         F.when(F.col("reason").isNull(), F.lit(200)).otherwise(F.lit(400)).cast("int").alias("status"),

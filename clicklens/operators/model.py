@@ -15,7 +15,7 @@ instance weights.  The optimum is identical to fitting every row.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions import hashing as H
-from clicklens.session import materialize, spread
+from clicklens.session import materialize
 
 RELEASE_SCHEMA = T.StructType(
     [
@@ -52,7 +52,6 @@ class Release:
     num_bits: int = 24
     seed: int = 42
     threshold: float | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def decision_threshold(self) -> float:
@@ -144,14 +143,6 @@ def margin_from_mask(mask_col: str, release: Release) -> Column:
     return F.expr(margin_sql(f"`{mask_col}`", release))
 
 
-def margin_from_features(features: Column, release: Release) -> Column:
-    """Same margin from an ``array<double>`` feature column."""
-    total = F.lit(float(release.intercept))
-    for s, w in enumerate(release.weights):
-        total = total + F.lit(float(w)) * F.get(features, s)
-    return total
-
-
 def sigmoid(margin: Column) -> Column:
     """Click probability ``1 / (1 + exp(-margin))``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
@@ -170,7 +161,6 @@ def classify(scored: DataFrame, threshold: float, score_col: str = "score", out:
 
 def scores_for_all(df: DataFrame, releases: list[Release], mask_col: str = "mask") -> DataFrame:
     """One row per input row and release: ``model_version``, ``margin``, ``score`` (a generator, not a join)."""
-    df = spread(df)
     per_model = F.array(
         *[
             F.struct(F.lit(r.model_version).cast("bigint").alias("model_version"), margin_from_mask(mask_col, r).alias("margin"))
@@ -186,6 +176,27 @@ def scores_for_all(df: DataFrame, releases: list[Release], mask_col: str = "mask
     )
 
 
+def score_by_named_release(df: DataFrame, releases: list[Release], mask_col: str = "mask") -> DataFrame:
+    """Add ``margin`` and ``score`` under the release that each row's ``model_version`` names; other rows are dropped.
+
+    The releases are joined as a table with one row each, so their number does not lengthen the generated code.
+    """
+    tables = [(r.model_version, r.intercept, margin_tables(r)) for r in releases]
+    named = df.sparkSession.createDataFrame(tables, "model_version bigint, _intercept double, _tables array<array<double>>")
+    margin = F.col("_intercept")
+    for k in range(len(tables[0][2]) if tables else 0):
+        chunk = F.shiftright(mask_col, k * MASK_CHUNK_BITS).bitwiseAND(F.lit((1 << MASK_CHUNK_BITS) - 1).cast("bigint"))
+        margin = margin + F.get(F.get("_tables", F.lit(k)), chunk.cast("int"))
+    scored = df.join(F.broadcast(named), "model_version").withColumn("margin", margin)
+    return scored.drop("_intercept", "_tables").withColumn("score", sigmoid(F.col("margin")))
+
+
+def log_loss(margin: Column, label: Column) -> Column:
+    """``-ln(p)`` for label 1 and ``-ln(1 - p)`` for label 0, without overflow for extreme margins."""
+    wrong = F.when(label == 1.0, -margin).otherwise(margin)
+    return F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+
 @dataclass(frozen=True)
 class Fit:
     intercept: float

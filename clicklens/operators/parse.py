@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import lines as L
@@ -13,14 +13,27 @@ class InvalidLinesError(ValueError):
     """Raised when ``on_error="fail"`` and some input line cannot be parsed."""
 
 
-def parse_timestamped(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
+def _checked(lines: DataFrame, valid: Column, value_col: str, on_error: str) -> DataFrame:
+    """The valid lines; with ``on_error="fail"`` an invalid one ends the query that reads it."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    if on_error == "fail":
+        message = F.concat(F.lit("not a valid observation: "), F.coalesce(value_col, F.lit("null")))
+        valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return lines.where(valid)
+
+
+def parse_timestamped(
+    lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None, on_error: str = "drop"
+) -> DataFrame:
     """Valid ``ts \\t label \\t f0 ...`` lines as ``ts_ms, label, fields``.
 
     ``keep`` names input columns carried through (default: every column except
-    ``value``).  Invalid lines give no row; see ``quarantine_timestamped``.
+    ``value``).  Invalid lines give no row (see ``quarantine_timestamped``), or with
+    ``on_error="fail"`` end the query.
     """
     keep = tuple(c for c in lines.columns if c != value_col) if keep is None else keep
-    valid = lines.where(L.is_valid_timestamped(F.col(value_col)))
+    valid = _checked(lines, L.is_valid_timestamped(F.col(value_col)), value_col, on_error)
     parts = valid.select(*keep, L.split_fields(F.col(value_col)).alias("_parts"))
     return parts.select(
         *keep,
@@ -36,10 +49,10 @@ def quarantine_timestamped(lines: DataFrame, value_col: str = "value") -> DataFr
     return lines.withColumn("reason", p["reason"]).where(F.col("reason").isNotNull())
 
 
-def parse_labeled(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Valid untimed ``label \\t f0 ...`` lines as ``label, fields``."""
+def parse_labeled(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None, on_error: str = "drop") -> DataFrame:
+    """Valid untimed ``label \\t f0 ...`` lines as ``label, fields``; ``on_error`` as in ``parse_timestamped``."""
     keep = tuple(c for c in lines.columns if c != value_col) if keep is None else keep
-    valid = lines.where(L.is_valid_untimed(F.col(value_col)))
+    valid = _checked(lines, L.is_valid_untimed(F.col(value_col)), value_col, on_error)
     parts = valid.select(*keep, L.split_fields(F.col(value_col)).alias("_parts"))
     return parts.select(
         *keep,
@@ -54,13 +67,6 @@ def quarantine_labeled(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.withColumn("reason", p["reason"]).where(F.col("reason").isNotNull())
 
 
-def check_no_invalid(lines: DataFrame, value_col: str = "value") -> None:
-    """Raise ``InvalidLinesError`` if any line is invalid (one cheap pass, no hashing)."""
-    bad = quarantine_timestamped(lines.select(value_col), value_col).limit(1).count()
-    if bad:
-        raise InvalidLinesError("input holds lines that are not valid timestamped observations")
-
-
 def seconds_to_ms(seconds: float) -> int:
     """Whole milliseconds of a float number of seconds, truncated toward zero (0.0005 -> 0, 1.001 -> 1000)."""
     return int(float(seconds) * 1000)

@@ -35,9 +35,9 @@ DEFAULT_MODEL = 6
 # --------------------------------------------------------------------------
 
 
-def log_lines(spark: SparkSession, base: str) -> DataFrame:
+def log_lines(spark: SparkSession, base: str, table: str = "ad_log_lines") -> DataFrame:
     ship_code(spark)
-    return spread(read_table(spark, base, "ad_log_lines"))
+    return spread(read_table(spark, base, table))
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
@@ -54,9 +54,13 @@ def releases(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_releases")
 
 
-def mask_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per (mask, label) over the whole archive (materialised once)."""
-    return materialize(M.mask_label_counts(masked_observations(spark, base)))
+def score_counts(spark: SparkSession, base: str, models: list[M.Release]) -> DataFrame:
+    """Rows per (``model_version``, ``margin``, ``score``, ``label``) over the whole archive, as ``weight`` (materialised once).
+
+    Rows are scored before they are counted, so only the models' distinct scores are shuffled.
+    """
+    scored = M.scores_for_all(masked_observations(spark, base), models)
+    return materialize(scored.groupBy("model_version", "margin", "score", "label").agg(F.count(F.lit(1)).alias("weight")))
 
 
 def score_cells(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS, by: tuple[str, ...] = (), score_decimals: int | None = None) -> DataFrame:
@@ -135,10 +139,9 @@ def classify_impressions(spark: SparkSession, base: str, model_version: int = DE
 
 
 def confusion_at_threshold(spark: SparkSession, base: str) -> DataFrame:
-    """Confusion counts of every release at its own threshold, from (mask, label) counts."""
+    """Confusion counts of every release at its own threshold."""
     rels = M.list_releases(releases(spark, base))
-    counts = mask_counts(spark, base)
-    scored = M.scores_for_all(counts, rels)
+    scored = score_counts(spark, base, rels)
     threshold = F.lit(None).cast("double")
     for r in rels:
         threshold = F.when(F.col("model_version") == r.model_version, F.lit(r.decision_threshold)).otherwise(threshold)
@@ -178,7 +181,7 @@ def _curve_points(scored_counts: DataFrame, by: tuple[str, ...], point_col: str,
 
 def pr_curve(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL) -> DataFrame:
     release = M.get_release(releases(spark, base), model_version)
-    counts = M.score(mask_counts(spark, base), release)
+    counts = score_counts(spark, base, [release])
     points = _curve_points(counts, (), "margin", ("score",))
     rc = E.running_counts(points, (), "margin")
     return rc.select(
@@ -191,7 +194,7 @@ def pr_curve(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL)
     )
 
 
-def _area_from_counts(scored_counts: DataFrame, by: tuple[str, ...], anchor: str, num_bins: int | None = None) -> DataFrame:
+def area_from_counts(scored_counts: DataFrame, by: tuple[str, ...], anchor: str, num_bins: int | None = None) -> DataFrame:
     points = _curve_points(scored_counts, by, "score")
     edges = E.band_edges(points, "score")
     rc = E.running_sums(points, by, "score", "pos", "neg", edges)
@@ -205,30 +208,30 @@ def _area_from_counts(scored_counts: DataFrame, by: tuple[str, ...], anchor: str
 
 def auprc(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL, anchor: str = "one") -> DataFrame:
     release = M.get_release(releases(spark, base), model_version)
-    counts = M.score(mask_counts(spark, base), release)
-    return _area_from_counts(counts, (), anchor)
+    counts = score_counts(spark, base, [release])
+    return area_from_counts(counts, (), anchor)
 
 
 def auprc_binned(spark: SparkSession, base: str, num_bins: int = 1000, model_version: int = DEFAULT_MODEL, anchor: str = "one") -> DataFrame:
     release = M.get_release(releases(spark, base), model_version)
-    counts = M.score(mask_counts(spark, base), release)
-    return _area_from_counts(counts, (), anchor, num_bins=num_bins)
+    counts = score_counts(spark, base, [release])
+    return area_from_counts(counts, (), anchor, num_bins=num_bins)
 
 
 def model_version_auprc(spark: SparkSession, base: str) -> DataFrame:
     rel_df = releases(spark, base)
     rels = M.list_releases(rel_df)
-    counts = mask_counts(spark, base)
-    scored = M.scores_for_all(counts, rels)
-    areas = _area_from_counts(scored, ("model_version",), "one")
-    totals = counts.agg(F.sum("weight").cast("bigint").alias("n_rows"), F.sum(F.col("weight") * F.col("label")).cast("bigint").alias("n_pos"))
-    n_rows = totals.select("n_rows").scalar()
-    n_pos = totals.select("n_pos").scalar()
-    return rel_df.select("model_version", "trained_at_ms").join(areas, "model_version", "left").select(
+    scored = score_counts(spark, base, rels)
+    areas = area_from_counts(scored, ("model_version",), "one")
+    totals = scored.groupBy("model_version").agg(
+        F.sum("weight").alias("n_rows"), F.sum(F.col("weight") * F.col("label")).cast("bigint").alias("n_pos")
+    )
+    found = rel_df.select("model_version", "trained_at_ms").join(areas, "model_version", "left").join(totals, "model_version", "left")
+    return found.select(
         "model_version",
         "trained_at_ms",
-        F.coalesce(n_rows, F.lit(0).cast("bigint")).alias("n_rows"),
-        F.coalesce(n_pos, F.lit(0).cast("bigint")).alias("n_pos"),
+        F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"),
+        F.coalesce("n_pos", F.lit(0).cast("bigint")).alias("n_pos"),
         F.coalesce("auPRC", F.lit(0.0)).alias("auPRC"),
     )
 
@@ -370,18 +373,17 @@ def calibration_by_site_hour(spark: SparkSession, base: str, model_version: int
 
     A well-ranked model can still be badly calibrated (auPRC only sees the
     order of scores); this shows where predicted and observed click rates part.
-    Counts are taken per (site, hour, mask, label) first, so a site holding a
-    large share of the log is reduced map-side before any shuffle.
+    Rows are scored first and summed per (site, hour), so a site holding a
+    large share of the log is reduced map-side before the shuffle.
     """
     release = M.get_release(releases(spark, base), model_version)
     obs = observations(spark, base).withColumn("site", F.get(F.col("fields"), 13))
     hour = (F.floor(F.col("ts_ms") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("bigint")
-    counts = X.with_mask(obs).groupBy("site", hour.alias("hour"), "mask", "label").agg(F.count(F.lit(1)).alias("n"))
-    scored = M.score(counts, release, keep_margin=False)
-    agg = scored.groupBy("site", "hour").agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.sum(F.when(F.col("label") == 1.0, F.col("n")).otherwise(0)).cast("bigint").alias("n_clicks"),
-        F.sum(F.col("score") * F.col("n")).alias("_score_sum"),
+    scored = M.score(X.with_mask(obs), release, keep_margin=False)
+    agg = scored.groupBy("site", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).cast("bigint").alias("n_clicks"),
+        F.sum("score").alias("_score_sum"),
     )
     return agg.select(
         "site",

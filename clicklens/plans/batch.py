@@ -1,8 +1,8 @@
 """The batch layer: train on the archive, evaluate per minute, publish, refresh the metrics table.
 
 ``run_batch`` is the whole job.  It reads the log once: lines are validated and
-hashed in one pass into counts per (first cutoff, mask, label), with every
-invalid line kept aside in the same aggregate, and the result is written to
+hashed in one pass into counts per (first cutoff, mask, label), or per score
+where the model is already known, with every invalid line kept aside in the same aggregate, and the result is written to
 the shared checkpoint folder.  Both the fit (counts per mask and
 label as instance weights) and the evaluation (scored cells) read that small
 table, so neither re-reads nor re-hashes the log, and a lost executor only
@@ -36,8 +36,8 @@ class BatchResult:
     fit: M.Fit | None
 
 
-def _scan_once(spark: SparkSession, lines: DataFrame, work: str, interval_ms: int, value_col: str = "value") -> DataFrame:
-    """One pass over the log: valid lines become counts per (first cutoff, mask, label),
+def _scan_once(spark: SparkSession, lines: DataFrame, work: str, interval_ms: int, release: M.Release | None, value_col: str = "value") -> DataFrame:
+    """One pass over the log: valid lines become counts per (first cutoff, mask or ``release``'s score, label),
     each invalid line keeps its own group (its key columns, text and reason).
 
     Both kinds come out of one aggregate written to ``work``, so the log is
@@ -55,12 +55,14 @@ def _scan_once(spark: SparkSession, lines: DataFrame, work: str, interval_ms: in
         F.btrim(F.get(parts, 1), F.lit(" ")).cast("double").alias("label"),
         F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0))).alias("fields"),
     )
-    masked = X.with_mask(typed)
+    masked, key = X.with_mask(typed), "mask"
+    if release is not None:
+        masked, key = M.score(masked, release, keep_margin=False), "score"
     bad = ~F.col("valid")
     grouped = masked.groupBy(
         "valid",
         first_minute_after(F.col("ts_ms"), interval_ms).alias("fc"),
-        F.when(F.col("valid"), F.col("mask")).alias("mask"),
+        F.when(F.col("valid"), F.col(key)).alias(key),
         "label",
         *[F.when(bad, F.col(k)).alias(k) for k in keys],
         F.when(bad, F.col("_text")).alias(value_col),
@@ -72,7 +74,7 @@ def _scan_once(spark: SparkSession, lines: DataFrame, work: str, interval_ms: in
 
 
 def _series_from_counts(cells: DataFrame, release: M.Release, interval_ms: int, anchor: str) -> DataFrame:
-    scored = M.score(cells, release, keep_margin=False)
+    scored = M.score(cells, release, keep_margin=False) if "mask" in cells.columns else cells
     return E.cumulative_auprc_cells(scored, interval_ms, anchor)
 
 
@@ -101,7 +103,7 @@ def run_batch(
         raise ValueError("on_error must be 'fail' or 'drop'")
     ship_code(spark)
     work = work_dir or scratch_path(spark, "batch")
-    scan = _scan_once(spark, lines, work, interval_ms)
+    scan = _scan_once(spark, lines, work, interval_ms, release)
     invalid = scan.where(~F.col("valid"))
     if on_error == "fail":
         if invalid.limit(1).count():
@@ -112,7 +114,7 @@ def run_batch(
         keys = [c for c in lines.columns if c != "value"]
         invalid.select(*keys, "value", "reason", copies.alias("_copy")).drop("_copy").write.mode("overwrite").parquet(quarantine_path)
     cells = scan.where(F.col("valid")).select(
-        "fc", "mask", "label", F.when(F.col("label") == 1.0, F.col("n")).otherwise(F.lit(0)).alias("pos"), "n", "min_ts", "max_ts"
+        "fc", "mask" if release is None else "score", "label", F.when(F.col("label") == 1.0, F.col("n")).otherwise(F.lit(0)).alias("pos"), "n", "min_ts", "max_ts"
     )
     fit = None
     if release is None:

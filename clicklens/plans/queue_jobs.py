@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clicklens.functions.lines import first_minute_after
 from clicklens.operators import evaluation as E
 from clicklens.operators import features as X
+from clicklens.operators import metrics_table as T
 from clicklens.operators import model as M
+from clicklens.operators import parse as P
 from clicklens.plans import archive_jobs as A
+from clicklens.plans.training_jobs import publish_next
 from clicklens.session import materialize, scratch_path, ship_code, spread, table_path
 from clicklens.sources.tables import read_if_written, read_table
 from clicklens.streaming import live as LV
@@ -78,6 +81,31 @@ def stream_live_auprc(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, f"{work}/live", ["timestamp", "auPRC", "classifierLastRetrained"], "timestamp bigint, auPRC double, classifierLastRetrained bigint")
 
 
+def stream_late_rows_live(spark: SparkSession, base: str) -> DataFrame:
+    """Count late records per minute cutoff while the queue streams; return the drained live table."""
+    work = scratch_path(spark, "late-rows")
+    handler = LV.LateRowsLive(f"{work}/archive", f"{work}/quarantine", f"{work}/state", f"{work}/live", f"{work}/staging")
+    Q.run_to_end(_queue_stream(spark, base), handler, f"{work}/checkpoint")
+    return _read(spark, f"{work}/live", ["cutoff", "n_rows", "n_late"], "cutoff bigint, n_rows bigint, n_late bigint")
+
+
+def retrain_and_serve_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """Fit on the archived week, publish, evaluate today's log, and let the stream carry that series on.
+
+    Returns the served table once the queue is drained: one series of both layers under the new model.
+    """
+    work = scratch_path(spark, "cycle")
+    week, today = A.log_lines(spark, base, "ad_log_days"), A.log_lines(spark, base)
+    P.quarantine_timestamped(week.unionByName(today)).write.parquet(f"{work}/bad-lines")
+    publish_next(spark, A.releases(spark, base), P.parse_timestamped(week), f"{work}/registry")
+    handler = LV.LiveAuprc(
+        f"{work}/archive", f"{work}/quarantine", f"{work}/state", f"{work}/live", f"{work}/staging", LV.registry_reader(f"{work}/registry")
+    )
+    handler.start_from(P.parse_timestamped(today))
+    Q.run_to_end(_queue_stream(spark, base), handler, f"{work}/checkpoint")
+    return T.public(T.read_metrics(spark, f"{work}/live"))
+
+
 def stream_score_with_model_reload(spark: SparkSession, base: str) -> DataFrame:
     """Score the queue as it streams, each record with the newest release published before it arrived."""
     work = scratch_path(spark, "scores")

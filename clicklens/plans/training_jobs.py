@@ -10,6 +10,7 @@ from clicklens.operators import model as M
 from clicklens.plans import archive_jobs as A
 from clicklens.plans.batch import run_batch, train_on
 from clicklens.session import scratch_path
+from clicklens.sources.tables import read_text_lines, write_text_lines
 
 
 def _fit_row(spark: SparkSession, fit: M.Fit) -> DataFrame:
@@ -57,15 +58,21 @@ def out_of_time_auprc(spark: SparkSession, base: str, split_ms: int = 1772445000
     )
 
 
-def train_and_publish_model(spark: SparkSession, base: str) -> DataFrame:
-    """Fit on the archive and append the next version to a copy of the registry; return the new release."""
-    registry = scratch_path(spark, "registry")
-    A.releases(spark, base).select(*M.RELEASE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(registry)
-    fit = train_on(spark, A.observations(spark, base))
+def publish_next(spark: SparkSession, releases: DataFrame, observations: DataFrame, registry: str) -> M.Release:
+    """Fit on ``observations`` and publish the next version in ``registry``, a new copy of ``releases``."""
+    releases.select(*M.RELEASE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(registry)
+    fit = train_on(spark, observations)
     existing = spark.read.parquet(registry)
     top = existing.agg(F.max("model_version").alias("v"), F.max("trained_at_ms").alias("t")).collect()[0]
     release = M.fit_to_release(fit, int(top["v"] or 0) + 1, max(fit.trained_at_ms, int(top["t"] or 0) + 1))
     M.publish_release(spark, registry, release)
+    return release
+
+
+def train_and_publish_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit on the archive and append the next version to a copy of the registry; return the new release."""
+    registry = scratch_path(spark, "registry")
+    release = publish_next(spark, A.releases(spark, base), A.observations(spark, base), registry)
     return spark.read.parquet(registry).where(F.col("model_version") == F.lit(release.model_version))
 
 
@@ -84,17 +91,31 @@ def batch_metrics_refresh(spark: SparkSession, base: str, on_error: str = "drop"
     return result.metrics.select("timestamp", "auPRC", "classifierLastRetrained")
 
 
-def batch_metrics_refresh_published_model(spark: SparkSession, base: str, model_version: int = A.DEFAULT_MODEL) -> DataFrame:
-    """The batch evaluation with an already published model, written to a fresh metrics table."""
-    release = M.get_release(A.releases(spark, base), model_version)
-    work = scratch_path(spark, "batch-published")
+def _refresh_published(spark: SparkSession, base: str, lines: DataFrame, work: str, model_version: int, on_error: str) -> DataFrame:
     result = run_batch(
         spark,
-        A.log_lines(spark, base),
+        lines,
         metrics_path=f"{work}/metrics",
         quarantine_path=f"{work}/quarantine",
-        on_error="drop",
-        release=release,
+        on_error=on_error,
+        release=M.get_release(A.releases(spark, base), model_version),
         work_dir=f"{work}/work",
     )
     return result.metrics.select("timestamp", "auPRC", "classifierLastRetrained")
+
+
+def batch_metrics_refresh_published_model(spark: SparkSession, base: str, model_version: int = A.DEFAULT_MODEL) -> DataFrame:
+    """The batch evaluation with an already published model, written to a fresh metrics table."""
+    return _refresh_published(spark, base, A.log_lines(spark, base), scratch_path(spark, "batch-published"), model_version, "drop")
+
+
+def batch_metrics_refresh_text_files(
+    spark: SparkSession, base: str, model_version: int = A.DEFAULT_MODEL, on_error: str = "drop"
+) -> DataFrame:
+    """The same evaluation from text files: the log is written out as lines, and the job reads only those.
+
+    With ``on_error="fail"`` a malformed line ends the job before it touches the metrics table.
+    """
+    work = scratch_path(spark, "batch-text")
+    write_text_lines(A.log_lines(spark, base), f"{work}/log")
+    return _refresh_published(spark, base, read_text_lines(spark, f"{work}/log", numbered=False), work, model_version, on_error)

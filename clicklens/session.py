@@ -52,8 +52,8 @@ def ship_code(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test session), a fresh folder is made
-    and registered, so lineage cuts and staging always have a home.
+    A local session that names none gets a fresh folder. On a cluster that is an error, because the
+    executors could not share it.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="clicklens-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -78,9 +80,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+    """Round-robin a table scan over the cluster's cores when it yields fewer partitions.
 
-    Large inputs already arrive in many splits and pass through untouched; a
+    ``df`` must be a plain scan: counting the partitions of a shuffle would run it. Large inputs already arrive in many splits and pass through untouched; a
     small or unsplittable file (one Parquet row group) would otherwise run the
     CPU-heavy hashing on a single core.
     """

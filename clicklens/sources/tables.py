@@ -22,8 +22,10 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan line-delimited text files into ``file_name, line_no, value``.
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Scan line-delimited text files into ``file_name, line_no, value``; only a line feed ends a line.
+
+    Without ``numbered`` there is no ``line_no``, and the text is read in one pass without a shuffle.
 
     Works on any Hadoop URI or glob.  Each split of a file is read in order, so
     a line's number is the count of lines in earlier splits of the same file
@@ -36,6 +38,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         "value",
     )
+    if not numbered:
+        return raw.select("file_name", "value")
     # Position inside the split: ids are consecutive within one Spark partition
     # and a split never spans partitions, so the split's smallest id is its first line.
     per_split = raw.groupBy("file_name", "block_start").agg(

@@ -82,6 +82,16 @@ class LiveAuprc:
             snapshot = state.withColumn("upto", F.lit(batch_id).cast("bigint"))
             snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshot_path)
 
+    def start_from(self, observations: DataFrame) -> None:
+        """Begin with what the batch layer has: its counts are the first snapshot, its series the first live table."""
+        spark = observations.sparkSession
+        cells = E.time_cells(X.with_mask(observations), self.interval_ms, (), ("mask",)).withColumn("upto", F.lit(-1).cast("bigint"))
+        cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshot_path)
+        release = M.newest_release(self.load_registry(spark))
+        scored = M.score(self._state(spark, -1), release, keep_margin=False)
+        series = E.cumulative_auprc_cells(scored, self.interval_ms, "one")
+        T.replace_metrics(E.stamp_metrics(series, release.trained_at_ms), self.live_path)
+
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         new_rows = self.ingest.ingest(batch_df, batch_id)
@@ -152,6 +162,45 @@ class ScoreWithReload:
         scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.scores_path)
 
 
+class LateRowsLive:
+    """``foreachBatch`` handler keeping the table of ``late_rows_by_cutoff`` current while records arrive.
+
+    Every batch stores its counts per minute (overwritten on replay). The table is compared with their sums,
+    and the minutes that differ are upserted, those that a late record adds before the first one included.
+    """
+
+    def __init__(self, archive_path, quarantine_path, state_path, live_path, staging_root, interval_ms=MINUTE_MS):
+        self.ingest = QueueIngest(archive_path, quarantine_path)
+        self.state_path = state_path
+        self.live_path = live_path
+        self.staging_root = staging_root
+        self.interval_ms = interval_ms
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        spark = batch_df.sparkSession
+        rows = self.ingest.ingest(batch_df, batch_id).withColumn("cutoff", first_minute_after(F.col("ts_ms"), self.interval_ms))
+        counts = rows.groupBy("cutoff").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("broker_ms") >= F.col("cutoff")).alias("n_late"),
+            F.min("ts_ms").alias("min_ts"),
+            F.max("ts_ms").alias("max_ts"),
+        )
+        stored = counts.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.state_path)
+        state = read_if_written(spark, self.state_path)
+        if state is None:
+            return
+        totals = state.groupBy("cutoff").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+        grid = E.grid_from_bounds(E.cell_bounds(state), self.interval_ms)
+        zero = F.lit(0).cast("bigint")
+        table = grid.join(totals, "cutoff", "left").select(
+            "cutoff", F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_late", zero).alias("n_late"), T.day_of(F.col("cutoff")).alias("day")
+        )
+        live = read_if_written(spark, self.live_path)
+        changed = table if live is None else table.join(live, ["cutoff", "n_rows", "n_late"], "left_anti").select(*table.columns)
+        T.upsert_days(spark, materialize(changed), self.live_path, self.staging_root, key="cutoff")
+
+
 # --------------------------------------------------------------------------
 # Analyses of the queue (batch reads of the same records)
 # --------------------------------------------------------------------------

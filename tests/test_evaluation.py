@@ -115,7 +115,7 @@ def test_series_matches_brute_force(spark, seed, anchor, per_band):
     got = {r.timestamp: r.auPRC for r in E.cumulative_auprc(df, anchor=anchor, per_band=per_band).collect()}
     lo = min(t for t, _, _ in rows)
     hi = max(t for t, _, _ in rows)
-    ceil = lambda t: t + (-t) % 60000
+    ceil = lambda t: t + (-t) % 60000
     cutoffs = list(range(ceil(lo), ceil(hi) + 1, 60000))
     assert sorted(got) == cutoffs
     for c in cutoffs:

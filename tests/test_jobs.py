@@ -136,7 +136,7 @@ def test_fit_matches_newton(spark, base):
         coef = np.array([fit.intercept] + list(fit.weights))
         p_spark = 1 / (1 + np.exp(-(np.hstack([np.ones((len(X), 1)), X]) @ coef)))
         p_newton = 1 / (1 + np.exp(-(np.hstack([np.ones((len(X), 1)), X]) @ b)))
-        ll = lambda p: float(np.sum(y * np.log(p) + (1 - y) * np.log(1 - p)))
+        ll = lambda p: float(np.sum(y * np.log(p) + (1 - y) * np.log(1 - p)))
         assert ll(p_spark) == pytest.approx(ll(p_newton), abs=1e-3)
 
 
@@ -222,7 +222,7 @@ def test_out_of_time_split(spark, base):
     y = np.array([r.label for r in train])
     if np.linalg.matrix_rank(np.hstack([np.ones((len(X), 1)), X])) == 25:
         b = newton_fit(X, y)
-        score = lambda r: 1 / (1 + math.exp(-(b[0] + float(np.dot(b[1:], r.features)))))
+        score = lambda r: 1 / (1 + math.exp(-(b[0] + float(np.dot(b[1:], r.features)))))
         assert out.auPRC_train == pytest.approx(brute_auprc([(score(r), r.label) for r in train]), abs=0.01)
         assert out.auPRC_test == pytest.approx(brute_auprc([(score(r), r.label) for r in test]), abs=0.01)
     assert 0.0 <= out.auPRC_train <= 1.0 and 0.0 <= out.auPRC_test <= 1.0
