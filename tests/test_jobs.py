@@ -9,6 +9,7 @@ import pytest
 
 from clicklens.operators import parse as P
 from clicklens.plans import archive_jobs as A
+from clicklens.plans import queue_jobs as QJ
 from clicklens.plans import training_jobs as TJ
 from clicklens.plans.batch import run_batch
 from clicklens.sources.tables import read_text_lines, write_text_lines
@@ -246,3 +247,46 @@ def test_by_model_matches_single_model_series(spark, base):
         rows = {r.timestamp: r for r in both if r.model_version == version}
         assert rows.keys() == single.keys()
         assert all(abs(rows[t].auPRC - single[t]) < 1e-12 and rows[t].classifierLastRetrained == stamps[version] for t in single)
+
+
+def test_text_files_give_the_same_series(spark, base):
+    with pytest.raises(P.InvalidLinesError):
+        TJ.batch_metrics_refresh_text_files(spark, base, on_error="fail")
+    found = {r.timestamp: r for r in TJ.batch_metrics_refresh_text_files(spark, base).collect()}
+    expected = {r.timestamp: r for r in TJ.batch_metrics_refresh_published_model(spark, base).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k].auPRC == pytest.approx(expected[k].auPRC, rel=1e-12) for k in expected)
+
+
+def test_bits_slots_and_features_agree(spark, base):
+    key = ["file_name", "line_no"]
+    features = {(r.file_name, r.line_no): r.features for r in A.feature_vectors(spark, base).collect()}
+    for r in A.parity_hash_bits(spark, base).collect():
+        assert [float(b) for b in r.bits] == features[r.file_name, r.line_no]
+    for r in A.hashed_features_custom_width(spark, base, num_bits=24).select(*key, "slots").collect():
+        assert r.slots == [s for s, x in enumerate(features[r.file_name, r.line_no]) if x]
+
+
+def test_window_of_the_series(spark, base):
+    since, until = 1772443200000, 1772445600000
+    whole = {r.timestamp: r.auPRC for r in A.cumulative_auprc(spark, base).collect()}
+    found = {r.timestamp: r.auPRC for r in A.cumulative_auprc_window(spark, base, since, until).collect()}
+    assert found == pytest.approx({k: v for k, v in whole.items() if since <= k < until})
+
+
+def test_queue_series(spark, base):
+    release = QJ._newest(spark, base)
+    columns = ["ts_ms", "label", "fields"]
+    queued = QJ.queue_records(spark, base)
+    archived = QJ.stream_archive_observations(spark, base).collect()
+    assert sorted((r.partition, r.offset) for r in archived) == sorted((r.partition, r.offset) for r in queued.collect())
+    rows = A.M.score(A.X.with_mask(queued), release).collect()
+    live = {r.timestamp: r.auPRC for r in QJ.stream_live_auprc(spark, base).collect()}
+    revised = {r.timestamp: r.final_auPRC for r in QJ.live_auprc_revisions(spark, base).collect()}
+    assert sorted(live) == list(range(ceil60(min(r.ts_ms for r in rows)), ceil60(max(r.ts_ms for r in rows)) + 1, 60000))
+    assert live == pytest.approx({c: brute_auprc([(r.score, r.label) for r in rows if r.ts_ms < c]) for c in live})
+    assert live == pytest.approx(revised)
+    rows += A.M.score(A.masked_observations(spark, base), release).collect()
+    both = {r.timestamp: r.auPRC for r in QJ.archive_wide_cumulative_auprc(spark, base).collect()}
+    for c in (min(both), max(both)):
+        assert both[c] == pytest.approx(brute_auprc([(r.score, r.label) for r in rows if r.ts_ms < c]))

@@ -4,6 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import pytest
+
 from clicklens.functions import lines as L
 from clicklens.operators import parse as P
 
@@ -109,3 +111,11 @@ def test_every_line_gets_its_own_time(spark, data_dir):
     timed = P.assign_event_time(raw.repartition(7), 10.0, 0.002).select("file_name", "line_no", "ts_ms").collect()
     ordered = [r.ts_ms for r in sorted(timed)]
     assert ordered == [10_000 + 2 * n for n in range(raw.count())]
+
+
+def test_invalid_lines_end_the_query_when_asked(spark):
+    good = spark.createDataFrame([("5\t1\ta",)], "value string")
+    assert P.parse_timestamped(good, on_error="fail").count() == 1
+    for parse in (P.parse_timestamped, P.parse_labeled):
+        with pytest.raises(Exception, match="not a valid observation: x"):
+            parse(spark.createDataFrame([("x",)], "value string"), on_error="fail").count()
