@@ -15,19 +15,17 @@ Scale
 -----
 Every curve is computed from *cells*: counts per (group, first cutoff, score).
 Cells are a map-side-combined aggregate of the rows, so the row count only
-matters once.  For the cumulative series each score cell is expanded over the
-cutoffs at which its running count holds (a generator over a bounded
-``sequence``, not a join), then each cutoff's curve is one window pass ordered
-by score (banded, see below).  Work is (cutoffs x distinct scores); ``score_decimals`` bounds the
-second factor when an approximate answer is acceptable.  Single curves over a
-cutoff and every whole-table curve is split into fixed score bands: running
-sums inside a band plus the band's offset from a small table of band totals,
-so no task ever sorts a whole curve.
+matters once.  For the cumulative series each score's running count is shuffled
+once per block of cutoffs and expanded over the single cutoffs after that, inside
+the task that computes their curves.  Work is (cutoffs x distinct scores);
+``score_decimals`` bounds the second factor when an approximate answer is
+acceptable.  Large curves are cut into score bands: running sums inside a band
+plus the total of the higher bands, so no task ever sorts a whole curve.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +100,8 @@ def score_points(scored: DataFrame, by: Sequence[str] = (), score_col: str = "sc
 # Large curves are cut into bands of consecutive scores, so that many tasks compute the running sums of one
 # curve. Each band holds about this many distinct scores.
 SCORES_PER_BAND = 250_000
+# Consecutive cutoffs whose curves one task computes from a single copy of the counts.
+CUTOFFS_PER_BLOCK = 8
 
 
 def band_edges(points: DataFrame, score_col: str, per_band: int = SCORES_PER_BAND) -> list[float]:
@@ -297,7 +297,7 @@ def cell_bounds(cells: DataFrame) -> DataFrame:
     return cells.agg(F.min("min_ts").alias("min_ms"), F.max("max_ts").alias("max_ms"))
 
 
-def _expanded_states(
+def _running_states(
     cells: DataFrame,
     interval_ms: int,
     by: Sequence[str],
@@ -306,7 +306,7 @@ def _expanded_states(
     since: int | None,
     until: int | None,
 ) -> DataFrame:
-    """For every (group, score) the running counts at every cutoff where they hold."""
+    """For every (group, score) its running counts, and the cutoffs from ``start`` to ``end`` at which they hold."""
     extra = ["_hi"] if "_hi" in cells.columns else []
     per_score = cells.groupBy(*by, *extra, "fc", score_col).agg(
         F.sum("pos").alias("pos"), (F.sum("n") - F.sum("pos")).alias("neg")
@@ -330,13 +330,41 @@ def _expanded_states(
         start = F.greatest(start, ceil_to_interval(F.lit(since).cast("bigint"), interval_ms))
     if until is not None:
         end = F.least(end, ceil_to_interval(F.lit(until).cast("bigint"), interval_ms) - F.lit(interval_ms))
-    return states.where(start <= end).select(
-        *by,
-        score_col,
-        "cum_pos",
-        "cum_neg",
-        F.explode(F.sequence(start, end, F.lit(interval_ms).cast("bigint"))).alias("timestamp"),
-    )
+    return states.select(*by, score_col, "cum_pos", "cum_neg", start.alias("start"), end.alias("end")).where("start <= end")
+
+
+def _at_each_cutoff(states: DataFrame, interval_ms: int, start: Column | str = "start", end: Column | str = "end") -> DataFrame:
+    """One row per cutoff (``timestamp``) at which a running state holds."""
+    cutoffs = F.explode(F.sequence(start, end, F.lit(interval_ms).cast("bigint"))).alias("timestamp")
+    return states.select(*[c for c in states.columns if c not in ("start", "end")], cutoffs)
+
+
+def _cumulative_areas(cells: DataFrame, states: Callable[[DataFrame, str], DataFrame], interval_ms: int, by: Sequence[str], score_col: str, anchor: str, edges: Sequence[float]) -> DataFrame:
+    """Exact area at each cutoff: ``by..., timestamp, auPRC``.
+
+    States travel once per block of cutoffs and score band, and become one row per cutoff only in the task that
+    sorts them. A band other than the highest starts with a row that stands for all higher scores.
+    """
+    keys = [*by, "timestamp"]
+    place = [*by, "_block", "_band"] if edges else [*by, "_block"]  # a constant band would not count as a partition key
+    band = score_band(F.col(score_col), edges)
+    moved = states(cells, score_col).withColumns({"_band": band, "_higher": F.lit(False)})
+    if edges:
+        totals = _at_each_cutoff(states(cells.withColumn("_band", band), "_band"), interval_ms)
+        higher = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+        above = totals.withColumns({"cum_pos": F.sum("cum_pos").over(higher), "cum_neg": F.sum("cum_neg").over(higher), "_higher": F.lit(True)})
+        above = above.where("cum_pos IS NOT NULL").withColumnsRenamed({"timestamp": "start"}).withColumn("end", F.col("start"))
+        moved = moved.unionByName(above, allowMissingColumns=True)
+    width = F.lit(interval_ms * CUTOFFS_PER_BLOCK).cast("bigint")
+    block = lambda at: F.col(at) - F.pmod(F.col(at), width)
+    placed = moved.withColumn("_block", F.explode(F.sequence(block("start"), block("end"), width))).repartition(*place)
+    last = F.col("_block") + width - F.lit(interval_ms)
+    points = _at_each_cutoff(placed, interval_ms, F.greatest("start", "_block"), F.least(F.col("end"), last))
+    w = Window.partitionBy(*place, "timestamp").orderBy(F.desc("_higher"), F.desc(score_col)).rowsBetween(Window.unboundedPreceding, 0)
+    curve = points.withColumns({"tp": F.sum("cum_pos").over(w), "fp": F.sum("cum_neg").over(w)}).where("NOT _higher")
+    pos, tp, fp = F.col("cum_pos"), F.col("tp"), F.col("fp")
+    term = _area_terms(pos, tp, fp, tp - pos, fp - F.col("cum_neg"), anchor)
+    return curve.groupBy(*keys).agg(_area(F.sum(term), F.sum(pos)).alias("auPRC"))
 
 
 def cumulative_auprc_cells(
@@ -374,17 +402,13 @@ def cumulative_auprc_cells(
     else:
         bounds = cell_bounds(cells) if bounds is None else bounds
         hi = ceil_to_interval(bounds.select(F.col("max_ms")).scalar(), interval_ms)
-    states = _expanded_states(cells, interval_ms, by, score_col, hi, since, until)
+    states = lambda counts, score: _running_states(counts, interval_ms, by, score, hi, since, until)
     keys = [*by, "timestamp"]
     edges = band_edges(cells, score_col, per_band)
     if num_bins is None:
-        curve = running_sums(states, keys, score_col, "cum_pos", "cum_neg", edges)
-        term = _area_terms(
-            F.col("cum_pos"), F.col("tp"), F.col("fp"), F.col("tp") - F.col("cum_pos"), F.col("fp") - F.col("cum_neg"), anchor
-        )
-        area = curve.groupBy(*keys).agg(_area(F.sum(term), F.max("P")).alias("auPRC"))
+        area = _cumulative_areas(cells, states, interval_ms, by, score_col, anchor, edges)
     else:
-        rc = running_sums(states, keys, score_col, "cum_pos", "cum_neg", edges)
+        rc = running_sums(_at_each_cutoff(states(cells, score_col), interval_ms), keys, score_col, "cum_pos", "cum_neg", edges)
         area = _binned_area(rc, keys, score_col, num_bins, anchor, edges)
     if not fill_grid:
         return area.select(*keys, "auPRC")
