@@ -1,16 +1,18 @@
 """The speed layer: live per-minute auPRC and scoring with model reload.
 
-State for the live series is *counts*, not areas (areas do not add): every
+State for the live series is *counts*, not areas (areas do not add). Every
 micro-batch writes the counts of its new records per (first cutoff, slot mask)
-to ``state/batch=<id>`` (overwritten on replay), and every few batches the summed
-state is written as a snapshot, so a batch reads one snapshot plus the batches
-after it rather than every batch folder ever written.  The series is then recomputed
-from all state for the cutoffs the batch can have changed: from the earlier of
-its first affected minute and the first cutoff not yet published.  A new model
-in the registry changes every value, so the whole series is recomputed with it;
-because state holds masks, re-scoring never touches raw records, and no value
-ever mixes scores of two models.  Late records are never dropped: they revise
-every later cutoff, so there is no watermark.
+to ``state/batch=<id>`` (overwritten on replay). All counts scored by the current
+model are stored too, with everything before the last hour merged into one row
+per score, so a batch reads those and the few batches after them, not the whole
+history. It recomputes the cutoffs it can have changed: from the earlier of its
+first affected minute and the first cutoff not yet published.
+
+A new model changes every value. Then, for records older than the merged part,
+and every few batches to keep those to be read few, all counts are scored again;
+because state holds masks, that never touches raw records, and no value ever
+mixes scores of two models. Late records are never dropped: they revise every
+later cutoff, so there is no watermark.
 """
 
 from __future__ import annotations
@@ -30,6 +32,16 @@ from clicklens.streaming.queue import QueueIngest
 MINUTE_MS = 60_000
 
 
+def _totals() -> list[Column]:
+    """How counts of the same key add up."""
+    return [F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")]
+
+
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` by the values of ``columns``, in place of what a replayed batch wrote there before."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 def registry_reader(path: str):
     """Loader of the model registry table at ``path`` (read afresh on every call)."""
 
@@ -43,16 +55,19 @@ class LiveAuprc:
     """``foreachBatch`` handler keeping the live metrics table current under the newest model."""
 
     def __init__(
-        self, archive_path, quarantine_path, state_path, live_path, staging_root, load_registry, interval_ms=MINUTE_MS, compact_every=20
+        self, archive_path, quarantine_path, state_path, live_path, staging_root, load_registry, interval_ms=MINUTE_MS, compact_every=20, recent_ms=60 * MINUTE_MS
     ):
+        """``recent_ms``, a multiple of ``interval_ms``, is how late a record may be without all counts being read again."""
         self.ingest = QueueIngest(archive_path, quarantine_path)
         self.state_path = state_path
         self.snapshot_path = state_path.rstrip("/") + "-snapshots"
+        self.scored_path = state_path.rstrip("/") + "-scored"
         self.live_path = live_path
         self.staging_root = staging_root
         self.load_registry = load_registry
         self.interval_ms = interval_ms
         self.compact_every = compact_every
+        self.recent_ms = recent_ms
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """All counts up to ``batch_id``: the newest snapshot at or before it plus the batches after it."""
@@ -72,47 +87,69 @@ class LiveAuprc:
         state = parts[0]
         for extra in parts[1:]:
             state = state.unionByName(extra)
-        return state.groupBy("fc", "mask").agg(
-            F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
-        )
-
-    def _maybe_compact(self, state: DataFrame, batch_id: int) -> None:
-        """Every ``compact_every`` batches, write the summed state as ``upto=<batch_id>`` (overwritten on replay)."""
-        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            snapshot = state.withColumn("upto", F.lit(batch_id).cast("bigint"))
-            snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshot_path)
+        return state.groupBy("fc", "mask").agg(*_totals())
+
+    def _score_all(self, spark: SparkSession, release: M.Release, batch_id: int, compact: bool = False) -> DataFrame:
+        """All counts up to ``batch_id`` under ``release``, stored for later batches; ``compact`` also stores them by mask."""
+        state = materialize(self._state(spark, batch_id))
+        upto = F.lit(batch_id).cast("bigint")
+        if compact:
+            _replace_partitions(state.withColumn("upto", upto), self.snapshot_path, "upto")
+        scored = M.score(state, release, keep_margin=False)
+        newest = state.agg(F.max("fc")).first()[0]
+        if newest is not None:
+            settled = F.lit(newest - self.recent_ms).cast("bigint")
+            merged = scored.groupBy(F.greatest("fc", settled).alias("fc"), "score").agg(*_totals())
+            stamps = {"trained_at_ms": F.lit(release.trained_at_ms).cast("bigint"), "settled": settled, "upto": upto}
+            _replace_partitions(merged.withColumns(stamps), self.scored_path, *stamps)
+        return scored
+
+    def _recent_counts(self, spark: SparkSession, release: M.Release, since: int, batch_id: int) -> DataFrame | None:
+        """Counts that give every cutoff from ``since`` on: the newest stored scores and the batches after them."""
+        stored = read_if_written(spark, self.scored_path)
+        if stored is None:
+            return None
+        usable = stored.where((F.col("trained_at_ms") == release.trained_at_ms) & (F.col("settled") <= since) & (F.col("upto") < batch_id))
+        newest = usable.agg(F.max("upto")).first()[0]
+        if newest is None:
+            return None
+        later = spark.read.parquet(self.state_path).where((F.col("batch") > newest) & (F.col("batch") <= batch_id))
+        columns = ["fc", "score", "pos", "n", "min_ts", "max_ts"]
+        return usable.where(F.col("upto") == newest).select(columns).unionByName(M.score(later, release, keep_margin=False).select(columns))
 
     def start_from(self, observations: DataFrame) -> None:
         """Begin with what the batch layer has: its counts are the first snapshot, its series the first live table."""
         spark = observations.sparkSession
         cells = E.time_cells(X.with_mask(observations), self.interval_ms, (), ("mask",)).withColumn("upto", F.lit(-1).cast("bigint"))
-        cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshot_path)
+        _replace_partitions(cells, self.snapshot_path, "upto")
         release = M.newest_release(self.load_registry(spark))
-        scored = M.score(self._state(spark, -1), release, keep_margin=False)
-        series = E.cumulative_auprc_cells(scored, self.interval_ms, "one")
+        series = E.cumulative_auprc_cells(self._score_all(spark, release, -1), self.interval_ms, "one")
         T.replace_metrics(E.stamp_metrics(series, release.trained_at_ms), self.live_path)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         new_rows = self.ingest.ingest(batch_df, batch_id)
         cells = E.time_cells(X.with_mask(new_rows), self.interval_ms, (), ("mask",)).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.state_path)
+        _replace_partitions(cells, self.state_path, "batch")
         # The grid starts at the earliest time's own minute, where a record exactly on it does not count yet.
         first_new = cells.agg(F.min(E.ceil_to_interval(F.col("min_ts"), self.interval_ms))).collect()[0][0]
         release = M.newest_release(self.load_registry(spark))
         live = read_if_written(spark, self.live_path)
-        since = None
+        compact = bool(self.compact_every) and batch_id % self.compact_every == self.compact_every - 1
+        since = counts = None
         if live is not None:
             stamp = live.agg(F.max("classifierLastRetrained").alias("m"), F.max("timestamp").alias("t")).collect()[0]
             if stamp["m"] == release.trained_at_ms:
                 if first_new is None:
-                    self._maybe_compact(materialize(self._state(spark, batch_id)), batch_id)
+                    if compact:
+                        self._score_all(spark, release, batch_id, compact)
                     return  # nothing new and the same model: the table is current
                 since = min(int(first_new), int(stamp["t"]) + self.interval_ms)
-        totals = materialize(self._state(spark, batch_id))
-        self._maybe_compact(totals, batch_id)
-        scored = M.score(totals, release, keep_margin=False)
-        series = E.cumulative_auprc_cells(scored, self.interval_ms, "one", since=since)
+        if since is not None and not compact:
+            counts = self._recent_counts(spark, release, since, batch_id)
+        if counts is None:
+            counts = self._score_all(spark, release, batch_id, compact)
+        series = E.cumulative_auprc_cells(materialize(counts), self.interval_ms, "one", since=since)
         series = E.stamp_metrics(series, release.trained_at_ms)
         T.upsert_metrics(spark, series, self.live_path, self.staging_root, check_unique=False)
 

@@ -113,6 +113,34 @@ def test_live_series_equals_batch_and_follows_new_models(spark, tmp_dir):
     assert all(abs(live2[k][0] - expected2[k]) < 1e-12 and live2[k][1] == new.trained_at_ms for k in expected2)
 
 
+@pytest.mark.parametrize("recent_ms, all_counts_read", [(3_600_000, [0]), (60_000, [0, 3])])
+def test_live_series_does_not_depend_on_batches(spark, tmp_dir, recent_ms, all_counts_read):
+    """A late first record, exactly on a minute, arrives in the last of four batches."""
+    reg = f"{tmp_dir}/registry"
+    releases(spark, reg, [M.Release(1, BASE_MS - 10, -1.5, weights(7))])
+    minute = BASE_MS - BASE_MS % 60_000
+    arrived = dt.datetime.fromtimestamp(BASE_MS / 1000 + 600, dt.timezone.utc)
+    late = ("ad-impressions", 0, 999, None, f"{minute}\t1\taa\tb".encode(), arrived, 0)
+    recs = make_records(80, 8)
+    tables, read = [], []
+
+    class Watched(LV.LiveAuprc):
+        def _score_all(self, spark, release, batch_id, compact=False):
+            read.append(batch_id)
+            return super()._score_all(spark, release, batch_id, compact)
+
+    for parts in ([recs + [late]], [recs[:30], recs[30:50], recs[50:65], recs[65:] + [late]]):
+        work = f"{tmp_dir}/work{len(parts)}"
+        handler = Watched(f"{work}/a", f"{work}/q", f"{work}/state", f"{work}/live", f"{work}/stage", LV.registry_reader(reg), recent_ms=recent_ms)
+        read.clear()
+        for batch_id, part in enumerate(parts):
+            handler(spark.createDataFrame(part, Q.QUEUE_SCHEMA), batch_id)
+        tables.append({r.timestamp: r.auPRC for r in spark.read.parquet(f"{work}/live").collect()})
+    assert read == all_counts_read
+    assert min(tables[0]) == minute and tables[0].keys() == tables[1].keys()
+    assert all(tables[1][k] == pytest.approx(v, abs=1e-12) for k, v in tables[0].items())
+
+
 def test_score_with_reload_uses_release_known_at_arrival(spark, tmp_dir):
     src, work, reg = f"{tmp_dir}/src", f"{tmp_dir}/work", f"{tmp_dir}/registry"
     recs = make_records(30, 6)
