@@ -22,7 +22,8 @@ from clicklens.sources.tables import read_table
 RAW = "script style textarea template noscript iframe svg math object"
 #: Elements that are never part of an article.
 ASIDE = frozenset("head nav header footer aside form button select menu dialog".split())
-#: Words in class, id or role that name page furniture.
+#: Words in class, id or role that name page furniture. At the start of a name they always do; later in one, as in
+#: "has-sidebar" or "site-footer", only if the element doesn't hold most of the page's text. The same goes for forms.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
@@ -47,16 +48,33 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 THRESHOLD = 0.3
 
 
+def furniture(tag: str, marks: str) -> int:
+    """2 for an element that is page furniture, 1 for one that may also wrap the page's text, else 0."""
+    if tag in ("html", "body", "main", "article"):
+        return 0
+    if tag in ASIDE and tag != "form":
+        return 2
+    names = [re.split("[_-]+", name.strip("_-")) for name in marks.split()]
+    if any(name[0] in FURNITURE for name in names):
+        return 2
+    return int(tag == "form" or any(not FURNITURE.isdisjoint(name) for name in names))
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Each block of text outside page furniture: its tag path, its text and the characters in links."""
+    """Each block of text outside page furniture: its tag path, its text and the characters in links.
+
+    An element that holds ``main``, or a possible wrapper with most of the text, is no furniture.
+    """
     found, parts, links, hidden = [], [], 0, 0
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with its class, whether it is furniture
+    stack: list[tuple[str, str, int, int]] = []  # tag, tag with its class, whether it is furniture, its number
+    wrappers: set[int] = set()
 
     def flush() -> None:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            found.append((tuple(label for tag, label, _ in stack if tag in BLOCK), text, links))
+            unsure = [number for _, _, kind, number in stack if kind == 1]
+            found.append((tuple(label for tag, label, *_ in stack if tag in BLOCK), text, links, unsure))
         parts.clear()
         links = 0
 
@@ -65,14 +83,14 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if end > at and not hidden:
             piece = html.unescape(page[at:end])
             parts.append(piece)
-            if any(tag == "a" for tag, _, _ in stack[-4:]):
+            if any(tag == "a" for tag, *_ in stack[-4:]):
                 links += len(piece)
 
     def close(to: int) -> None:
         nonlocal hidden
-        if any(tag in BLOCK for tag, _, _ in stack[to:]):
+        if any(tag in BLOCK for tag, *_ in stack[to:]):
             flush()
-        hidden -= sum(aside for _, _, aside in stack[to:])
+        hidden -= sum(kind == 2 for _, _, kind, _ in stack[to:])
         del stack[to:]
 
     def open_element(kinds: tuple[str, ...]) -> int | None:
@@ -109,13 +127,23 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if tag in BLOCK:
                 flush()
             marks = " ".join(m.strip("\"'") for m in MARKS.findall(token[4])).lower() if token[4] else ""
-            page_itself = tag in ("html", "body", "main", "article")
-            aside = tag in ASIDE or not page_itself and not FURNITURE.isdisjoint(re.split(r"[\s_-]+", marks))
-            stack.append((tag, f"{tag}.{marks}" if marks else tag, aside))
-            hidden += aside
+            if tag == "main":
+                wrappers.update(number for *_, number in stack)
+                stack[:] = [(name, label, 0, number) for name, label, _, number in stack]
+                hidden = 0
+            kind = furniture(tag, marks)
+            if kind and any(name in ("article", "main") for name, *_ in stack):
+                kind = 2  # what stands inside the article can't wrap it
+            stack.append((tag, f"{tag}.{marks}" if marks else tag, kind, at))
+            hidden += kind == 2
     text_until(len(page))
     flush()
-    return found
+    held = defaultdict(int)
+    for _, text, links, unsure in found:
+        for number in [0, *unsure]:
+            held[number] += max(0, len(text) - links)
+    wrappers.update(number for number, size in held.items() if 2 * size > held[0])
+    return [(path, text, links) for path, text, links, unsure in found if wrappers.issuperset(unsure)]
 
 
 def main_text(page: str | None) -> str:

@@ -25,6 +25,22 @@ def test_articles(body, text):
     assert main_text(FRAME.format(body)) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["div class='content has-sidebar'", "div class=no-sidebar", "div class='page with-nav'", "form id=aspnetForm", "div class=sidebar-right"],
+)
+def test_wrapped_pages(wrapper):
+    tag = wrapper.split()[0]
+    inner = "article" if "right" not in wrapper else "main"
+    body = f"<{wrapper}><{inner}><p>The text, at last, of this page.</p></{inner}><div class=site-footer>Imprint.</div></{tag}>"
+    assert main_text(FRAME.format(body)) == "The text, at last, of this page."
+
+
+def test_long_comments_stay_out():
+    comments = "<div class='comments-area'><article><p>I disagree, entirely, with all of this.</p></article></div>" * 9
+    assert main_text(FRAME.format(f"<div><p>A short text, in full.</p></div>{comments}")) == "A short text, in full."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p>") == main_text("<script>x") == ""
     assert main_text("plain text only") == "plain text only"
