@@ -2,7 +2,8 @@
 
 Every block of text has a root-to-leaf tag path. Per path, text length and punctuation are averaged over
 its blocks, smoothed with neighbouring blocks in page order, fused into one score and compared with the
-page's best path. Articles repeat a path with long, punctuated text; menus and notices do not.
+page's best path. Articles repeat a path with long, punctuated text; menus and notices do not. The scores
+choose the element that holds the article; of that element, every block outside page furniture is kept.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def furniture(tag: str, marks: str) -> int:
     return int(tag == "form" or any(not FURNITURE.isdisjoint(name) for name in names))
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Each block of text outside page furniture: its tag path, its text and the characters in links.
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
+    """Each block of text outside page furniture: tag path, text, characters in links, and the path's element numbers.
 
     An element that holds ``main``, or a possible wrapper with most of the text, is no furniture.
     """
@@ -74,7 +75,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         text = " ".join("".join(parts).split())
         if text:
             unsure = [number for _, _, kind, number in stack if kind == 1]
-            found.append((tuple(label for tag, label, *_ in stack if tag in BLOCK), text, links, unsure))
+            path = [(label, number) for tag, label, _, number in stack if tag in BLOCK]
+            found.append((tuple(label for label, _ in path), text, links, tuple(number for _, number in path), unsure))
         parts.clear()
         links = 0
 
@@ -139,11 +141,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     text_until(len(page))
     flush()
     held = defaultdict(int)
-    for _, text, links, unsure in found:
+    for _, text, links, _, unsure in found:
         for number in [0, *unsure]:
             held[number] += max(0, len(text) - links)
     wrappers.update(number for number, size in held.items() if 2 * size > held[0])
-    return [(path, text, links) for path, text, links, unsure in found if wrappers.issuperset(unsure)]
+    return [block for *block, unsure in found if wrappers.issuperset(unsure)]
 
 
 def main_text(page: str | None) -> str:
@@ -151,22 +153,32 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if not found:
         return ""
-    if any("article" in (label.split(".")[0] for label in path) for path, _, _ in found):
-        found = [b for b in found if any(label.split(".")[0] == "article" for label in b[0])]
+    tags = lambda path: [label.split(".")[0] for label in path]
+    articles = [numbers[tags(path).index("article")] if "article" in tags(path) else None for path, _, _, numbers in found]
+    if any(articles):
+        found, articles = [b for b, a in zip(found, articles) if a], [a for a in articles if a]
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text, links in found:
+    for path, text, links, _ in found:
         entry = sums[path]
         entry[0] += max(0, len(text) - links)
         entry[1] += len(PUNCTUATION.findall(text))
         entry[2] += 1
     fused = {path: log2(1 + chars / n) + log2(1 + marks / n) for path, (chars, marks, n) in sums.items()}
-    row = [fused[path] for path, _, _ in found]
+    row = [fused[path] for path, *_ in found]
     row = [row[0], *row, row[-1]]
     smooth = defaultdict(float)
-    for i, (path, _, _) in enumerate(found):
+    for i, (path, *_) in enumerate(found):
         smooth[path] += (row[i] + 2 * row[i + 1] + row[i + 2]) / 4 / sums[path][2]
-    least = THRESHOLD * max(smooth.values())
-    return "\n".join(text for path, text, _ in found if smooth[path] >= least)
+    best = max(smooth.values())
+    good = [smooth[path] >= THRESHOLD * best for path, *_ in found]
+    if any(articles):
+        whole = {article for article, passed in zip(articles, good) if passed}
+    else:
+        whole = {
+            numbers[-2] for path, _, _, numbers in found
+            if smooth[path] == best and len(path) > 1 and tags(path)[-2] not in ("html", "body")
+        }
+    return "\n".join(text for (_, text, _, numbers), passed in zip(found, good) if passed or not whole.isdisjoint(numbers))
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -36,6 +36,14 @@ def test_wrapped_pages(wrapper):
     assert main_text(FRAME.format(body)) == "The text, at last, of this page."
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_blocks_stay(tag):
+    long = "<p>" + "A sentence, with some words. " * 14 + "</p>"
+    short = "<table><tr><td>7</td><td>12</td></tr></table><ul><li>x</li><li>y</li></ul><ol><li><a href=/a>linked</a></li></ol>"
+    lines = main_text(FRAME.format(f"<{tag}>{long}{long}{short}{long}</{tag}>")).split("\n")
+    assert len(lines) == 8 and lines[2:7] == ["7", "12", "x", "y", "linked"]
+
+
 def test_long_comments_stay_out():
     comments = "<div class='comments-area'><article><p>I disagree, entirely, with all of this.</p></article></div>" * 9
     assert main_text(FRAME.format(f"<div><p>A short text, in full.</p></div>{comments}")) == "A short text, in full."
