@@ -1,9 +1,11 @@
 """Fuzzy passages that repeat across documents, by collinear chaining.
 
-Documents share seeds: 5-word shingles that are the smallest of some window, so any 20 equal words share one.
-Every seed is matched with the first document that has it, never with all. Matches of two documents that keep
-their order are chained, with costs for gaps, through a Fenwick tree of prefix maxima. Each chain is aligned
-word by word, and aligned stretches of one document that touch form a passage.
+Documents share keys: shingles of 5 words, and of 10, that their hash selects, whatever stands around them. Every
+key is matched with the first document that has it, never with all. Two short keys or one long key in common
+name a source, even when all other phrases of the passage were first used elsewhere. The stretches of both
+documents around such keys are then compared by all their 5-word shingles. Matches that keep their order are
+chained, with costs for gaps, through a Fenwick tree of prefix maxima. Each chain is aligned word by word, and
+aligned stretches of one document that touch form a passage.
 """
 
 from __future__ import annotations
@@ -17,37 +19,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.frames import written
-from clicklens.llm.textbytes import RangeHashes, flat, shingles, slices, window_minima, words
+from clicklens.llm.textbytes import BASE, RangeHashes, flat, shingles, slices, words
 from clicklens.sources.tables import read_table
 
-SEED_WORDS, WINDOW = 5, 16
+SEED_WORDS = 5
+#: Words of a key, and one in how many such shingles is a key.
+KEYS = {SEED_WORDS: 3, 10: 6}
 #: Words that a repeated passage has at least, and the share of them that agree with their source.
 MIN_WORDS, SIMILARITY = 50, 0.8
 #: Cost of a skipped word against 5 points for a seed; longest gap inside a chain; words looked at beyond its ends.
-GAP_COST, MAX_GAP, MARGIN = 0.05, 40, 40
+GAP_COST, MAX_GAP, MARGIN = 0.05, 40, 100
 
 
-def with_seeds(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by its seeds: their hashes, word positions, and whether it is the seed's first place there."""
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by its keys: hash, word position, whether it is a long one, and whether it is its first place.
+
+    A key that comes again within 50 words is left out there, so that a text of one repeated word has few keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = flat(pc.utf8_lower(batch["text"]))
             starts, ends, first = words(data, offsets)
-            hashes, index = shingles(RangeHashes(data)(starts, ends), first, SEED_WORDS)
-            row = np.searchsorted(first, index, "right") - 1
-            at = window_minima(hashes, WINDOW)
-            at = np.unique(at[row[: len(at)] == row[WINDOW - 1 :][: len(at)]]) if len(at) else at
-            seed, row, position = hashes[at].view(np.int64), row[at], index[at] - first[row[at]]
-            order = np.lexsort((position, seed, row))
-            lead = np.ones(len(at), bool)
-            lead[order[1:]] = (seed[order[1:]] != seed[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
-            ids = batch["id"].take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(seed), pa.array(position.astype(np.int32)), pa.array(lead)], names=["id", "seed", "at", "lead"]
-            )
-
-    return docs.mapInArrow(run, "id long, seed long, at int, lead boolean")
+            of_words = RangeHashes(data)(starts, ends)
+            for width, every in KEYS.items():
+                hashes, index = shingles(of_words, first, width)
+                picked = hashes % np.uint64(every) == 0
+                key, index = hashes[picked].view(np.int64), index[picked]
+                row = np.searchsorted(first, index, "right") - 1
+                position = index - first[row]
+                order = np.lexsort((position, key, row))
+                key, row, position = key[order], row[order], position[order]
+                lead = np.ones(len(key), bool)
+                lead[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
+                kept = lead.copy()
+                kept[1:] |= position[1:] - position[:-1] >= MIN_WORDS
+                columns = [
+                    batch["id"].take(pa.array(row[kept])), pa.array(key[kept]), pa.array(position[kept].astype(np.int32)),
+                    pa.array(np.full(int(kept.sum()), width > SEED_WORDS)), pa.array(lead[kept]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "at", "long", "lead"])
+
+    return docs.mapInArrow(run, "id long, key long, at int, long boolean, lead boolean")
 
 
 def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
@@ -93,34 +106,59 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
 
 
 def chained(group: pa.Table) -> pa.Table:
-    """Chains of all document pairs in one group, each with its matches."""
+    """The stretches to compare for all document pairs in one group: around each chain of two keys or a long one."""
     group = group.sort_by([("id", "ascending"), ("source", "ascending"), ("at", "ascending"), ("source_at", "ascending")])
-    ids, sources, at, source_at = (group[c].to_numpy() for c in ("id", "source", "at", "source_at"))
+    ids, sources, at, source_at, long = (group[c].to_numpy() for c in ("id", "source", "at", "source_at", "long"))
     new = np.flatnonzero((np.diff(ids) != 0) | (np.diff(sources) != 0)) + 1
     out = []
     for a, b in zip([0, *new], [*new, len(ids)]):
-        for links in chain(at[a:b], source_at[a:b]) if b > a else []:
-            if len(links) > 1:
+        if b - a < 2 and not long[a:b].any():
+            continue
+        for links in chain(at[a:b], source_at[a:b]):
+            if len(links) > 1 or long[a + links[0]]:
                 x, y = at[a:b][links], source_at[a:b][links]
-                out.append((ids[a], sources[a], max(x[0] - MARGIN, 0), x[-1] + MARGIN, max(y[0] - MARGIN, 0), y[-1] + MARGIN, x, y))
-    names = ["id", "source", "start", "end", "source_start", "source_end", "at", "source_at"]
-    kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())] * 2
+                out.append((ids[a], sources[a], max(x[0] - MARGIN, 0), x[-1] + MARGIN, max(y[0] - MARGIN, 0), y[-1] + MARGIN))
+    names = ["id", "source", "start", "end", "source_start", "source_end"]
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 4
     return pa.table([pa.array([o[k] for o in out], kind) for k, kind in enumerate(kinds)], names=names)
 
 
 def with_words(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by the packed 32-bit hashes of its words from ``start`` to ``end``."""
+    """For each of a row's ``spans``, from ``start`` to ``end``, the packed 32-bit hashes of those words of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = flat(pc.utf8_lower(batch["text"]))
             starts, ends, first = words(data, offsets)
             hashes = (RangeHashes(data)(starts, ends) >> np.uint64(32)).astype(np.uint32)
-            spans = zip(first[:-1], first[1:], batch["start"].to_pylist(), batch["end"].to_pylist())
-            packed = pa.array([hashes[a + s : min(a + e, b)].tobytes() for a, b, s, e in spans], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["start"], batch["end"], packed], names=["id", "start", "end", "words"])
-
-    return docs.select("id", "start", "end", "text").mapInArrow(run, "id long, start int, end int, words binary")
+            for i, a, b, spans in zip(batch["id"].to_pylist(), first[:-1], first[1:], batch["spans"]):
+                spans = [(s["start"], s["end"]) for s in spans.as_py()]
+                for part in (spans[k : k + 100] for k in range(0, len(spans), 100)):
+                    packed = pa.array([hashes[a + s : min(a + e, b)].tobytes() for s, e in part], pa.binary())
+                    columns = [pa.array([i] * len(part), pa.int64()), *(pa.array(side, pa.int32()) for side in zip(*part)), packed]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "end", "words"])
+
+    return docs.select("id", "spans", "text").mapInArrow(run, "id long, start int, end int, words binary")
+
+
+def equal_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where 5-word shingles of ``a`` stand in ``b`` (the first place there): ends and every 16th of each equal run."""
+    if min(len(a), len(b)) < SEED_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = []
+    for side in (a, b):
+        value = np.zeros(len(side) - SEED_WORDS + 1, np.uint64)
+        for j in range(SEED_WORDS):
+            value = value * np.uint64(BASE) + side[j : j + len(value)]
+        hashes.append(value)
+    values, places = np.unique(hashes[1], return_index=True)
+    found = np.minimum(np.searchsorted(values, hashes[0]), len(values) - 1)
+    x = np.flatnonzero(values[found] == hashes[0])
+    y = places[found[x]]
+    new = np.ones(len(x) + 1, bool)
+    new[1:-1] = (np.diff(x) != 1) | (np.diff(y) != 1)
+    kept = new[:-1] | new[1:] | (x % 16 == 0)
+    return x[kept], y[kept]
 
 
 def reach(equal: np.ndarray) -> int:
@@ -149,22 +187,25 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
     return x[0] - left, x[-1] + right, int(y[-1] + right - y[0] + left), agreeing
 
 
-def aligned(chains: DataFrame) -> DataFrame:
-    """Align every chain with the ``words`` and ``source_words`` around it and keep those that agree well enough."""
+def aligned(pairs: DataFrame) -> DataFrame:
+    """Chain and align the ``words`` and ``source_words`` of every pair of stretches; keep what agrees well enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for r in batch.to_pylist():
-                a, b = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["source_words"], np.uint32)
-                x, y = np.array(r["at"]) - r["start"], np.array(r["source_at"]) - r["source_start"]
-                start, end, length, agreeing = align(a, b, x, y)
-                if agreeing >= SIMILARITY * max(end - start, length):
-                    out.append((r["id"], r["source"], int(start + r["start"]), int(end + r["start"])))
+            ids, sources, starts = (batch[c].to_numpy() for c in ("id", "source", "start"))
+            for i, sides in enumerate(zip(batch["words"], batch["source_words"])):
+                a, b = (np.frombuffer(side.as_buffer(), np.uint32) for side in sides)
+                x, y = equal_places(a, b)
+                for links in chain(x, y) if len(x) > 1 else []:
+                    if len(links) > 1:
+                        start, end, length, agreeing = align(a, b, x[links], y[links])
+                        if agreeing >= SIMILARITY * max(end - start, length):
+                            out.append((ids[i], sources[i], start + starts[i], end + starts[i]))
             columns = [pa.array([o[k] for o in out], pa.int64()) for k in range(4)]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "source", "start", "end"])
 
-    return chains.mapInArrow(run, "id long, source long, start long, end long")
+    return pairs.mapInArrow(run, "id long, source long, start long, end long")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,26 +214,29 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Returns per passage the document's ``key``, its first word ``start_word``, ``end_word`` after its last, and
     ``source_ids``, the documents it was matched with. Words are split at ASCII white space; case is ignored. Null,
     empty and short texts have no passages; repeated rows count as one document. A stretch that says the same few
-    words over and over has a single seed and is no passage; repetition inside a text is for the quality rules.
+    words over and over has a single place for them and is no passage; repetition inside a text is for the quality rules.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    seeds = written(with_seeds(rows), "seeds")
-    first = seeds.where("lead").groupBy("seed").agg(
+    keys = written(with_keys(rows), "keys")
+    first = keys.where("lead").groupBy("key").agg(
         F.min("id").alias("source"), F.min_by("at", "id").alias("source_at"), F.max("id").alias("last")
     )
-    shared = written(first.where("source < last").drop("last"), "shared-seeds")
-    matches = written(seeds.join(shared, "seed").where("id > source").select("id", "at", "source", "source_at").distinct(), "matches")
+    shared = written(first.where("source < last").drop("last"), "shared-keys")
+    matches = keys.join(shared, "key").where("id > source").select("id", "at", "source", "source_at", "long").distinct()
+    matches = written(matches, "matches")
     groups = max(1, matches.count() // 100_000)
     grouped = matches.groupBy(F.pmod(F.xxhash64("id", "source"), F.lit(groups)).alias("group"))
-    kinds = "id long, source long, start int, end int, source_start int, source_end int, at array<int>, source_at array<int>"
+    kinds = "id long, source long, start int, end int, source_start int, source_end int"
     chains = written(grouped.applyInArrow(chained, kinds), "chains")
 
     regions = chains.select("id", "start", "end").unionByName(
         chains.select(F.col("source").alias("id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"))
     )
-    stretches = written(with_words(rows.dropDuplicates(["id"]).join(written(regions.distinct(), "regions"), "id")), "stretches")
+    spans = written(regions.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "regions")
+    stretches = written(with_words(rows.dropDuplicates(["id"]).join(spans, "id")), "stretches")
     of_source = stretches.toDF("source", "source_start", "source_end", "source_words")
     pairs = chains.join(stretches, ["id", "start", "end"]).join(of_source, ["source", "source_start", "source_end"])
+    pairs = pairs.select("id", "source", "start", "words", "source_words")
 
     before = Window.partitionBy("id").orderBy("start", "end", "source")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))

@@ -41,6 +41,22 @@ def test_planted_passages(spark):
     assert passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_source_of_common_phrases(spark):
+    """Exact copies whose short phrases were nearly all used by unrelated documents before."""
+    rng = random.Random(5)
+    make = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    copied = [make(60) for _ in range(40)]
+    docs = []
+    for words in copied:
+        docs += [make(20) + words[i : i + 7] + make(20) for i in range(0, 54, 2) if rng.random() < 0.9]
+    first = len(docs)
+    docs += [make(30) + words + make(30) for words in copied * 2]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.repeated_passages(frame).collect()}
+    assert set(found) >= set(range(first + 40, first + 80))
+    assert all(i - 40 in found[i].source_ids for i in range(first + 40, first + 80))
+
+
 def test_chain_is_best():
     rng = np.random.default_rng(2)
     for _ in range(50):
