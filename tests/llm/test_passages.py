@@ -57,6 +57,21 @@ def test_source_of_common_phrases(spark):
     assert all(i - 40 in found[i].source_ids for i in range(first + 40, first + 80))
 
 
+def test_changed_words(spark):
+    """Passages of 60 to 100 words in which one word in 10, 7 or 6 differs are found in nearly all cases."""
+    rng = random.Random(6)
+    make = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    docs, copies = [], []
+    for i in range(300):
+        words = make([60, 80, 100][i % 3])
+        changed = set(rng.sample(range(1, len(words) - 1), len(words) // [10, 7, 6][i // 3 % 3]))
+        docs.append((i, " ".join(make(30) + words + make(30))))
+        copies.append((1000 + i, " ".join(make(30) + [f"new{i}x{j}" if j in changed else w for j, w in enumerate(words)] + make(30))))
+    found = {r.doc_id: r.source_ids for r in passages.repeated_passages(spark.createDataFrame(docs + copies, "doc_id long, text string")).collect()}
+    assert all(i - 1000 in sources for i, sources in found.items())
+    assert len(found) >= 0.97 * len(copies)
+
+
 def test_chain_is_best():
     rng = np.random.default_rng(2)
     for _ in range(50):
