@@ -1,6 +1,6 @@
 """Quality rules from cross-document line frequency, in DataFrame functions only.
 
-Lines are normalised and hashed, and counted over the distinct texts of their host. Lines above the limits
+Lines are normalised and hashed, and counted over the distinct texts of their host. Lines above the limit
 are boilerplate; a document that loses too much of its text with them is depleted and rejected. A few plain
 measures of the text itself reject documents that are too short or that repeat themselves.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clicklens.llm.frames import written
 from clicklens.sources.tables import read_table
 
-#: A line is boilerplate of its host from this many distinct texts on, if they are also this share of the host's.
-MIN_TEXTS, MIN_SHARE = 10, 0.1
+#: A line is boilerplate of its host from this many distinct texts on, however many the host has.
+MIN_TEXTS = 10
 #: A document is depleted when it keeps fewer words than this, or less than this share of its words.
 MIN_WORDS, MIN_KEPT = 50, 0.5
 
@@ -68,14 +68,13 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source") -> DataFr
     )
 
 
-def boilerplate(lines: DataFrame, min_texts: int = MIN_TEXTS, min_share: float = MIN_SHARE) -> DataFrame:
+def boilerplate(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Lines (``_host``, ``line``) that stand in many distinct texts of their host; ``_same`` tells texts apart.
 
     Exact copies of one text count once, so copying a document does not turn it into boilerplate.
     """
-    texts = lines.groupBy("_host").agg(F.count_distinct("_same").alias("texts"))
-    counts = lines.groupBy("_host", "line").agg(F.count_distinct("_same").alias("n")).where(F.col("n") >= min_texts)
-    return counts.join(texts, "_host").where(F.col("n") >= min_share * F.col("texts")).select("_host", "line")
+    counts = lines.groupBy("_host", "line").agg(F.count_distinct("_same").alias("n"))
+    return counts.where(F.col("n") >= min_texts).select("_host", "line")
 
 
 def line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:

@@ -22,7 +22,7 @@ def expected(docs):
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
         counts = Counter(windows)
         repeated = {j for i, w in enumerate(windows) if counts[w] > 1 for j in range(i, i + 3)}
-        gone = sum(len(x) for x in lines_of(text) if common[host, tuple(x)] >= max(10, 0.1 * len(texts_with_lines(texts[host]))))
+        gone = sum(len(x) for x in lines_of(text) if common[host, tuple(x)] >= 10)
         left = len(words) - gone
         failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
         yield (
@@ -31,10 +31,6 @@ def expected(docs):
         )
 
 
-def texts_with_lines(texts):
-    return [t for t in texts if WORD.search(t)]
-
-
 def test_documents(spark, data_dir):
     for size in ("sf0.001", "odd"):
         base = os.path.join(data_dir, size)
@@ -42,6 +38,15 @@ def test_documents(spark, data_dir):
         assert sorted(map(tuple, judged_documents(spark, base).collect())) == sorted(expected(docs))
 
 
+def test_boilerplate_of_large_hosts(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(55))
+    notice = " ".join(f"notice{j}" for j in range(60))
+    docs = [(i, "large", f"{own(i)}\n{notice}" if i < 12 else own(i)) for i in range(400)]
+    rows = line_rules(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(12))
+    assert {r.n_boilerplate_words for r in rows if r.doc_id < 12} == {60}
+
+
 def test_boilerplate_depletes(spark):
     own = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
     notice = "Our  shop is OPEN daily " + " ".join(map(str, range(60)))
