@@ -8,6 +8,8 @@ rate by its posteriors times the domains' relative excess, so only a few numbers
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from clicklens.sources.tables import read_table
 
 #: Shares of the tokens that each language is to have.
 TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
-#: A domain with a smaller share of the tokens than this can't be mixed; its target goes to the others.
-LEAST_SHARE = 1e-3
 
 
 def fit_rates(
@@ -27,13 +27,19 @@ def fit_rates(
     """The rate of a document as an expression over its ``posteriors``; ``tokens`` also has its ``n_tokens``.
 
     Without ``total``, the mixture is as large as it must be for no domain to shrink. Fitting ends when every
-    domain is within ``precision`` of its target, or after ``steps`` steps.
+    domain is within ``precision`` of its target, or after ``steps`` steps. A domain that is no document's likeliest
+    can't be mixed: its target goes to the others. A warning names every target that is not met.
     """
     mass = lambda rate: [F.sum(F.col("n_tokens") * F.col("posteriors")[k] * rate) for k in range(len(classes))]
     sums = lambda rate: [x or 0.0 for x in tokens.agg(*mass(rate)).first()]
     rate = F.lit(1.0)
     have = sums(rate)
-    used = [k for k, c in enumerate(classes) if targets.get(c, 0) > 0 and have[k] > LEAST_SHARE * sum(have)]
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
+    real = {r.k for r in tokens.where("n_tokens > 0").select(likeliest.alias("k")).distinct().collect()}
+    used = [k for k, c in enumerate(classes) if targets.get(c, 0) > 0 and k in real]
+    absent = [c for c, target in targets.items() if target > 0 and c not in [classes[k] for k in used]]
+    if absent and real:
+        warnings.warn(f"targets not met, for want of documents: {', '.join(map(str, absent))}", stacklevel=2)
     if not used:
         return rate
     share = {k: targets[classes[k]] / sum(targets[classes[j]] for j in used) for k in used}
@@ -46,6 +52,9 @@ def fit_rates(
         excess = [F.col("posteriors")[k] * F.lit((now[k] - g) / have[k]) for k, g in goal.items() if have[k]]
         rate = F.greatest(F.lit(0.0), rate - sum(excess[1:], excess[0]))
         now = sums(rate)
+    unmet = [f"{classes[k]} ({now[k] / total:.4f} for {g / total:.4f})" for k, g in goal.items() if abs(now[k] - g) > precision * total]
+    if unmet:
+        warnings.warn(f"targets not met after {steps} steps: {', '.join(unmet)}", stacklevel=2)
     return rate
 
 

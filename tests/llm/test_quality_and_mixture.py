@@ -44,6 +44,15 @@ def test_mixture_meets_targets(spark, base):
     assert mixed.columns == docs.columns and mixed.count() == out.agg(F.sum("copies")).first()[0]
 
 
+def test_rare_domain_meets_its_target(spark):
+    rows = [(1000, [0.9999, 0.0001, 0.0])] * 1999 + [(1000, [0.01, 0.99, 0.0])]
+    tokens = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>")
+    with pytest.warns(UserWarning, match="want of documents: fr"):
+        rate = mixture.fit_rates(tokens, ["en", "es", "fr"], {"en": 0.8, "es": 0.15, "fr": 0.05})
+    en, es = tokens.agg(*[F.sum(F.col("n_tokens") * F.col("posteriors")[k] * rate) for k in range(2)]).first()
+    assert abs(es / (en + es) - 0.15 / 0.95) < 0.01
+
+
 def test_rates_stay_nonnegative(spark):
     rows = spark.createDataFrame([(10, [0.9, 0.1]), (10, [0.2, 0.8]), (0, [0.5, 0.5])], "n_tokens long, posteriors array<double>")
     rate = mixture.fit_rates(rows, ["a", "b"], {"a": 1.0, "b": 0.0}, total=9.0)
