@@ -1,8 +1,7 @@
-"""Near-duplicate documents: an n-gram Jaccard join with a MinHash LSH forest and exact verification.
+"""Near-duplicate documents: an n-gram Jaccard join with banded MinHash LSH and exact verification.
 
-Each tree of the forest holds the documents' signatures as a prefix trie: documents that share a prefix stand
-together when sorted. Matching starts with whole signatures and shortens the prefix until the trees together
-find pairs at the threshold with the wanted probability. Documents that share a prefix form clusters, and
+Each tree is one band: a hash of the signature's first values. Their number is computed beforehand, so that the
+trees together find pairs at the threshold with the wanted probability. Documents that share a band form clusters, and
 inside them every pair of texts is compared exactly, in blocks, so large groups of near copies are counted
 without writing their pairs.
 """
