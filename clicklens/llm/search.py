@@ -4,6 +4,8 @@ Documents are cut into blocks of an inverted index. In a block a query takes its
 rarest first, and keeps an accumulator for each document met. Once the terms that remain cannot lift a new document
 to the k-th best partial score, no more accumulators are made, and only documents that have one are
 updated, exactly. The best of all blocks are then ranked together.
+
+Terms are runs of ASCII letters, digits and all characters beyond ASCII; only A-Z are lower-cased.
 """
 
 from __future__ import annotations
@@ -18,39 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from clicklens.llm.frames import written
-from clicklens.llm.textbytes import NO_LETTER, flat, slices
+from clicklens.llm.textbytes import NO_LETTER, lower_words, slices
 from clicklens.sources.tables import read_table
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-
-
-def term_arrays(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms of the texts, in order, and each text's first place among them (one more at the end).
-
-    Terms are runs of ASCII letters, digits and all other characters beyond ASCII; only A-Z are lower-cased.
-    """
-    data, offsets = flat(column)
-    inside = ~NO_LETTER[data]
-    start = inside.copy()
-    start[1:] &= ~inside[:-1]
-    cuts = offsets[:-1][np.diff(offsets) > 0]
-    start[cuts] = inside[cuts]
-    letters = LOWER[data[inside]]
-    begins = np.flatnonzero(start[inside])
-    first = np.concatenate([[0], np.cumsum(start)])[offsets]
-    ends = pa.py_buffer(np.append(begins, len(letters)).astype(np.int64))
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, ends, pa.py_buffer(letters)]), first
-
 
 def query_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
     """The distinct terms of each query: ``item`` and ``term``. Null texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found, first = term_arrays(batch["text"])
+            found, _, first = lower_words(batch["text"], NO_LETTER)
             item = batch["item"].take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(first))))
-            yield pa.RecordBatch.from_arrays([item, found.cast(pa.large_string()).cast(pa.string())], names=["item", "term"])
+            yield pa.RecordBatch.from_arrays([item, found.cast(pa.string())], names=["item", "term"])
 
     rows = queries.select(F.col(key).alias("item"), F.col(text).alias("text"))
     return rows.mapInArrow(run, StructType([rows.schema["item"], StructField("term", StringType())])).distinct()
@@ -58,7 +39,7 @@ def query_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
 
 def postings(docs: DataFrame, key: str, text: str, vocabulary: pa.Array) -> DataFrame:
     """Per row with any term: ``doc``, its number of terms, and which terms of ``vocabulary`` it has how often."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary.cast(pa.large_binary()))
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary.cast(pa.large_string()))
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     lists = ArrayType(IntegerType())
     schema = StructType([rows.schema["doc"], StructField("length", LongType()), StructField("terms", lists), StructField("counts", lists)])
@@ -66,7 +47,7 @@ def postings(docs: DataFrame, key: str, text: str, vocabulary: pa.Array) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(sent.value) + 1
         for batch in slices(batches, "text"):
-            found, first = term_arrays(batch["text"])
+            found, _, first = lower_words(batch["text"], NO_LETTER)
             at = pc.index_in(found, sent.value)
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))[at.is_valid().to_numpy(zero_copy_only=False)]
             keys, counts = np.unique(row * size + at.drop_null().to_numpy(), return_counts=True)

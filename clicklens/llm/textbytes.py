@@ -15,6 +15,9 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Everything that is neither an ASCII letter or digit nor part of a longer UTF-8 sequence.
 NO_LETTER = np.array([not (b > 127 or chr(b).isalnum()) for b in range(256)])
+#: Each byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 #: An odd multiplier and its inverse modulo 2**64: range hashes are taken from one running sum.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -99,6 +102,15 @@ def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -> tup
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def lower_words(column: pa.Array, gap: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words with A-Z in lower case, where each starts, and for each row the index of its first one (one more at the end)."""
+    data, offsets = flat(column)
+    starts, ends, first = words(data, offsets, gap)
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    letters = pa.py_buffer(LOWER[data[~gap[data]]])
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), letters), starts, first
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``width`` consecutive words and their first word's index; a shorter text is one shingle."""
     index = np.arange(len(hashes))
