@@ -1,8 +1,8 @@
 """Fuzzy passages that repeat across documents, by collinear chaining.
 
 Documents share keys: shingles of 5 words, and of 10, that their hash selects, whatever stands around them. Every
-key is matched with the first document that has it, never with all. Two short keys or one long key in common
-name a source, even when all other phrases of the passage were first used elsewhere. The stretches of both
+key is matched with the first document that has it and with the last one before, never with all. Two short keys or
+one long key in common name a source, even when all other phrases of the passage were first used elsewhere. The stretches of both
 documents around such keys are then compared by all their 5-word shingles. Matches that keep their order are
 chained, with costs for gaps, through a Fenwick tree of prefix maxima. Each chain is aligned word by word, and
 aligned stretches of one document that touch form a passage.
@@ -25,42 +25,127 @@ from clicklens.sources.tables import read_table
 SEED_WORDS = 5
 #: Words of a key, and one in how many such shingles is a key.
 KEYS = {SEED_WORDS: 3, 10: 6}
+#: Bytes of a key beside its shard, and of the texts whose keys are sent together.
+KEY_BYTES, BLOCK_BYTES = 5, 8 << 20
 #: Words that a repeated passage has at least, and the share of them that agree with their source.
 MIN_WORDS, SIMILARITY = 50, 0.8
 #: Cost of a skipped word against 5 points for a seed; longest gap inside a chain; words looked at beyond its ends.
 GAP_COST, MAX_GAP, MARGIN = 0.05, 40, 100
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by its keys: hash, word position, whether it is a long one, and whether it is its first place.
+def keys_of(batch: pa.RecordBatch, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all texts, sorted by key, ``id`` and word position, and whether each is a long one.
 
-    A key that comes again within 50 words is left out there, so that a text of one repeated word has few keys.
+    Keys keep as many bits of their hash as tell a shard's keys apart. A key that comes again within 50 words is
+    left out there, so that a text of one repeated word has few keys.
     """
+    data, offsets = flat(pc.utf8_lower(batch["text"]))
+    starts, ends, first = words(data, offsets)
+    of_words = RangeHashes(data)(starts, ends)
+    keys, places, long = [], [], []
+    for width, every in KEYS.items():
+        hashes, index = shingles(of_words, first, width)
+        picked = hashes % np.uint64(every) == 0
+        keys.append(hashes[picked] >> np.uint64(64 - 8 * KEY_BYTES - shard_bits))
+        places.append(index[picked])
+        long.append(np.full(len(places[-1]), width > SEED_WORDS))
+    key, place, long = (np.concatenate(x) for x in (keys, places, long))
+    row = np.searchsorted(first, place, "right") - 1
+    at, ids = place - first[row], batch["id"].to_numpy()[row]
+    order = np.lexsort((at, ids, key))
+    key, ids, at, long = key[order], ids[order], at[order], long[order]
+    near = np.zeros(len(key), bool)
+    near[1:] = (key[1:] == key[:-1]) & (ids[1:] == ids[:-1]) & (at[1:] - at[:-1] < MIN_WORDS)
+    return key[~near], ids[~near], at[~near], long[~near]
+
+
+def starts_of(values: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values is the first of its kind."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of the values, all lowest bytes first; bytes that hardly vary then compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(columns: list[bytes], width: int) -> np.ndarray:
+    """The values of several packed columns."""
+    out = np.zeros((sum(map(len, columns)) // width, 8), np.uint8)
+    out[:, :width] = np.concatenate([np.frombuffer(c, np.uint8).reshape(width, -1).T for c in columns])
+    return out.view("<i8").ravel()
+
+
+def key_holders(rows: DataFrame, shard_bits: int) -> DataFrame:
+    """Match every key with earlier documents that have it: the first one, and the last one before.
+
+    Each block of texts sends only its first and its last holder of a key, in packed columns, to the key's shard, so
+    no shard grows with the number of documents that share a phrase. Rows with an ``id`` are matches of a block's first holders.
+    Rows with a ``key`` name its first holder, for keys that some block has more than once; see ``later_holders``.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            key, ids, at, long = keys_of(batch, shard_bits)
+            new = starts_of(key)
+            last = np.append(new[1:], True)[: len(key)]
+            ends = np.flatnonzero(new | last)
+            key, values = key[ends], [ids[ends], 8 * at[ends] + 4 * long[ends] + 2 * (~last[ends]) + (~new[ends])]
+            shard = (key >> np.uint64(8 * KEY_BYTES)).astype(np.int64)
+            cuts = np.flatnonzero(starts_of(shard))
+            parts = list(zip(cuts, np.append(cuts[1:], len(key))))
+            columns = [[packed(x[a:b], w) for a, b in parts] for x, w in zip([key, *values], (KEY_BYTES, 8, 8))]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[cuts]), *[pa.array(c, pa.binary()) for c in columns]], names=["shard", "key", "id", "at"])
+
+    def match(table: pa.Table) -> pa.Table:
+        key, ids, at = (unpacked(table[c].to_pylist(), w) for c, w in (("key", KEY_BYTES), ("id", 8), ("at", 8)))
+        order = np.lexsort((at, ids, key))
+        key, ids, at = key[order], ids[order], at[order]
+        new = starts_of(key)
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        here = np.arange(len(key))
+        holder = np.flatnonzero(new)[np.add.reduceat(at & 2, np.flatnonzero(new)) > 0]
+        here = here[at & 1 == 0]  # a block's last holders are matched where they are, see later_holders
+        one, two = here[ids[here] > ids[first[here]]], here[here > first[here] + 1]
+        two = two[ids[two] > ids[two - 1]]
+        matched, source = np.concatenate([one, two]), np.concatenate([first[one], two - 1])
+        none, shard = np.zeros(len(matched), bool), table["shard"][0].as_py() << (8 * KEY_BYTES)
+        filled = np.concatenate([none, np.ones(len(holder), bool)])
+        matched, source = np.concatenate([matched, holder]), np.concatenate([source, holder])
+        return pa.table({
+            "key": pa.array(key[matched] + shard, mask=~filled), "id": pa.array(ids[matched], mask=filled),
+            "at": pa.array((at[matched] >> 3).astype(np.int32)), "source": ids[source],
+            "source_at": (at[source] >> 3).astype(np.int32), "long": (at[matched] & 4) > 0,
+        })
+
+    sent = rows.mapInArrow(send, "shard long, key binary, id binary, at binary")
+    return sent.groupBy("shard").applyInArrow(match, "key long, id long, at int, source long, source_at int, long boolean")
+
+
+def later_holders(rows: DataFrame, shard_bits: int) -> DataFrame:
+    """Keys that a block of texts has again after their first holder there, with the holder before (``source``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = flat(pc.utf8_lower(batch["text"]))
-            starts, ends, first = words(data, offsets)
-            of_words = RangeHashes(data)(starts, ends)
-            for width, every in KEYS.items():
-                hashes, index = shingles(of_words, first, width)
-                picked = hashes % np.uint64(every) == 0
-                key, index = hashes[picked].view(np.int64), index[picked]
-                row = np.searchsorted(first, index, "right") - 1
-                position = index - first[row]
-                order = np.lexsort((position, key, row))
-                key, row, position = key[order], row[order], position[order]
-                lead = np.ones(len(key), bool)
-                lead[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
-                kept = lead.copy()
-                kept[1:] |= position[1:] - position[:-1] >= MIN_WORDS
-                columns = [
-                    batch["id"].take(pa.array(row[kept])), pa.array(key[kept]), pa.array(position[kept].astype(np.int32)),
-                    pa.array(np.full(int(kept.sum()), width > SEED_WORDS)), pa.array(lead[kept]),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "at", "long", "lead"])
-
-    return docs.mapInArrow(run, "id long, key long, at int, long boolean, lead boolean")
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            key, ids, at, long = keys_of(batch, shard_bits)
+            later = np.flatnonzero(~starts_of(key))
+            at = at.astype(np.int32)
+            columns = [key[later].astype(np.int64), ids[later], at[later], ids[later - 1], at[later - 1], long[later]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "id", "at", "source", "source_at", "long"])
+
+    return rows.mapInArrow(run, "key long, id long, at int, source long, source_at int, long boolean")
+
+
+def key_matches(rows: DataFrame) -> DataFrame:
+    """Places of keys that a document (``id``, ``at``) has in common with earlier ones (``source``, ``source_at``)."""
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shard_bits = min((size // BLOCK_BYTES).bit_length(), 64 - 8 * KEY_BYTES)
+    found = written(key_holders(rows, shard_bits), "keys")
+    later = written(later_holders(rows, shard_bits), "later-keys")
+    names = ["id", "at", "source", "source_at", "long"]
+    first = found.where("key IS NOT NULL").select("key", F.col("source").alias("first"), F.col("source_at").alias("first_at"))
+    of_first = later.join(first, "key").where("first != source").select("id", "at", F.col("first").alias("source"), F.col("first_at").alias("source_at"), "long")
+    return found.where("id IS NOT NULL").select(names).union(later.select(names)).union(of_first).where("id > source")
 
 
 def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
@@ -162,15 +247,13 @@ def equal_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def reach(equal: np.ndarray) -> int:
-    """How far an alignment goes on beyond its last match: to the best sum of +1 for agreeing and -2 for other words."""
-    sums = np.cumsum(np.where(equal, 1, -2))
+    """How far an alignment goes on beyond its last match: to the best sum of +1 for agreeing and -1 for other words."""
+    sums = np.cumsum(np.where(equal, 1, -1))
     return int(sums.argmax()) + 1 if len(sums) and sums.max() > 0 else 0
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence of two gaps."""
-    if len(a) == len(b):
-        return int((a == b).sum())
     row = np.zeros(len(b) + 1, np.int64)
     for x in a:
         row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == x)))
@@ -217,13 +300,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     words over and over has a single place for them and is no passage; repetition inside a text is for the quality rules.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    keys = written(with_keys(rows), "keys")
-    first = keys.where("lead").groupBy("key").agg(
-        F.min("id").alias("source"), F.min_by("at", "id").alias("source_at"), F.max("id").alias("last")
-    )
-    shared = written(first.where("source < last").drop("last"), "shared-keys")
-    matches = keys.join(shared, "key").where("id > source").select("id", "at", "source", "source_at", "long").distinct()
-    matches = written(matches, "matches")
+    matches = written(key_matches(rows), "matches")
     groups = max(1, matches.count() // 100_000)
     grouped = matches.groupBy(F.pmod(F.xxhash64("id", "source"), F.lit(groups)).alias("group"))
     kinds = "id long, source long, start int, end int, source_start int, source_end int"

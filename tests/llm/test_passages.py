@@ -72,6 +72,23 @@ def test_changed_words(spark):
     assert len(found) >= 0.97 * len(copies)
 
 
+def test_changed_words_and_common_phrases(spark):
+    """One word in 7 differs, and 70% of the phrases stand in unrelated earlier documents too."""
+    rng = random.Random(7)
+    make = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    copied = [make(60) for _ in range(200)]
+    docs = [make(20) + w[i : i + 5] + make(20) for w in copied for i in range(56) if rng.random() < 0.7]
+    sources, copies = len(docs), len(docs) + len(copied)
+    docs += [make(30) + w + make(30) for w in copied]
+    for w in copied:
+        changed = set(rng.sample(range(1, 59), 8))
+        docs.append(make(30) + ["new" if j in changed else x for j, x in enumerate(w)] + make(30))
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r.source_ids for r in passages.repeated_passages(frame).collect()}
+    assert all(i - len(copied) in of or i < copies for i, of in found.items())
+    assert sum(i >= copies for i in found) >= 0.9 * len(copied) and sources < copies
+
+
 def test_chain_is_best():
     rng = np.random.default_rng(2)
     for _ in range(50):
