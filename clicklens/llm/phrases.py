@@ -31,7 +31,7 @@ KEY_BITS = 3 * WORD_BITS
 #: Most words, and most bytes in them, that every task holds in memory.
 DICTIONARY_WORDS, DICTIONARY_BYTES = (1 << WORD_BITS) - 1, 64 << 20
 #: Most counters that a task gathers before it sends them off, and about as many meet in one merge.
-FILTER_SIZE = 4_000_000
+FILTER_SIZE = 1_000_000
 
 FACTOR, LAST_FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
@@ -127,7 +127,7 @@ class Dictionary:
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
     """The words of ``text`` for each ``lang`` in turn, and for each word whether its successor is in the same piece."""
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text", 4 << 20):
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words, starts, first = lower_words(texts, GAP)
