@@ -30,7 +30,7 @@ KEY_BYTES, BLOCK_BYTES = 5, 8 << 20
 #: Words that a repeated passage has at least, and the share of them that agree with their source.
 MIN_WORDS, SIMILARITY = 50, 0.8
 #: Cost of a skipped word against 5 points for a seed; longest gap inside a chain; words looked at beyond its ends.
-GAP_COST, MAX_GAP, MARGIN = 0.05, 40, 100
+GAP_COST, MAX_GAP, MARGIN = 0.05, 40, 50
 
 
 def keys_of(batch: pa.RecordBatch, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
