@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text patterns: a 64-bit integer key (optional minus, ASCII digits) and a
-# plain decimal number (optional sign, digits with an optional fraction).
+# Whole text: a 64-bit integer key (optional minus, ASCII digits).
 INTEGER_TEXT = r"\A-?[0-9]+\z"
-DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A decimal number equal to 0 or 1, surrounded by any number of spaces: 1 with an
 # optional plus sign, leading zeros and zero fraction; or a signed zero in any
-# of its decimal spellings (0, 00, 0., .0, -0.000, ...).
+# of its decimal spellings (0, 00, 0., .0, -0.000, ...). The text decides, not its value as a double,
+# which would round 1.00000000000000000001 to 1.
 BINARY_LABEL_TEXT = r" *(\+?0*1(\.0*)?|[+-]?(0+(\.0*)?|\.0+)) *"
 # A whole valid timestamped line: integer key, tab, 0/1 label, then a tab or the end.
 VALID_TIMESTAMPED_LINE = r"\A-?[0-9]+\t" + BINARY_LABEL_TEXT + r"(\t|\z)"
@@ -48,9 +47,7 @@ def int64_or_null(text: Column) -> Column:
 
 def binary_label_or_null(text: Column) -> Column:
     """0.0 or 1.0 when the text, spaces trimmed, is a decimal number equal to 0 or 1, else null."""
-    trimmed = F.btrim(text, F.lit(" "))
-    number = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(DECIMAL_TEXT) & number.isin(0.0, 1.0), number)
+    return F.when(text.rlike(r"\A" + BINARY_LABEL_TEXT + r"\z"), F.btrim(text, F.lit(" ")).try_cast("double"))
 
 
 def timestamped_line(value: Column) -> dict[str, Column]:

@@ -3,8 +3,9 @@
 Layout: Parquet partitioned by ``day = floor(timestamp / 86400000)``, with the
 public columns ``timestamp``, ``auPRC`` and ``classifierLastRetrained``.  The
 timestamp is the only key, so a later write replaces an earlier one.  Range
-scans and lookups put a predicate on ``day`` as well as ``timestamp`` so only
-the touched day folders are listed and read; upserts rewrite only those days.
+scans put a predicate on ``day`` as well as ``timestamp``; lookups and upserts
+find their days first and name them in the predicate. So only the touched day
+folders are read, and upserts rewrite only those.
 
 Range requests arrive as raw text; a bound is valid only when it is an optional
 minus sign followed by ASCII digits fitting in 64 bits.  Bounds are compared
@@ -23,6 +24,8 @@ from clicklens.functions.lines import int64_or_null
 from clicklens.sources.tables import read_if_written
 
 DAY_MS = 86_400_000
+#: Days that a lookup or an upsert names one by one, nearly thirty years of them.
+MAX_PRUNED_DAYS = 10_000
 METRIC_COLUMNS = ("timestamp", "auPRC", "classifierLastRetrained")
 JSON_KEY = "classifierMetricsBundles"
 
@@ -44,6 +47,15 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("timestamp bigint, auPRC double, classifierLastRetrained bigint, day bigint").parquet(path)
 
 
+def on_days(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` on the days of ``keys``, of which only those files are read.
+
+    The days become literals, so their number is limited; beyond it the condition is left to the join that follows.
+    """
+    days = [r.day for r in keys.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
+    return table if len(days) > MAX_PRUNED_DAYS else table.where(F.col("day").isin(days))
+
+
 def public(metrics: DataFrame) -> DataFrame:
     return metrics.select(*METRIC_COLUMNS)
 
@@ -96,13 +108,12 @@ def upsert_metrics(
 
 def upsert_days(spark: SparkSession, updates: DataFrame, path: str, staging_root: str, key: str = "timestamp") -> None:
     """Insert or replace rows by ``key`` in a table partitioned by ``day``; ``updates`` has all its columns, keys once."""
-    current = read_if_written(spark, path)
+    current = read_if_written(spark, path, updates.schema)
     if current is None:
         updates.write.mode("overwrite").partitionBy("day").parquet(path)
         return
-    touched = updates.select("day").distinct()
-    # Only the touched days are read (semi join on the partition column prunes the rest).
-    kept = current.join(touched, "day", "left_semi").join(updates.select(key), key, "left_anti")
+    days = updates.select("day").distinct()
+    kept = on_days(current, days).join(days, "day", "left_semi").join(updates.select(key), key, "left_anti")
     merged = kept.select(*updates.columns).unionByName(updates)
     stage = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy("day").parquet(stage)
@@ -150,7 +161,7 @@ def get_metrics(metrics: DataFrame, keys: DataFrame, key_col: str = "timestamp")
     wanted = keys.select(F.col(key_col).cast("bigint").alias("timestamp")).where(F.col("timestamp").isNotNull()).distinct()
     if "day" in metrics.columns:
         wanted = with_day(wanted)
-        return public(metrics.join(wanted, ["day", "timestamp"], "left_semi"))
+        return public(on_days(metrics, wanted).join(wanted, ["day", "timestamp"], "left_semi"))
     return public(metrics.join(wanted, "timestamp", "left_semi"))
 
 

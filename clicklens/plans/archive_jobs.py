@@ -330,8 +330,7 @@ SELECT *,
         WHEN stripped = '' THEN 'empty'
         WHEN len(parts) < 2 THEN 'too_few_fields'
         WHEN NOT (regexp_full_match(parts[1], '-?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL) THEN 'bad_timestamp'
-        WHEN NOT (regexp_full_match(trim(parts[2], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                  AND TRY_CAST(trim(parts[2], ' ') AS DOUBLE) IN (0, 1)) THEN 'bad_label'
+        WHEN NOT regexp_full_match(trim(parts[2], ' '), '(\+?0*1(\.0*)?|[+-]?(0+(\.0*)?|\.0+))') THEN 'bad_label'
     END AS reason
 FROM p
 """

@@ -222,7 +222,7 @@ WITH d AS (
 SELECT "partition", "offset", broker_ms, CAST(parts[1] AS BIGINT) AS ts_ms, CAST(trim(parts[2], ' ') AS DOUBLE) AS label, parts[3:] AS fields
 FROM p
 WHERE len(parts) >= 2 AND regexp_full_match(parts[1], '-?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL
-  AND regexp_full_match(trim(parts[2], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(trim(parts[2], ' ') AS DOUBLE) IN (0, 1)
+  AND regexp_full_match(trim(parts[2], ' '), '(\+?0*1(\.0*)?|[+-]?(0+(\.0*)?|\.0+))')
 """
 
 LATE_ROWS_SQL = f"""

@@ -76,7 +76,7 @@ WITH p AS (
 )
 SELECT file_name, line_no, CAST(trim(parts[1], ' ') AS DOUBLE) AS label, parts[2:] AS fields
 FROM p
-WHERE regexp_full_match(trim(parts[1], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(trim(parts[1], ' ') AS DOUBLE) IN (0, 1)
+WHERE regexp_full_match(trim(parts[1], ' '), '(\+?0*1(\.0*)?|[+-]?(0+(\.0*)?|\.0+))')
 """
 
 # Every sample line prefixed with start_ms + n * step_ms in (file_name, line_no) order.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicklens.session import table_path
 
@@ -13,13 +14,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if the path is absent or holds no data; a table that can't be read raises."""
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path is absent or holds no data; a table that can't be read raises.
+
+    With its ``schema`` given, no file is opened before the query runs.
+    """
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(where) or all(f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(where)):
         return None
-    return spark.read.parquet(path)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:

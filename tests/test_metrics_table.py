@@ -150,3 +150,21 @@ def test_unreadable_table_keeps_its_rows(spark, tmp_dir):
     with pytest.raises(Exception):
         T.upsert_metrics(spark, rows.limit(1), path, f"{tmp_dir}/stage")
     assert spark.read.parquet(f"{path}/day=0").count() == 2
+
+
+def test_untouched_days_are_never_opened(spark, tmp_dir):
+    """Every file but those of one day is overwritten with bytes made up for the test that no reader accepts."""
+    path, day = f"{tmp_dir}/m", T.DAY_MS
+    T.replace_metrics(spark.createDataFrame([(k * day + 5, 0.1 * k, 1) for k in range(1, 6)], SCHEMA), path)
+    for k in (1, 2, 4, 5):
+        for file in pathlib.Path(path).glob(f"day={k}/*"):
+            file.write_bytes(b"no parquet")
+        for checksum in pathlib.Path(path).glob(f"day={k}/.*.crc"):
+            checksum.write_bytes(b"")
+    metrics = T.read_metrics(spark, path)
+    with pytest.raises(Exception):
+        metrics.collect()
+    wanted = spark.createDataFrame([(3 * day + 5,), (3 * day + 6,)], "timestamp bigint")
+    assert keys(T.get_metrics(metrics, wanted)) == [3 * day + 5]
+    T.upsert_metrics(spark, spark.createDataFrame([(3 * day + 9, 0.7, 2)], SCHEMA), path, f"{tmp_dir}/stage")
+    assert keys(T.scan_metrics(T.read_metrics(spark, path), 3 * day, 4 * day)) == [3 * day + 5, 3 * day + 9]

@@ -119,3 +119,18 @@ def test_invalid_lines_end_the_query_when_asked(spark):
     for parse in (P.parse_timestamped, P.parse_labeled):
         with pytest.raises(Exception, match="not a valid observation: x"):
             parse(spark.createDataFrame([("x",)], "value string"), on_error="fail").count()
+
+
+def test_every_line_is_either_parsed_or_quarantined(spark):
+    """Labels made up for the test: some equal to 0 or 1, some only nearly so, some no numbers."""
+    labels = ["1", "0", "+1", "-1", "-0", "01.", ".0", "1.000", "1.00000000000000000001", "0.99999999999999999999", "1e0", "0x1",
+              "1e-400", "0." + "0" * 400 + "1", "NaN", "1d", "1f", "true", "\u0661", " 1 ", "\u00a01", "1\r", "1\n", "", " ", "+", ".", "-.0", "--1", "1.0.0"]
+    values = [f"{ts}\t{label}{end}" for label in labels for ts in ("5", "-7") for end in ("", "\t", "\ta\t\tb", "\t \t")]
+    lines = lines_df(spark, values)
+    for parse, quarantine, rows in (
+        (P.parse_timestamped, P.quarantine_timestamped, lines),
+        (P.parse_labeled, P.quarantine_labeled, lines.withColumn("value", F.substring_index("value", "\t", -1)).unionByName(lines.withColumn("value", F.expr("substring(value, instr(value, '\\t') + 1)")))),
+    ):
+        good, bad = parse(rows), quarantine(rows)
+        assert sorted(r.line_no for r in good.collect() + bad.collect()) == sorted(r.line_no for r in rows.collect())
+        assert good.where("label IS NULL OR label NOT IN (0.0, 1.0)").count() == 0
