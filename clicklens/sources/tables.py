@@ -26,6 +26,14 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | None =
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def read_parts(spark: SparkSession, base: str, parts: str, schema: StructType) -> DataFrame:
+    """The partitions of the Parquet table at ``base`` whose folders match ``parts``; empty if none do. No other folder is listed for files."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{parts}")
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(f"{base.rstrip('/')}/{parts}")
+
+
 def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Scan line-delimited text files into ``file_name, line_no, value``; only a line feed ends a line.
 

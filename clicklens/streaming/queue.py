@@ -9,12 +9,12 @@ Ingestion runs in ``foreachBatch``:
 1. decode each record (UTF-8 check, then the log-line rules), tag failures
    with a reason;
 2. keep one copy of each ``(topic, partition, offset)`` in the batch;
-3. drop records that earlier batches already stored: an anti join against the
-   stored keys, pruned to the event days the batch touches (valid rows) and to
-   the offset range it covers in each queue partition;
+3. drop records that earlier batches took in, by their offsets: these are kept
+   as a few intervals per queue partition (``offsets``), so no stored record is read;
 4. write valid rows to the archive partitioned by event ``day`` and ``batch``
    and quarantined ones by ``batch``, with dynamic partition overwrite: a batch
-   replayed after a failure rewrites exactly its own folders.
+   replayed after a failure rewrites exactly its own folders;
+5. write the intervals as they stand after the batch.
 
 With the checkpointed source offsets this gives exactly-once archive content
 across stops, restarts and redeliveries, without a state store that would grow
@@ -23,12 +23,15 @@ with every record ever seen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions import lines as L
-from clicklens.sources.tables import read_if_written
+from clicklens.sources.tables import read_if_written, read_parts
+from clicklens.streaming.offsets import OffsetIndex, intervals_of, unseen
 
 QUEUE_SCHEMA = T.StructType(
     [
@@ -106,30 +109,26 @@ def distinct_records(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(list(RECORD_KEY))
 
 
-def _unseen(spark: SparkSession, batch: DataFrame, stored_path: str, batch_id: int, prune_on_day: bool) -> DataFrame:
-    stored = read_if_written(spark, stored_path)
-    if stored is None:
-        return batch
-    earlier = stored.where(F.col("batch") < F.lit(batch_id))
-    if prune_on_day:
-        # a redelivered record has the same event time, hence the same day folder
-        earlier = earlier.join(batch.select("day").distinct(), "day", "left_semi")
-    # and the same offset: only stored offsets inside the batch's range per queue partition can match
-    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    earlier = earlier.join(spans, ["topic", "partition"]).where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-    return batch.join(earlier.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
-
-
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
+def stored_offsets(spark: SparkSession, *paths: str, before: int) -> DataFrame | None:
+    """The offsets in tables that earlier batches wrote without an index, as intervals; None if there are none."""
+    tables = [t.where(F.col("batch") < before).select(*RECORD_KEY) for t in (read_if_written(spark, p) for p in paths) if t is not None]
+    return intervals_of(reduce(DataFrame.unionByName, tables)) if tables else None
+
+
 class QueueIngest:
-    """``foreachBatch`` handler that archives valid records once and quarantines the rest once."""
+    """``foreachBatch`` handler that archives valid records once and quarantines the rest once.
+
+    What was taken in is indexed beside the archive, in ``<archive_path>-offsets``.
+    """
 
     def __init__(self, archive_path: str, quarantine_path: str):
         self.archive_path = archive_path
         self.quarantine_path = quarantine_path
+        self.index = OffsetIndex(archive_path.rstrip("/") + "-offsets")
 
     def ingest(self, batch_df: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's new records; return its new valid rows (as written)."""
@@ -137,16 +136,18 @@ class QueueIngest:
         decoded = distinct_records(decode_records(batch_df)).withColumn("batch", F.lit(batch_id).cast("bigint"))
         decoded = decoded.persist()
         try:
-            valid = decoded.where(F.col("reason").isNull()).drop("reason")
-            bad = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "broker_ms", "reason", "batch")
-            _write_batch(_unseen(spark, valid, self.archive_path, batch_id, True), self.archive_path, ["day", "batch"])
-            _write_batch(_unseen(spark, bad, self.quarantine_path, batch_id, False), self.quarantine_path, ["batch"])
+            before = self.index.before(spark, batch_id)
+            if before is None:
+                before = stored_offsets(spark, self.archive_path, self.quarantine_path, before=batch_id)
+            new = decoded if before is None else unseen(decoded, before)
+            valid = new.where(F.col("reason").isNull()).drop("reason")
+            bad = new.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "broker_ms", "reason", "batch")
+            _write_batch(valid, self.archive_path, ["day", "batch"])
+            _write_batch(bad, self.quarantine_path, ["batch"])
+            self.index.add(decoded, before, batch_id)
         finally:
             decoded.unpersist()
-        stored = read_if_written(spark, self.archive_path)
-        if stored is None:
-            return valid.limit(0)
-        return stored.where(F.col("batch") == F.lit(batch_id))
+        return read_parts(spark, self.archive_path, f"day=*/batch={batch_id}", valid.schema)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.ingest(batch_df, batch_id)

@@ -1,6 +1,7 @@
 """Queue ingest and the live layer under batching, redelivery, late data, restarts and model releases."""
 
 import datetime as dt
+import pathlib
 import random
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from clicklens.operators import model as M
 from clicklens.plans import archive_jobs as A
 from clicklens.streaming import live as LV
+from clicklens.streaming import offsets as O
 from clicklens.streaming import queue as Q
 
 BASE_MS = 1_700_000_000_000
@@ -172,3 +174,35 @@ def test_late_rows(spark):
     decoded = Q.decode_records(spark.createDataFrame(recs, Q.QUEUE_SCHEMA)).where("reason is null")
     got = [(r.cutoff, r.n_rows, r.n_late) for r in LV.late_rows_by_cutoff(decoded).orderBy("cutoff").collect()]
     assert got == [(60000, 1, 1), (120000, 1, 0), (180000, 0, 0), (240000, 1, 0)]
+
+
+def test_batches_never_open_the_archive(spark, tmp_dir):
+    """What earlier batches stored is overwritten with bytes made up for the test that no reader accepts."""
+    ingest = Q.QueueIngest(f"{tmp_dir}/a", f"{tmp_dir}/q")
+    frame = lambda records: spark.createDataFrame(records, Q.QUEUE_SCHEMA)
+    records = make_records(60, 9)
+    ingest(frame(records[:20] + records[30:40]), 0)
+    for stored in ("a", "q"):
+        for file in pathlib.Path(f"{tmp_dir}/{stored}").rglob("*.parquet"):
+            file.write_bytes(b"no parquet")
+            file.with_name(f".{file.name}.crc").unlink()
+    valid = lambda part: {r.offset for r in Q.decode_records(frame(part)).where("reason IS NULL").collect()}
+    # replays of stored records, the gap between them, and new ones; then the same batch again
+    for _ in range(2):
+        assert {r.offset for r in ingest.ingest(frame(records[10:50]), 1).collect()} == valid(records[20:30] + records[40:50])
+    assert ingest.ingest(frame(records[:50]), 2).count() == 0
+    index = ingest.index.before(spark, 3).orderBy("partition").collect()
+    assert [(r.partition, r.first, r.last) for r in index if r.first == r.partition]
+    assert {r.offset for r in ingest.ingest(frame(records), 7).collect()} == valid(records[50:])  # batch numbers may skip
+
+
+def test_intervals(spark):
+    offsets = [0, 1, 2, 5, 6, 9, O.BLOCK - 1, O.BLOCK, O.BLOCK + 1, 3 * O.BLOCK]
+    records = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets if o != 5 or p], "topic string, partition int, offset bigint")
+    found = {(r.partition, r.first, r.last) for r in O.intervals_of(records.union(records)).collect()}
+    rest = {(9, 9), (O.BLOCK - 1, O.BLOCK + 1), (3 * O.BLOCK, 3 * O.BLOCK)}
+    assert found == {(p, *i) for p in (0, 1) for i in rest | {(0, 2), (5 + (p == 0), 6)}}
+    asked = spark.createDataFrame([("t", 0, o) for o in (2, 3, 5, 6, O.BLOCK, 2 * O.BLOCK, 4 * O.BLOCK)] + [("u", 0, 0)], "topic string, partition int, offset bigint")
+    assert {(r.topic, r.offset) for r in O.unseen(asked, O.intervals_of(records)).collect()} == {
+        ("t", 3), ("t", 5), ("t", 2 * O.BLOCK), ("t", 4 * O.BLOCK), ("u", 0)
+    }
