@@ -176,10 +176,34 @@ def scores_for_all(df: DataFrame, releases: list[Release], mask_col: str = "mask
     )
 
 
-def score_by_named_release(df: DataFrame, releases: list[Release], mask_col: str = "mask") -> DataFrame:
-    """Add ``margin`` and ``score`` under the release that each row's ``model_version`` names; other rows are dropped.
+def with_release_as_of(df: DataFrame, releases: DataFrame, at_ms: Column) -> DataFrame:
+    """Add ``model_version`` and ``trained_at_ms`` of the newest release trained at or before ``at_ms``, null if there is none.
 
-    The releases are joined as a table with one row each, so their number does not lengthen the generated code.
+    The times lie sorted in one value that the query looks up first. Each row finds its place there by halving the
+    range that is left, so neither the plan nor a row's work grows with the number of releases to speak of.
+    """
+    entry = F.struct("trained_at_ms", "model_version")
+    looked_up = releases.agg(F.sort_array(F.collect_list(entry))).scalar()
+    times = F.col("_times")
+    zero, size = F.lit(0), F.size(times)
+    halve = lambda low, high: F.floor((low + high) / 2).cast("int")
+
+    def step(state: Column, _: Column) -> Column:
+        low, high = state["low"], state["high"]
+        middle = halve(low, high)
+        known = (low < high) & (F.get(times, middle)["trained_at_ms"] <= at_ms)
+        return F.struct(F.when(known, middle + 1).otherwise(low).alias("low"), F.when(known | (low >= high), high).otherwise(middle).alias("high"))
+
+    steps = F.sequence(zero, F.ceil(F.log2(size + 1)).cast("int"))
+    place = F.aggregate(steps, F.struct(zero.alias("low"), size.alias("high")), step, lambda state: state["low"])
+    found = df.withColumn("_times", looked_up).withColumn("_release", F.when(at_ms.isNotNull() & (place > 0), F.get(times, place - 1)))
+    return found.select(*df.columns, "_release.model_version", "_release.trained_at_ms")
+
+
+def score_by_named_release(df: DataFrame, releases: list[Release], mask_col: str = "mask", how: str = "inner") -> DataFrame:
+    """Add ``margin`` and ``score`` under the release that each row's ``model_version`` names.
+
+    Other rows are dropped, or kept without a score if ``how`` is ``left``. The releases are joined as a table with one row each, so their number does not lengthen the generated code.
     """
     tables = [(r.model_version, r.intercept, margin_tables(r)) for r in releases]
     named = df.sparkSession.createDataFrame(tables, "model_version bigint, _intercept double, _tables array<array<double>>")
@@ -187,7 +211,7 @@ def score_by_named_release(df: DataFrame, releases: list[Release], mask_col: str
     for k in range(len(tables[0][2]) if tables else 0):
         chunk = F.shiftright(mask_col, k * MASK_CHUNK_BITS).bitwiseAND(F.lit((1 << MASK_CHUNK_BITS) - 1).cast("bigint"))
         margin = margin + F.get(F.get("_tables", F.lit(k)), chunk.cast("int"))
-    scored = df.join(F.broadcast(named), "model_version").withColumn("margin", margin)
+    scored = df.join(F.broadcast(named), "model_version", how).withColumn("margin", margin)
     return scored.drop("_intercept", "_tables").withColumn("score", sigmoid(F.col("margin")))
 
 

@@ -180,7 +180,7 @@ def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:
     published by then.  Output: ``as_of, model_version, timestamp, auPRC,
     classifierLastRetrained``.
     """
-    releases = M.list_releases(A.releases(spark, base))
+    registry = A.releases(spark, base)
     recs = X.with_mask(queue_records(spark, base))
     cells = recs.groupBy(
         first_minute_after(F.col("broker_ms"), MINUTE_MS).alias("arrival"),
@@ -197,13 +197,8 @@ def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:
     last_moment = cells.agg(F.max("max_broker").alias("m")).select(E.ceil_to_interval(F.col("m"), MINUTE_MS)).scalar()
     # a cell is visible from its arrival minute onwards: one copy per moment (a generator, not a join)
     moments = cells.select("*", F.explode(F.sequence(F.col("arrival"), last_moment, F.lit(MINUTE_MS).cast("bigint"))).alias("as_of"))
-    version, trained = LV.as_of_release(releases, F.col("as_of"))
-    scored = (
-        moments.withColumn("model_version", version)
-        .withColumn("classifierLastRetrained", trained)
-        .where(F.col("model_version").isNotNull())
-        .withColumn("score", LV.score_by_version(releases, F.col("model_version"), "mask"))
-    )
+    known = M.with_release_as_of(moments, registry, F.col("as_of")).withColumnRenamed("trained_at_ms", "classifierLastRetrained")
+    scored = M.score_by_named_release(known, M.list_releases(registry))
     series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("as_of", "model_version", "classifierLastRetrained"), per_group_grid=True)
     return series.select("as_of", "model_version", "timestamp", "auPRC", "classifierLastRetrained")
 

@@ -154,25 +154,6 @@ class LiveAuprc:
         T.upsert_metrics(spark, series, self.live_path, self.staging_root, check_unique=False)
 
 
-def as_of_release(releases: list[M.Release], at_ms: Column) -> tuple[Column, Column]:
-    """(model_version, trained_at_ms) of the newest release trained at or before ``at_ms``; nulls if none."""
-    version = F.lit(None).cast("bigint")
-    trained = F.lit(None).cast("bigint")
-    for r in sorted(releases, key=lambda r: r.trained_at_ms):
-        hit = at_ms >= F.lit(r.trained_at_ms)
-        version = F.when(hit, F.lit(r.model_version).cast("bigint")).otherwise(version)
-        trained = F.when(hit, F.lit(r.trained_at_ms).cast("bigint")).otherwise(trained)
-    return version, trained
-
-
-def score_by_version(releases: list[M.Release], version: Column, mask_col: str = "mask") -> Column:
-    """Click probability under the release named by ``version`` (null when ``version`` is null)."""
-    margin = F.lit(None).cast("double")
-    for r in releases:
-        margin = F.when(version == F.lit(r.model_version), M.margin_from_mask(mask_col, r)).otherwise(margin)
-    return M.sigmoid(margin)
-
-
 class ScoreWithReload:
     """``foreachBatch`` handler scoring each new record with the newest release already published when it arrived.
 
@@ -188,13 +169,10 @@ class ScoreWithReload:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         new_rows = self.ingest.ingest(batch_df, batch_id)
-        releases = M.list_releases(self.load_registry(spark))
-        version, _ = as_of_release(releases, F.col("broker_ms"))
-        scored = (
-            X.with_mask(new_rows)
-            .withColumn("model_version", version)
-            .withColumn("score", score_by_version(releases, F.col("model_version"), "mask"))
-            .select("partition", "offset", "ts_ms", "label", "model_version", "score", "batch")
+        registry = self.load_registry(spark)
+        known = M.with_release_as_of(X.with_mask(new_rows), registry, F.col("broker_ms"))
+        scored = M.score_by_named_release(known, M.list_releases(registry), how="left").select(
+            "partition", "offset", "ts_ms", "label", "model_version", "score", "batch"
         )
         scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.scores_path)
 

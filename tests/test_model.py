@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.operators import model as M
 
@@ -43,3 +44,22 @@ def test_unknown_model_version(spark):
     with pytest.raises(M.UnknownModelError):
         M.get_release(releases, 99)
     assert M.newest_release(releases).model_version == 1
+
+
+def test_release_as_of_many_releases(spark):
+    """A thousand releases, of which some share their time, looked up before, between, at and after them."""
+    one = [M.Release(7, 500, 0.5, tuple([0.25] * 24))]
+    many = [M.Release(v, 1000 + 10 * (v // 2), v / 16, tuple([v / 16] * 24)) for v in range(1000)]
+    times = [None, -5, 499, 500, 999, 1000, 1004, 1010, 1019, 3456, 5990, 5999, 10**15]
+    rows = spark.createDataFrame([(t, 0b101) for t in times], "at bigint, mask bigint")
+    lengths = []
+    for releases in ([], one, many):
+        registry = M.releases_frame(spark, releases)
+        known = M.with_release_as_of(rows, registry, F.col("at"))
+        scored = M.score_by_named_release(known, releases, how="left")
+        lengths.append(len(scored._jdf.queryExecution().optimizedPlan().toString()))
+        for r in scored.collect():
+            best = max(((x.trained_at_ms, x.model_version, x) for x in releases if r.at is not None and x.trained_at_ms <= r.at), default=None, key=lambda x: x[:2])
+            assert r.model_version == (best and best[1])
+            assert r.margin == (best and best[2].intercept + 2 * best[2].weights[0])
+    assert lengths[2] < 1.1 * lengths[1]
