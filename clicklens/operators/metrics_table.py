@@ -214,30 +214,48 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return request_checks(requests).where(F.col("reason").isNotNull()).select("request_id", "since", "until", "reason")
 
 
-def answer_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
-    """``request_id, status, body`` for every request: 400 and null body, or 200 and the JSON document.
-
-    Every day of the table is rendered once.  Each valid request is expanded to the
-    days its range covers (clipped to the table's own day span, so absurd bounds
-    cost nothing) and joined with them by day: whole days give their prepared text,
-    only the days at the two ends are filtered row by row.
-    """
-    checked = request_checks(requests)
+def requested_days(checked: DataFrame, table: DataFrame) -> DataFrame:
+    """One row per valid request and day of its range, clipped to the days that ``table`` spans, so absurd bounds cost nothing."""
     valid = checked.where(F.col("reason").isNull() & (F.col("since_key") < F.col("until_key")))
-    table = with_day(public(metrics)) if "day" not in metrics.columns else metrics
     span = table.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     first_day = F.greatest(F.floor(F.col("since_key") / F.lit(DAY_MS)).cast("bigint"), span.select("lo").scalar())
     last_day = F.least(F.floor((F.col("until_key") - F.lit(1)) / F.lit(DAY_MS)).cast("bigint"), span.select("hi").scalar())
-    request_days = valid.where(first_day <= last_day).select(
+    return valid.where(first_day <= last_day).select(
         "request_id", "since_key", "until_key", F.explode(F.sequence(first_day, last_day)).alias("day")
     )
+
+
+def rows_in_range(request_days: DataFrame, days: DataFrame) -> DataFrame:
+    """Join ``request_days`` with each day's sorted ``rows``; ``inside`` are those between the request's bounds."""
+    inside = F.filter("rows", lambda r: (r["timestamp"] >= F.col("since_key")) & (r["timestamp"] < F.col("until_key")))
+    return request_days.join(days, "day").withColumn("inside", inside)
+
+
+def summarize_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``request_id, n_rows, last_timestamp, last_auPRC`` for every valid request: how many rows its range holds, and the last."""
+    checked = request_checks(requests).where(F.col("reason").isNull())
+    days = metrics.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("timestamp", "auPRC"))).alias("rows"))
+    hits = rows_in_range(requested_days(checked, metrics), days).where(F.size("inside") > 0)
+    found = hits.groupBy("request_id").agg(F.sum(F.size("inside")).alias("n"), F.max(F.element_at("inside", -1)).alias("last"))
+    return checked.join(found, "request_id", "left").select(
+        "request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"), F.col("last.timestamp").alias("last_timestamp"), F.col("last.auPRC").alias("last_auPRC")
+    )
+
+
+def answer_range_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``request_id, status, body`` for every request: 400 and null body, or 200 and the JSON document.
+
+    Every day of the table is rendered once.  Each valid request is joined with the days of its range: whole days
+    give their prepared text, only the days at the two ends are filtered row by row.
+    """
+    checked = request_checks(requests)
+    table = with_day(public(metrics)) if "day" not in metrics.columns else metrics
     text = lambda rows: F.array_join(F.transform(rows, lambda r: r["json"]), ",")
     bundles = table.select("day", F.struct(*METRIC_COLUMNS, F.to_json(_bundle()).alias("json")).alias("row"))
     days = bundles.groupBy("day").agg(F.sort_array(F.collect_list("row")).alias("rows")).withColumn("whole", text("rows"))
-    inside = F.filter("rows", lambda r: (r["timestamp"] >= F.col("since_key")) & (r["timestamp"] < F.col("until_key")))
     covered = (F.col("since_key") <= F.col("day") * DAY_MS) & (F.col("until_key") >= (F.col("day") + 1) * DAY_MS)
-    hits = request_days.join(days, "day").select(
-        "request_id", F.struct("day", F.when(covered, F.col("whole")).otherwise(text(inside)).alias("text")).alias("part")
+    hits = rows_in_range(requested_days(checked, table), days).select(
+        "request_id", F.struct("day", F.when(covered, F.col("whole")).otherwise(text("inside")).alias("text")).alias("part")
     )
     parts = hits.where("part.text != ''").groupBy("request_id").agg(F.sort_array(F.collect_list("part"))["text"].alias("parts"))
     document = lambda body: F.concat(F.lit(f'{{"{JSON_KEY}":['), body, F.lit("]}"))

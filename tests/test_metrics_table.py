@@ -6,8 +6,10 @@ import pathlib
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.operators import metrics_table as T
+from clicklens.operators.served_series import ServedSeries
 
 # Keys in seconds: a manual load stored some keys that way, and they must not be converted.
 ROWS = [(1451793410, 0.3, 1451793400), (1451793420, 0.3, 1451793400), (1451793430, 0.4, 1451793400)]
@@ -168,3 +170,19 @@ def test_untouched_days_are_never_opened(spark, tmp_dir):
     assert keys(T.get_metrics(metrics, wanted)) == [3 * day + 5]
     T.upsert_metrics(spark, spark.createDataFrame([(3 * day + 9, 0.7, 2)], SCHEMA), path, f"{tmp_dir}/stage")
     assert keys(T.scan_metrics(T.read_metrics(spark, path), 3 * day, 4 * day)) == [3 * day + 5, 3 * day + 9]
+
+
+def test_readers_keep_a_whole_series_while_it_is_replaced(spark, tmp_dir):
+    served = ServedSeries(spark, f"{tmp_dir}/served")
+    assert served.read() is None
+    series = lambda value, n: spark.createDataFrame([(k * T.DAY_MS, value, 1) for k in range(n)], SCHEMA)
+    served.publish(series(0.1, 4))
+    old = served.read()
+    served.publish(series(0.2, 2))
+    assert [r.auPRC for r in old.collect()] == [0.1] * 4 and [r.auPRC for r in served.read().collect()] == [0.2] * 2
+    broken = series(0.3, 9).withColumn("auPRC", F.when(F.col("timestamp") < 5 * T.DAY_MS, 0.3).otherwise(F.raise_error(F.lit("made up")).cast("double")))
+    with pytest.raises(Exception):
+        served.publish(broken)
+    assert [r.auPRC for r in served.read().collect()] == [0.2] * 2
+    served.publish(series(0.4, 0))
+    assert served.read().count() == 0 and old.count() == 4
