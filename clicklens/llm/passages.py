@@ -209,13 +209,13 @@ def chained(group: pa.Table) -> pa.Table:
 
 
 def with_words(docs: DataFrame) -> DataFrame:
-    """For each of a row's ``spans``, from ``start`` to ``end``, the packed 32-bit hashes of those words of ``text``."""
+    """For each of a row's ``spans``, from ``start`` to ``end``, the packed 16-bit hashes of those words of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = flat(pc.utf8_lower(batch["text"]))
             starts, ends, first = words(data, offsets)
-            hashes = (RangeHashes(data)(starts, ends) >> np.uint64(32)).astype(np.uint32)
+            hashes = (RangeHashes(data)(starts, ends) >> np.uint64(48)).astype(np.uint16)
             for i, a, b, spans in zip(batch["id"].to_pylist(), first[:-1], first[1:], batch["spans"]):
                 spans = [(s["start"], s["end"]) for s in spans.as_py()]
                 for part in (spans[k : k + 100] for k in range(0, len(spans), 100)):
@@ -278,7 +278,7 @@ def aligned(pairs: DataFrame) -> DataFrame:
             out = []
             ids, sources, starts = (batch[c].to_numpy() for c in ("id", "source", "start"))
             for i, sides in enumerate(zip(batch["words"], batch["source_words"])):
-                a, b = (np.frombuffer(side.as_buffer(), np.uint32) for side in sides)
+                a, b = (np.frombuffer(side.as_buffer(), np.uint16) for side in sides)
                 x, y = equal_places(a, b)
                 for links in chain(x, y) if len(x) > 1 else []:
                     if len(links) > 1:
