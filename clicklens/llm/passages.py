@@ -154,12 +154,12 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
     A match adds the best chain ending before it in both, less the cost of the words between; the Fenwick tree
     keeps, for every prefix of source positions, the chain that is best once its own position is paid back.
     """
-    rank = np.unique(source_at, return_inverse=True)[1] + 1
-    size = int(rank.max()) + 1
+    at, source_at = at.tolist(), source_at.tolist()
+    ranks = {place: k + 1 for k, place in enumerate(sorted(set(source_at)))}
+    rank, size = [ranks[place] for place in source_at], len(ranks) + 1
     tree: list[tuple[float, int]] = [(float("-inf"), -1)] * size
     score, before = [0.0] * len(at), [-1] * len(at)
     waiting: list[int] = []
-    at, source_at, rank = at.tolist(), source_at.tolist(), rank.tolist()
     for i, x in enumerate(at):
         if waiting and at[waiting[0]] < x:  # matches at one position can't follow each other
             for j in waiting:
@@ -230,15 +230,15 @@ def equal_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where 5-word shingles of ``a`` stand in ``b`` (the first place there): ends and every 16th of each equal run."""
     if min(len(a), len(b)) < SEED_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = []
-    for side in (a, b):
-        value = np.zeros(len(side) - SEED_WORDS + 1, np.uint64)
-        for j in range(SEED_WORDS):
-            value = value * np.uint64(BASE) + side[j : j + len(value)]
-        hashes.append(value)
-    values, places = np.unique(hashes[1], return_index=True)
-    found = np.minimum(np.searchsorted(values, hashes[0]), len(values) - 1)
-    x = np.flatnonzero(values[found] == hashes[0])
+    both = np.concatenate([a, b])
+    value = np.zeros(len(both) - SEED_WORDS + 1, np.uint64)
+    for j in range(SEED_WORDS):
+        value = value * np.uint64(BASE) + both[j : j + len(value)]
+    mine, other = value[: len(a) - SEED_WORDS + 1], value[len(a) :]
+    places = np.argsort(other, kind="stable")
+    other = other[places]
+    found = np.minimum(np.searchsorted(other, mine), len(other) - 1)
+    x = np.flatnonzero(other[found] == mine)
     y = places[found[x]]
     new = np.ones(len(x) + 1, bool)
     new[1:-1] = (np.diff(x) != 1) | (np.diff(y) != 1)
@@ -254,10 +254,16 @@ def reach(equal: np.ndarray) -> int:
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence of two gaps."""
-    row = np.zeros(len(b) + 1, np.int64)
-    for x in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == x)))
-    return int(row[-1])
+    if len(a) == len(b) and (a == b).all():
+        return len(a)
+    places: dict[int, int] = {}
+    for k, word in enumerate(b.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    every = unused = (1 << len(b)) - 1  # a bit for each word of b: 0 where the subsequence grows by one
+    for word in a.tolist():
+        hit = unused & places.get(word, 0)
+        unused = ((unused + hit) | (unused - hit)) & every
+    return len(b) - unused.bit_count()
 
 
 def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int]:
