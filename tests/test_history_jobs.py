@@ -130,3 +130,38 @@ def test_retrain_and_serve_cycle(spark, base):
 def test_late_rows_table_equals_report(spark, base):
     live, report = QJ.stream_late_rows_live(spark, base), QJ.late_rows_by_cutoff(spark, base)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_feature_drift(spark, base, history):
+    found = {(r.day, r.position): r for r in H.feature_drift(spark, base).collect()}
+    width, days = history["fields"].map(len).max(), sorted(set(history["ts_ms"] // DAY))
+    assert set(found) == {(d, i) for d in days[1:] for i in range(width)}
+    for i in range(width):
+        values = history["fields"].map(lambda f: f[i] if len(f) > i else "")
+        for d in days[1:]:
+            now, before = (Counter(values[part]) for part in (history["ts_ms"] // DAY == d, history["ts_ms"] // DAY < d))
+            n, m = sum(now.values()), sum(before.values())
+            distance = sum(abs(now[v] / n - before[v] / m) for v in now.keys() | before.keys()) / 2
+            r = found[d, i]
+            assert (r.n_rows, r.n_new) == (n, sum(c for v, c in now.items() if v not in before))
+            assert r.distance == pytest.approx(distance, abs=1e-9)
+
+
+def test_bayesian_daily_update(spark, base):
+    """The slope of each day's sum is 0 at the new means, so they are its one minimum."""
+    rows = X.with_mask(P.parse_timestamped(A.log_lines(spark, base, "ad_log_days"))).toPandas()
+    m, q = np.zeros(25), np.ones(25)
+    found = H.bayesian_daily_update(spark, base).orderBy("day").collect()
+    assert [r.day for r in found] == sorted(set(rows["ts_ms"] // DAY))
+    assert found[0].log_loss == pytest.approx(np.log(2))
+    for r in found:
+        part = rows[rows["ts_ms"] // DAY == r.day]
+        x = np.hstack([np.ones((len(part), 1)), (part["mask"].to_numpy()[:, None] >> np.arange(24)) & 1])
+        chance = lambda w: 1 / (1 + np.exp(-x @ w))
+        y, old, new = part["label"].to_numpy(), chance(m), np.array(r.means)
+        assert r.n_rows == len(part)
+        assert r.log_loss == pytest.approx(-np.mean(np.log(np.where(y == 1, old, 1 - old))))
+        assert abs(q * (new - m) + x.T @ (chance(new) - y)).max() < 1e-5
+        q = q + (x**2 * (chance(new) * (1 - chance(new)))[:, None]).sum(0)
+        assert np.array(r.precisions) == pytest.approx(q)
+        m = new
