@@ -190,6 +190,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with the token ids of their texts and the number of tokens."""
+    """``docs`` with the token ids of their texts (``ids``, packed) and their number ``n_tokens``; such columns are replaced.
+
+    Null and empty texts have no tokens. Repeated rows stay, each with its ids.
+    """
     out = encode(docs, load_vocabulary(spark))
     return out.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

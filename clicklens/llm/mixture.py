@@ -87,6 +87,11 @@ def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` mixed to ``TARGETS``: each row as often as its copies say, with its own columns."""
-    mixed = mix(docs, language_model(spark, sf_dir), TARGETS)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    """``docs`` mixed to ``TARGETS``: each row as often as its copies say, with its own columns, whatever their names.
+
+    Null and empty texts have no tokens to mix and stay once, and repeated rows are mixed one by one.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    mixed = mix(rows, language_model(spark, sf_dir), TARGETS).where("copies > 0")
+    copied = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return copied.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -172,6 +172,9 @@ def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with only the document of the smallest id left of each near-duplicate class."""
+    """``docs`` with only the document of the smallest id left of each near-duplicate class.
+
+    Null, empty and wordless texts all stay: they are no copies of each other. Rows that repeat the id that stays, stay too.
+    """
     kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")

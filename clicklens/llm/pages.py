@@ -20,16 +20,24 @@ from clicklens.llm.frames import with_values
 from clicklens.sources.tables import read_table
 
 #: Elements whose whole content is dropped before parsing, because it is not markup.
-RAW = "script style textarea template noscript iframe svg math object"
+RAW = "script style textarea template noscript iframe svg annotation object"
 #: Elements that are never part of an article.
 ASIDE = frozenset("head nav header footer aside form button select menu dialog".split())
-#: Words in class, id or role that name page furniture. At the start of a name they always do; later in one, as in
-#: "has-sidebar" or "site-footer", only if the element doesn't hold most of the page's text. The same goes for forms.
-FURNITURE = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
-    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
+#: Words in class, id or role that name page furniture. Like in any English compound, the last word says what a thing
+#: is: a "site-footer" is a footer, but a "share-price" is a price and "related-work" is work.
+FURNITURE = (
+    "ad ads advert advertisement adverts alert alerts banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
+    "notices notification pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+).split()
+#: Words that say where or in what form something stands, not what it is: a "comment-list" holds comments.
+PLACES = (
+    "area articles bar block body bottom box button buttons container content entry form group holder icons inner item "
+    "items left links list main message outer page panel post posts right row section signup site slot stories text "
+    "thread title top unit wrap wrapper"
+).split()
+#: Elements whose names say nothing about furniture: ids of headings repeat their text, and tables have header rows.
+NAMELESS = frozenset("h1 h2 h3 h4 h5 h6 caption thead tbody tfoot tr th td pre code math".split())
 BLOCK = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -41,24 +49,42 @@ SCOPES = frozenset("ul ol dl table article section div body main".split())
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW.split())})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>|<[!?][^<>]*>""",
+    r"""|<(/?)([a-z][^\s/<>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'<>][^\s<>]*)|[^<>])*+)>|<[!?][^<>]*>""",
     re.S | re.I,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)""", re.I)
+KNOWN = "|".join(sorted(PLACES + FURNITURE, key=len, reverse=True))
+#: A name that ends in a furniture word, places aside: the words before it, then the furniture word.
+NAMED = re.compile(rf"(?:(.*)[_-]+)??((?:{'|'.join(PLACES)})?(?:{'|'.join(FURNITURE)}))(?:[_-]*(?:{KNOWN}|[0-9]+(?:x[0-9]+)?))*+")
+HEADING = re.compile(r"\s*<(h[1-6])\b[^<>]*>(.{0,200}?)</\1\s*>", re.S | re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 THRESHOLD = 0.3
 
 
-def furniture(tag: str, marks: str) -> int:
-    """2 for an element that is page furniture, 1 for one that may also wrap the page's text, else 0."""
+def furniture(tag: str, marks: str, inside: bool) -> int:
+    """2 for an element that is page furniture, 1 for one that may also wrap the page's text, else 0.
+
+    ``inside`` the article, a header belongs to the article: it holds the title.
+    """
     if tag in ("html", "body", "main", "article"):
         return 0
     if tag in ASIDE and tag != "form":
-        return 2
-    names = [re.split("[_-]+", name.strip("_-")) for name in marks.split()]
-    if any(name[0] in FURNITURE for name in names):
-        return 2
-    return int(tag == "form" or any(not FURNITURE.isdisjoint(name) for name in names))
+        return 0 if inside and tag == "header" else 2
+    kind = int(tag == "form")
+    for name in marks.split() if tag not in NAMELESS else []:
+        match = NAMED.fullmatch(name.strip("_-")) if len(name) < 100 else None
+        if match and not (inside and match[2].endswith("header")):
+            kind = max(kind, 1 if match[1] or match[2] not in FURNITURE else 2)
+    return kind
+
+
+def titled(marks: str, rest: re.Match | None) -> bool:
+    """Whether one of an element's names repeats the heading it starts with, as the names of an article's sections do.
+
+    Reader comments may have such headings too, so they never count.
+    """
+    words = re.findall(r"\w+", html.unescape(re.sub("<[^<>]*>", "", rest[2])).lower()) if rest else []
+    return len(words) > 1 and "comments" not in words and any(re.findall(r"[^\W_]+", name) == words for name in marks.split())
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
@@ -133,9 +159,10 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]
                 wrappers.update(number for *_, number in stack)
                 stack[:] = [(name, label, 0, number) for name, label, _, number in stack]
                 hidden = 0
-            kind = furniture(tag, marks)
-            if kind and any(name in ("article", "main") for name, *_ in stack):
-                kind = 2  # what stands inside the article can't wrap it
+            inside = any(name in ("article", "main") for name, *_ in stack)
+            kind = furniture(tag, marks, inside) if not any(name in ("pre", "code") for name, *_ in stack) else 0
+            if kind == 1 and inside:  # what stands inside the article can't wrap it
+                kind = 0 if tag != "form" and titled(marks, HEADING.match(page, at)) else 2
             stack.append((tag, f"{tag}.{marks}" if marks else tag, kind, at))
             hidden += kind == 2
     text_until(len(page))
@@ -182,7 +209,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
-    """Add ``text``, the main text of each page, and ``n_chars``, its code points; same-named columns are replaced."""
+    """Add ``text``, the main text of each page, and ``n_chars``, its code points; same-named columns are replaced.
+
+    Null and empty pages, and pages without text, have an empty text. Repeated rows stay, each with its text.
+    """
 
     def start():
         def both(page: str | None) -> tuple[str, int]:

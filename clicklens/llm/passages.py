@@ -352,18 +352,25 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with every repeated passage cut from all documents but the first; ``n_chars`` follows the text."""
-    spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
+    """``docs`` with every repeated passage cut from all documents but the first; ``n_chars``, if there, follows the text.
+
+    Null and empty texts stay as they are. Repeated rows are cut alike. Other columns are kept, whatever their names.
+    """
     names = docs.columns
-    joined = docs.join(spans, "doc_id", "left").select(*names, "_spans")
+    found = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in names if c != "text"]).alias("row"))
+    joined = rows.join(found, "doc_id", "left").select("text", "spans", "row")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cut = [
                 without_words(t.as_py(), [(s["start_word"], s["end_word"]) for s in spans.as_py()]) if spans.is_valid else t.as_py()
-                for t, spans in zip(batch["text"], batch["_spans"])
+                for t, spans in zip(batch["text"], batch["spans"])
             ]
-            columns = {n: batch[n] for n in names} | {"text": pa.array(cut, pa.string())}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            yield pa.RecordBatch.from_arrays([pa.array(cut, pa.string()), batch["row"]], names=["text", "row"])
 
-    return joined.mapInArrow(run, docs.schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    left = joined.mapInArrow(run, joined.drop("spans").schema)
+    own = {c: F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in names}
+    if "n_chars" in own:
+        own["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(name) for name, column in own.items()])

@@ -2,10 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixture, quality
+from clicklens.llm import mixture, passages, quality
 from clicklens.llm.classifier import classify, fit
 
 
@@ -25,9 +26,33 @@ def test_held_out_accuracy(spark, base):
 
 def test_sparse_sites_shrink(spark):
     rows = [("big", "a", 0.1)] * 400 + [("small", "b", 0.1)] + [(f"other{i % 9}", "c", 0.9) for i in range(900)]
-    rates, whole = quality.site_rates(spark.createDataFrame(rows, "host string, path string, p_text double"))
-    by = {r.host: r.path_rate for r in rates.collect()}
-    assert 0.6 < whole < 0.7 and by["big"] < 0.12 < by["small"] < by["other1"]
+    scored = spark.createDataFrame(rows, "host string, path string, p_text double")
+    sums, numbers = quality.site_sums(scored)
+    by = {r.host: r.rate for r in scored.join(sums, ["host", "path"]).select("host", quality.site_rates(numbers)[1].alias("rate")).collect()}
+    assert 0.6 < numbers["whole"] < 0.7 and by["big"] < 0.12 < by["small"] < by["other1"]
+    assert by["small"] == pytest.approx(numbers["whole"])
+
+
+def test_rates_by_brute_force(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"h{h}", f"p{p}", float(rng.beta(1 + h, 3))) for h in range(5) for p in range(3) for _ in range(1 + 4 * h * p)]
+    scored = spark.createDataFrame(rows, "host string, path string, p_text double")
+    sums, numbers = quality.site_sums(scored)
+    for r in scored.join(sums, ["host", "path"]).withColumn("rate", quality.site_rates(numbers)[1]).collect():
+        host, path = ([p for h, q, p in rows if h == r.host and q in paths] for paths in (("p0", "p1", "p2"), (r.path,)))
+        of_host = (sum(host) - r.p_text + numbers["host"] * numbers["whole"]) / (len(host) - 1 + numbers["host"])
+        assert r.rate == pytest.approx((sum(path) - r.p_text + numbers["path"] * of_host) / (len(path) - 1 + numbers["path"]))
+
+
+def test_clashing_columns_survive_the_stages(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    clash = ["kept", "rate", "copies", "_p", "_spans", "spans", "row", "host", "p", "words", "p_text"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").drop("n_chars").withColumns({c: F.lit(c) for c in clash})
+    for stage in (quality.drop_rejected, passages.drop_passages, mixture.mixed_documents):
+        for rows in (docs, docs.limit(0)):
+            out = stage(spark, rows, odd)
+            assert out.columns == docs.columns
+            assert [tuple(r) for r in out.select(*clash).distinct().collect()] in ([tuple(clash)], [])
 
 
 def test_mixture_meets_targets(spark, base):
