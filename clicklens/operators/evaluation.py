@@ -18,7 +18,7 @@ Cells are a map-side-combined aggregate of the rows, so the row count only
 matters once.  For the cumulative series each score's running count is shuffled
 once per block of cutoffs and expanded over the single cutoffs after that, inside
 the task that computes their curves.  Work is (cutoffs x distinct scores);
-``score_decimals`` bounds the second factor when an approximate answer is
+``thinned_cells`` bounds the second factor when an approximate answer is
 acceptable.  Large curves are cut into score bands: running sums inside a band
 plus the total of the higher bands, so no task ever sorts a whole curve.
 """
@@ -292,6 +292,22 @@ def time_cells(
     )
 
 
+def thinned_cells(cells: DataFrame, precision: float = 0.01, by: Sequence[str] = (), score_col: str = "score") -> DataFrame:
+    """Merge neighbouring scores of each first cutoff while its running counts stay within ``1 + precision``.
+
+    From the highest score down, neither the rows nor the positives so far may grow by more than that share inside a
+    merged cell, which takes its highest score. Counts at any score are then off by at most that factor, and so are
+    their sums over cutoffs, however the scores are spread and however rare positives are. A cutoff keeps a number of
+    cells that grows with the logarithm of its rows; one with few rows stays exact.
+    """
+    so_far = Window.partitionBy(*by, "fc").orderBy(F.desc(score_col)).rowsBetween(Window.unboundedPreceding, 0)
+    level = lambda count: F.floor(F.log(F.sum(count).over(so_far).cast("double")) / F.log(F.lit(1 + precision)))
+    leveled = cells.withColumns({"_rows": level("n"), "_positives": level("pos")})  # null before the first positive
+    return leveled.groupBy(*by, "fc", "_rows", "_positives").agg(
+        F.max(score_col).alias(score_col), *[F.sum(c).alias(c) for c in ("pos", "n")], F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
+    ).drop("_rows", "_positives")
+
+
 def cell_bounds(cells: DataFrame) -> DataFrame:
     """One row ``min_ms, max_ms`` over all cells (all groups share one grid)."""
     return cells.agg(F.min("min_ts").alias("min_ms"), F.max("max_ts").alias("max_ms"))

@@ -63,7 +63,7 @@ def score_counts(spark: SparkSession, base: str, models: list[M.Release]) -> Dat
     return materialize(scored.groupBy("model_version", "margin", "score", "label").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def score_cells(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS, by: tuple[str, ...] = (), score_decimals: int | None = None) -> DataFrame:
+def score_cells(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS, by: tuple[str, ...] = ()) -> DataFrame:
     """Counts per (group, first cutoff, score) of one model, materialised once.
 
     Rows are scored before the aggregate (a few array lookups in generated
@@ -71,8 +71,6 @@ def score_cells(obs: DataFrame, release: M.Release, interval_ms: int = MINUTE_MS
     distinct scores instead of shuffling one cell per distinct slot mask.
     """
     scored = M.score(X.with_mask(obs), release, keep_margin=False)
-    if score_decimals is not None:
-        scored = scored.withColumn("score", F.round("score", score_decimals))
     return materialize(E.time_cells(scored, interval_ms, by, ("score",)))
 
 
@@ -280,10 +278,10 @@ def cumulative_auprc_window(
     return model_series(observations(spark, base), release, MINUTE_MS, "one", since=since, until=until)
 
 
-def cumulative_auprc_approx(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL, score_decimals: int = 4) -> DataFrame:
-    """Per-minute series on scores rounded to ``score_decimals`` places (at most 10**d + 1 points per cutoff)."""
+def cumulative_auprc_approx(spark: SparkSession, base: str, model_version: int = DEFAULT_MODEL, precision: float = 0.01) -> DataFrame:
+    """Per-minute series on scores thinned to ``precision`` within each minute; values are off by a few times that share."""
     release = M.get_release(releases(spark, base), model_version)
-    cells = score_cells(observations(spark, base), release, MINUTE_MS, score_decimals=score_decimals)
+    cells = materialize(E.thinned_cells(score_cells(observations(spark, base), release), precision))
     return E.cumulative_auprc_cells(cells, MINUTE_MS, "one")
 
 

@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.operators import evaluation as E
 
@@ -197,3 +200,19 @@ def test_null_group_is_kept(spark, per_band):
     series = E.cumulative_auprc_cells(E.time_cells(df, by=["site"]), 60_000, by=["site"], fill_grid=False, per_band=per_band)
     by_site = {s: sorted((r.timestamp, round(r.auPRC, 9)) for r in series.collect() if r.site == s) for s in ("a", None)}
     assert by_site["a"] == by_site[None] != []
+
+
+@pytest.mark.parametrize("rate, top", [(0.3, 1.0), (0.3, 5e-5), (0.002, 1e-9)])
+def test_thinned_scores_keep_the_area(spark, rate, top):
+    rng = np.random.default_rng(11)
+    n = 60_000
+    label = rng.random(n) < rate
+    score = top * rng.beta(1 + 2 * label, 3)
+    minute = np.sort(rng.integers(0, 4, n)) * 60_000 + 1
+    rows = spark.createDataFrame(pd.DataFrame({"ts_ms": minute, "label": label.astype(float), "score": score}))
+    cells = E.time_cells(rows).cache()
+    thin = E.thinned_cells(cells).cache()
+    assert thin.agg(F.sum("n"), F.sum("pos")).first() == (n, label.sum()) and thin.count() < n / 10
+    exact, found = ({r.timestamp: r.auPRC for r in E.cumulative_auprc_cells(c).collect()} for c in (cells, thin))
+    assert exact.keys() == found.keys()
+    assert all(found[c] == pytest.approx(exact[c], rel=0.05) for c in exact)

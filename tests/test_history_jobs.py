@@ -4,11 +4,13 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from clicklens.operators import features as X
 from clicklens.operators import model as M
 from clicklens.operators import parse as P
+from clicklens.operators.daily_fits import fit_daily
 from clicklens.plans import archive_jobs as A
 from clicklens.plans import history_jobs as H
 from clicklens.plans import queue_jobs as QJ
@@ -87,6 +89,30 @@ def test_model_age_decay(spark, base, history):
     assert r.auPRC == pytest.approx(area(rows, fit), rel=1e-3)
 
 
+def test_models_of_all_days_match_single_fits(spark):
+    rng = np.random.default_rng(5)
+    mask = rng.integers(0, 1 << 6, 900) | 1 << 20
+    day = np.sort(rng.integers(3, 9, 900)) * 2
+    label = (rng.random(900) < 1 / (1 + np.exp(2 - (mask & 1) - (mask >> 3 & 1)))) * (day > 6)
+    rows = list(zip(day.tolist(), mask.tolist(), label.astype(float).tolist(), [1.0] * 900))
+    counts = spark.createDataFrame(rows, "day bigint, mask bigint, label double, weight double")
+    days, fits = fit_daily(counts)
+    assert days == [6, 8, 10, 12, 14, 16] and list(fits) == [10, 12, 14, 16]
+    for d, fit in fits.items():
+        one = M.train_classifier(counts.where(f"day < {d}"))
+        found, expected = (margins(pd.Series(mask[day < d]), f) for f in (fit, one))
+        assert (fit.n_rows, fit.n_pos) == (one.n_rows, one.n_pos)
+        assert np.allclose(found, expected, atol=1e-3)
+    assert fit_daily(counts.limit(0)) == ([], {})
+
+
+def test_models_of_separable_days_end(spark):
+    rows = [(1, 1, 1.0, 5.0), (1, 2, 0.0, 5.0), (2, 1, 1.0, 1.0)]
+    _, fits = fit_daily(spark.createDataFrame(rows, "day bigint, mask bigint, label double, weight double"))
+    low, high = margins(pd.Series([2, 1]), fits[2])
+    assert low < -8 and high > 8
+
+
 def test_hash_width_sweep_reaches_the_optimum(spark, base):
     split = 1772323200000
     obs = X.featurize(P.parse_timestamped(A.log_lines(spark, base, "ad_log_days"))).toPandas()
