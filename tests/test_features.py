@@ -49,3 +49,10 @@ def test_pipeline_stage_round_trip(spark, tmp_dir):
     assert a == b
     feats = X.InteractionHasher().transform(df).select(vector_to_array("features").alias("f")).collect()
     assert [[i for i, v in enumerate(r.f) if v == 1.0] for r in feats][:2] == [[11, 13, 15, 16], [0, 4, 6, 18]]
+
+
+def test_pairs_of_odd_terms(spark):
+    cases = [["a", "b;c"], ["a\tb", "c"], [], [""], ["", ""], ["é", "$1", "\\"], None, ["x"]]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, terms array<string>")
+    for i, terms, pairs in X.cross_features(rows).collect():
+        assert pairs == (None if terms is None else [f"{x};{y}" for x in terms for y in terms]), cases[i]
