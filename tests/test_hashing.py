@@ -1,5 +1,7 @@
 """The string hash and the pair-parity vectors against the Scala library and brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -100,3 +102,16 @@ def test_set_bits_have_parity_of_field_count():
     masks = murmur.parity_masks(pa.array(rows, type=pa.list_(pa.string())))
     for row, mask in zip(rows, masks):
         assert bin(int(mask)).count("1") % 2 == len(row) % 2
+
+
+def test_memory_does_not_grow_with_the_batch():
+    def peak(n_rows):
+        rows = pa.array([[f"{i * 40 + k:08x}" for k in range(40)] for i in range(n_rows)], type=pa.list_(pa.string()))
+        tracemalloc.start()
+        try:
+            murmur.parity_masks(rows)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(8000) < 50_000_000
