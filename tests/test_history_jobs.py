@@ -191,3 +191,20 @@ def test_bayesian_daily_update(spark, base):
         q = q + (x**2 * (chance(new) * (1 - chance(new)))[:, None]).sum(0)
         assert np.array(r.precisions) == pytest.approx(q)
         m = new
+
+
+def test_busy_hour_is_written_by_several_tasks(spark, tmp_dir):
+    """Made-up lines of a single hour."""
+    lines = [("a.tsv", i, f"{i}\t0\t{i:032x}") for i in range(4000)]
+    for table, rows in (("ad_log_lines", lines), ("ad_log_days", lines[:1])):
+        spark.createDataFrame(rows, "file_name string, line_no bigint, value string").write.parquet(f"{tmp_dir}/{table}.parquet")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        found = H.archive_without_repeats(spark, tmp_dir)
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert len(found.inputFiles()) > 1
+    assert found.count() == 4000
