@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.functions.curves import growing_areas
 from clicklens.operators import evaluation as E
 
 AREA_CASES = [
@@ -216,3 +218,22 @@ def test_thinned_scores_keep_the_area(spark, rate, top):
     exact, found = ({r.timestamp: r.auPRC for r in E.cumulative_auprc_cells(c).collect()} for c in (cells, thin))
     assert exact.keys() == found.keys()
     assert all(found[c] == pytest.approx(exact[c], rel=0.05) for c in exact)
+
+
+def test_growing_curves_across_record_batches():
+    """Curves of made-up counts, cut into record batches at every place, keep their areas."""
+    # curve "a": scores 0.9 (a second state from its third cutoff on) and 0.4; curve "b": one score from its second cutoff on
+    rows = {
+        "site": ["a", "a", "a", "b"], "_block": [0, 0, 0, 60_000], "_first": [True, False, False, True], "_higher": [False] * 4,
+        "_score": [0.9, 0.9, 0.4, 0.7], "_from": [0, 2, 1, 1], "_to": [1, 2, 2, 2], "cum_pos": [1, 1, 2, 3], "cum_neg": [0, 1, 2, 1],
+    }
+    whole = pa.RecordBatch.from_pydict(rows)
+    a, b = [(0.9, 1.0)], [(0.4, 1.0)] * 2 + [(0.4, 0.0)] * 2
+    expected = {
+        ("a", 60_000): brute_auprc(a, "one"), ("a", 120_000): brute_auprc(a + b, "one"), ("a", 180_000): brute_auprc(a + [(0.9, 0.0)] + b, "one"),
+        ("b", 180_000): brute_auprc([(0.7, 1.0)] * 3 + [(0.7, 0.0)], "one"), ("b", 240_000): brute_auprc([(0.7, 1.0)] * 3 + [(0.7, 0.0)], "one"),
+    }
+    for cut in range(5):
+        found = [r for part in growing_areas(["site"], 60_000, "one")(iter([whole.slice(0, cut), whole.slice(cut)])) for r in part.to_pylist()]
+        assert {(r["site"], r["timestamp"]): r["_terms"] / 2 / r["_positives"] for r in found} == pytest.approx(expected)
+        assert len(found) == len(expected)
