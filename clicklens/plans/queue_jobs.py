@@ -194,11 +194,18 @@ def stream_live_series_in_flight(spark: SparkSession, base: str) -> DataFrame:
         F.max("broker_ms").alias("max_broker"),
     )
     cells = materialize(cells)
-    last_moment = cells.agg(F.max("max_broker").alias("m")).select(E.ceil_to_interval(F.col("m"), MINUTE_MS)).scalar()
-    # a cell is visible from its arrival minute onwards: one copy per moment (a generator, not a join)
-    moments = cells.select("*", F.explode(F.sequence(F.col("arrival"), last_moment, F.lit(MINUTE_MS).cast("bigint"))).alias("as_of"))
-    known = M.with_release_as_of(moments, registry, F.col("as_of")).withColumnRenamed("trained_at_ms", "classifierLastRetrained")
-    scored = M.score_by_named_release(known, M.list_releases(registry))
+    span = cells.agg(F.min("arrival").alias("first"), E.ceil_to_interval(F.max("max_broker"), MINUTE_MS).alias("last")).where("first <= last")
+    moments = span.select(F.explode(F.sequence("first", "last", F.lit(MINUTE_MS).cast("bigint"))).alias("as_of"))
+    moments = M.with_release_as_of(moments, registry, F.col("as_of")).where("model_version IS NOT NULL")
+    moments = materialize(moments.withColumnRenamed("trained_at_ms", "classifierLastRetrained"))
+    # Records shrink to the distinct scores of each model in force before they are copied to the moments at which they are visible.
+    in_force = {row.model_version for row in moments.select("model_version").distinct().collect()}
+    models = F.array(*[F.lit(version).cast("bigint") for version in sorted(in_force)]).cast("array<bigint>")
+    named = cells.withColumn("model_version", F.explode(models))
+    counts = M.score_by_named_release(named, [r for r in M.list_releases(registry) if r.model_version in in_force]).groupBy(
+        "model_version", "arrival", "fc", "score"
+    ).agg(F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
+    scored = materialize(counts).join(F.broadcast(moments), "model_version").where("arrival <= as_of")
     series = E.cumulative_auprc_cells(scored, MINUTE_MS, "one", by=("as_of", "model_version", "classifierLastRetrained"), per_group_grid=True)
     return series.select("as_of", "model_version", "timestamp", "auPRC", "classifierLastRetrained")
 

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from clicklens.plans import queue_jobs as QJ
 from clicklens.plans import training_jobs as TJ
 from clicklens.plans.batch import run_batch
 from clicklens.sources.tables import read_text_lines, write_text_lines
+from clicklens.streaming.queue import QUEUE_SCHEMA
 from test_evaluation import brute_auprc
 from test_hashing import brute_force_slots
 
@@ -290,3 +292,13 @@ def test_queue_series(spark, base):
     both = {r.timestamp: r.auPRC for r in QJ.archive_wide_cumulative_auprc(spark, base).collect()}
     for c in (min(both), max(both)):
         assert both[c] == pytest.approx(brute_auprc([(r.score, r.label) for r in rows if r.ts_ms < c]))
+
+
+def test_in_flight_series_when_the_last_record_arrives_on_a_whole_minute(spark, base, tmp_dir):
+    """Made-up records; the last one is not visible yet at the moment of its own arrival."""
+    at = A.releases(spark, base).agg({"trained_at_ms": "max"}).first()[0] // 60_000 * 60_000 + 600_000
+    rows = [("t", 0, k, None, bytearray(f"{at}\t1\tx".encode()), datetime.fromtimestamp(ms / 1000, timezone.utc), 0) for k, ms in enumerate((at + 1, at + 120_000))]
+    spark.createDataFrame(rows, QUEUE_SCHEMA).write.parquet(f"{tmp_dir}/ad_queue.parquet")
+    A.releases(spark, base).write.parquet(f"{tmp_dir}/model_releases.parquet")
+    found = QJ.stream_live_series_in_flight(spark, tmp_dir).collect()
+    assert sorted((r.as_of - at, r.timestamp - at) for r in found) == [(60_000, 0), (120_000, 0)]
