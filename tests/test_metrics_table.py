@@ -111,6 +111,17 @@ def test_range_requests(spark, table):
     assert rejected == {2: "missing_since", 3: "missing_until", 4: "bad_since", 6: "bad_since", 7: "bad_until", 9: "bad_since"}
 
 
+@pytest.mark.parametrize("sent_rows", [500_000, 2])
+def test_answers_are_never_sent_to_every_task(spark, table, monkeypatch, sent_rows):
+    monkeypatch.setattr(T, "MAX_SENT_ROWS", sent_rows)
+    requests = spark.createDataFrame([(i, "0", str(2**62)) for i in range(3)] + [(3, "5", "5")], "request_id long, since string, until string")
+    answers = T.answer_range_requests(requests, T.read_metrics(spark, table))
+    found = {r.request_id: json.loads(r.body)[T.JSON_KEY] for r in answers.collect()}
+    stored = [r.timestamp for r in T.read_metrics(spark, table).orderBy("timestamp").collect()]
+    assert [[b["timestamp"] for b in found[i]] for i in range(4)] == [stored] * 3 + [[]]
+    assert "BroadcastHashJoin [request_id" not in answers._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_layers(spark):
     writes = spark.createDataFrame(
         [
