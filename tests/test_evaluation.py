@@ -237,3 +237,22 @@ def test_growing_curves_across_record_batches():
         found = [r for part in growing_areas(["site"], 60_000, "one")(iter([whole.slice(0, cut), whole.slice(cut)])) for r in part.to_pylist()]
         assert {(r["site"], r["timestamp"]): r["_terms"] / 2 / r["_positives"] for r in found} == pytest.approx(expected)
         assert len(found) == len(expected)
+
+
+def test_scores_of_a_growing_curve_pass_by():
+    held, n, size = [], 200, 1000
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for k in range(n):
+            held.append(pa.total_allocated_bytes() - before)
+            column = lambda value: pa.array([value] * size)
+            scores = pa.array([1.0 - (k * size + i) / (n * size) for i in range(size)])
+            first = pa.array([k == i == 0 for i in range(size)])
+            names = ["_block", "_first", "_higher", "_score", "_from", "_to", "cum_pos", "cum_neg"]
+            yield pa.RecordBatch.from_arrays([column(0), first, column(False), scores, column(2), column(3), column(1), column(1)], names)
+
+    found = pa.Table.from_batches(growing_areas([], 60_000, "one", 10)(batches())).to_pylist()
+    # every score has one click and one other row, so precision is a half everywhere but at the anchor
+    assert found == [{"timestamp": t * 60_000, "_terms": n * size + 0.5, "_positives": n * size} for t in (3, 4)]
+    assert max(held) < 10 * size * 8 * 8
